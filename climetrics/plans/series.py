@@ -211,3 +211,161 @@ def repeated_days(obs: DataFrame) -> DataFrame:
 def repeated_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-days reported more than once, across or within files."""
     return repeated_days(observations(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over the input tables, registered as views under their names.
+
+def _levels_sql(levels=("national", "region", "department")) -> str:
+    zone = {"national": "'ALL'", "region": "region_name", "department": "dept_name", "station": "station"}
+    return "\n  UNION ALL ".join(
+        f"SELECT '{lv}' AS level, {zone[lv]} AS zone, obs_date, tm, tn, tx, rr FROM obs WHERE obs_date IS NOT NULL"
+        for lv in levels)
+
+
+def _stage_one_sql(levels) -> str:
+    from climetrics.sources.stations import OBSERVATIONS_SQL
+
+    return f"""obs AS ({OBSERVATIONS_SQL}),
+lv AS ({_levels_sql(levels)}),
+d AS (SELECT level, zone, obs_date, avg(tm) AS tm, avg(tn) AS tn, avg(tx) AS tx, avg(rr) AS rr
+      FROM lv GROUP BY level, zone, obs_date)"""
+
+
+DAILY_AGGREGATES_SQL = f"""
+WITH {_stage_one_sql(DAILY_LEVELS)}
+SELECT level, zone, obs_date AS period, tm AS temp_mean, tn AS temp_min, tx AS temp_max,
+       coalesce(rr, 0.0) AS precip_mm, CAST(1 AS BIGINT) AS n_days
+FROM d
+"""
+
+
+def _grains_sql(source: str, grains) -> str:
+    expr = {"day": "obs_date", "month": "CAST(date_trunc('month', obs_date) AS DATE)",
+            "year": "CAST(date_trunc('year', obs_date) AS DATE)"}
+    return "\n  UNION ALL ".join(f"SELECT *, '{g}' AS grain, {expr[g]} AS period FROM {source}" for g in grains)
+
+
+def _rollup_sql(source: str, grains) -> str:
+    return f"""SELECT level, zone, grain, period, avg(tm) AS temp_mean, avg(tn) AS temp_min, avg(tx) AS temp_max,
+       coalesce(sum(rr), 0.0) AS precip_mm, count(*) AS n_days
+FROM ({_grains_sql(source, grains)}) GROUP BY level, zone, grain, period"""
+
+
+CLIMATE_SERIES_SQL = f"""
+WITH {_stage_one_sql(("national", "region", "department", "station"))}
+{_rollup_sql("d", ("day", "month", "year"))}
+"""
+
+ZONE_SERIES_SQL = f"""
+WITH {_stage_one_sql(DAILY_LEVELS)}
+{_rollup_sql("d", ("day", "month", "year"))}
+"""
+
+ROLLUP_DAILY_SQL = f"""
+WITH daily AS ({DAILY_AGGREGATES_SQL}),
+d AS (SELECT level, zone, period AS obs_date, temp_mean AS tm, temp_min AS tn, temp_max AS tx,
+             precip_mm AS rr FROM daily)
+{_rollup_sql("d", ("month", "year"))}
+"""
+
+HISTORY_SERIES_SQL = f"""
+WITH {_stage_one_sql(DAILY_LEVELS)},
+kept AS (SELECT * FROM d WHERE obs_date BETWEEN DATE '2000-03-15' AND DATE '2024-12-31')
+SELECT level, zone, period, temp_mean, temp_min, temp_max, precip_mm, n_days
+FROM ({_rollup_sql("kept", ("year",))})
+"""
+
+
+def _records_sql(series: str, keys: str) -> str:
+    metrics = ("temp_mean", "temp_min", "temp_max", "precip_mm")
+    long = "\n  UNION ALL ".join(
+        f"SELECT {keys}, period, '{m}' AS metric, {m} AS value FROM s WHERE {m} IS NOT NULL" for m in metrics)
+    return f"""WITH s AS ({series}),
+l AS ({long}),
+r AS (SELECT *, row_number() OVER (PARTITION BY {keys}, metric ORDER BY value DESC, period) AS hi,
+               row_number() OVER (PARTITION BY {keys}, metric ORDER BY value, period) AS lo FROM l)
+SELECT {keys}, metric,
+       max(CASE WHEN hi = 1 THEN period END) AS max_period, max(value) AS max_value,
+       max(CASE WHEN lo = 1 THEN period END) AS min_period, min(value) AS min_value
+FROM r GROUP BY {keys}, metric"""
+
+
+ZONE_RECORDS_SQL = _records_sql(ZONE_SERIES_SQL, "level, zone, grain")
+
+ZONE_SUMMARY_SQL = f"""
+SELECT level, zone, grain, avg(temp_mean) AS mean_temp_mean, avg(temp_min) AS mean_temp_min,
+       avg(temp_max) AS mean_temp_max, sum(precip_mm) AS total_precip_mm, count(*) AS n_periods
+FROM ({ZONE_SERIES_SQL}) GROUP BY level, zone, grain
+"""
+
+
+def _station_history_sql() -> str:
+    from climetrics.sources.stations import OBSERVATIONS_SQL
+
+    return f"""
+WITH obs AS ({OBSERVATIONS_SQL}), o AS (SELECT * FROM obs WHERE obs_date IS NOT NULL)
+SELECT 'station' AS level, station AS zone, 'day' AS grain, obs_date AS period, tm AS temp_mean,
+       tn AS temp_min, tx AS temp_max, rr AS precip_mm, CAST(1 AS BIGINT) AS n_days FROM o
+UNION ALL
+SELECT 'station', station, grain, period, avg(tm), avg(tn), avg(tx), coalesce(sum(rr), 0.0),
+       count(DISTINCT obs_date)
+FROM ({_grains_sql("o", ("month", "year"))}) GROUP BY station, grain, period
+"""
+
+
+STATION_HISTORY_SQL = _station_history_sql()
+
+STATION_RECORDS_SQL = _records_sql(
+    f"SELECT * FROM ({STATION_HISTORY_SQL}) WHERE grain <> 'day'", "zone, grain")
+
+COVERAGE_SQL = f"""
+WITH {_stage_one_sql(("region", "department"))},
+zones AS (SELECT DISTINCT 'region' AS level, region.nom AS zone FROM departments
+          UNION SELECT DISTINCT 'department', nom FROM departments
+          UNION SELECT 'region', 'Corse' UNION SELECT 'department', 'Corse'),
+keys AS (SELECT level, zone, CAST(y AS INTEGER) AS year FROM zones, range(1950, 2026) t(y)),
+c AS (SELECT level, zone, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS n_days,
+             count(tm) AS n_temp_days, count(rr) AS n_rain_days FROM d GROUP BY ALL),
+j AS (SELECT k.level, k.zone, k.year, coalesce(c.n_days, 0) AS n_days,
+             coalesce(c.n_temp_days, 0) AS n_temp_days, coalesce(c.n_rain_days, 0) AS n_rain_days
+      FROM keys k LEFT JOIN c ON k.level = c.level AND k.zone = c.zone AND k.year = c.year)
+SELECT *, CASE WHEN n_days = 0 THEN 'no_rows' WHEN n_temp_days = 0 THEN 'all_missing' ELSE 'usable' END
+            AS temp_status,
+          CASE WHEN n_days = 0 THEN 'no_rows' WHEN n_rain_days = 0 THEN 'all_missing' ELSE 'usable' END
+            AS rain_status
+FROM j
+"""
+
+
+def _obs_sql() -> str:
+    from climetrics.sources.stations import OBSERVATIONS_SQL
+
+    return OBSERVATIONS_SQL
+
+
+ZONE_DIRECTORY_SQL = f"""
+WITH obs AS ({_obs_sql()})
+SELECT * FROM (SELECT 'department' AS level, dept_name AS zone FROM obs
+               UNION SELECT 'region', region_name FROM obs
+               UNION SELECT 'station', station FROM obs)
+WHERE zone IS NOT NULL ORDER BY level, zone
+"""
+
+STATION_DIRECTORY_SQL = f"""
+WITH obs AS ({_obs_sql()})
+SELECT num_poste,
+       coalesce(list(DISTINCT station ORDER BY station) FILTER (WHERE station IS NOT NULL), []) AS names,
+       coalesce(list(DISTINCT dept_code ORDER BY dept_code) FILTER (WHERE dept_code IS NOT NULL), [])
+         AS dept_codes,
+       min(obs_date) AS first_date, max(obs_date) AS last_date, count(DISTINCT obs_date) AS n_days,
+       count(*) AS n_rows
+FROM obs GROUP BY num_poste
+"""
+
+REPEATED_DAYS_SQL = f"""
+WITH obs AS ({_obs_sql()})
+SELECT dept_code, station, obs_date, count(*) AS n_rows, count(DISTINCT source_file) AS n_files,
+       count(DISTINCT {{'tm': tm, 'tn': tn, 'tx': tx, 'rr': rr}}) > 1 AS values_differ, max(span) AS latest_span
+FROM obs WHERE obs_date IS NOT NULL
+GROUP BY dept_code, station, obs_date HAVING count(*) > 1
+"""

@@ -8,21 +8,16 @@ import numpy as np
 import pandas as pd
 
 
-def _cell(v, digits: int):
+def _cell(v):
+    """A comparable form of one value: floats stay floats, everything else becomes text."""
     if v is None or v is pd.NaT or v is pd.NA:
-        return "NULL"
+        return None
     if isinstance(v, (bool, np.bool_)):
         return str(bool(v))
-    if isinstance(v, np.integer):
-        v = int(v)
-    elif isinstance(v, np.floating):
-        v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NULL"
-        return f"{round(v + 0.0, digits):.{digits}f}"
-    if isinstance(v, (int,)) and not isinstance(v, bool):
-        return f"{float(v):.{digits}f}"
+    if isinstance(v, (int, np.integer)):
+        return float(v)
+    if isinstance(v, (float, np.floating)):
+        return None if math.isnan(v) else float(v)
     if hasattr(v, "tolist"):
         return str(v.tolist())
     if isinstance(v, (list, tuple)):
@@ -32,17 +27,39 @@ def _cell(v, digits: int):
     return str(v)
 
 
-def normalize(df: pd.DataFrame, digits: int = 6) -> list[tuple]:
-    rows = [tuple(_cell(v, digits) for v in row) for row in df.itertuples(index=False, name=None)]
-    return sorted(rows)
+def _rows(df: pd.DataFrame):
+    return [tuple(_cell(v) for v in row) for row in df.itertuples(index=False, name=None)]
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, digits: int = 6) -> None:
-    """Same columns in the same order and the same multiset of rows (doubles to ``digits``)."""
+def _key(row, digits):
+    return tuple(("0", "") if v is None else ("1", f"{round(v, digits):.{digits}f}") if isinstance(v, float)
+                 else ("2", v) for v in row)
+
+
+def _close(a, b, tol):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    return a == b
+
+
+def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tol: float = 1e-9) -> None:
+    """Same columns in the same order and the same multiset of rows (doubles within ``tol``)."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    a, b = normalize(actual, digits), normalize(expected, digits)
-    if a != b:
-        sa, sb = set(a), set(b)
-        only_a = [r for r in a if r not in sb][:5]
-        only_b = [r for r in b if r not in sa][:5]
-        raise AssertionError(f"{len(a)} vs {len(b)} rows; only in actual: {only_a}; only in expected: {only_b}")
+    a, b = _rows(actual), _rows(expected)
+    assert len(a) == len(b), f"{len(a)} rows vs {len(b)} expected"
+    for digits in (3, 1):
+        sa, sb = sorted(a, key=lambda r: _key(r, digits)), sorted(b, key=lambda r: _key(r, digits))
+        bad = [(x, y) for x, y in zip(sa, sb) if not all(_close(p, q, tol) for p, q in zip(x, y))]
+        if not bad:
+            return
+    raise AssertionError(f"{len(bad)} rows differ, e.g. {bad[:3]}")
+
+
+def assert_same_ordered(actual: pd.DataFrame, expected: pd.DataFrame, tol: float = 1e-9) -> None:
+    """Same rows in the same order."""
+    a, b = _rows(actual), _rows(expected)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert all(_close(p, q, tol) for p, q in zip(x, y)), (x, y)
