@@ -62,6 +62,23 @@ def file_status(raw: DataFrame, selected: DataFrame) -> DataFrame:
     )
 
 
+def load_files(spark: SparkSession, data_dir: str, raw: DataFrame, files: DataFrame, target: str) -> list:
+    """Clean and write the rows of ``files`` that carry dates; return the partitions written.
+
+    The files to load are resolved first (one row per listed file, so the
+    list is bounded by the listing, not by the data); when none has dated
+    rows, nothing is written at all.
+    """
+    dated = dated_files(raw).select(F.col("source_file").alias("url"))
+    to_load = files.join(dated, "url", "left_semi").select(*files.columns).collect()
+    if not to_load:
+        return []
+    chosen = spark.createDataFrame(to_load, files.schema)
+    geo = flatten_geography(read_table(spark, data_dir, "departments"))
+    write_observations(clean_rows(selected_rows(raw, chosen, skip_undated=False), geo), target)
+    return sorted({(r["span"], r["dept_code"]) for r in to_load})
+
+
 def ingest(spark: SparkSession, data_dir: str, target: str, mode: str = "full",
            year: int | None = None, codes=None) -> IngestResult:
     """Load every selected file whose (department, span) is not stored yet into ``target``.
@@ -75,13 +92,8 @@ def ingest(spark: SparkSession, data_dir: str, target: str, mode: str = "full",
     pending = selected
     if stored:
         done = spark.createDataFrame(stored, "span string, dept_code string")
-        pending = selected.join(F.broadcast(done), ["span", "dept_code"], "left_anti")
-    geo = flatten_geography(read_table(spark, data_dir, "departments"))
-    rows = clean_rows(selected_rows(raw, pending), geo)
-    loaded = []
-    if pending.limit(1).count() > 0:
-        write_observations(rows, target)
-        loaded = [(r["span"], r["dept_code"]) for r in pending.select("span", "dept_code").distinct().collect()]
+        pending = selected.join(bounded(done), ["span", "dept_code"], "left_anti")
+    loaded = load_files(spark, data_dir, raw, pending, target)
     return IngestResult(target, file_status(raw, selected), loaded)
 
 
@@ -169,13 +181,9 @@ def resume_ingest(spark: SparkSession, data_dir: str, target: str, listing: Data
     """Load only the files still pending by ``listing``; their partitions are replaced whole."""
     raw = read_table(spark, data_dir, "station_days")
     pending = pending_resources(select_station_resources(spark, data_dir), listing)
-    geo = flatten_geography(read_table(spark, data_dir, "departments"))
     sel = pending.select("resource_id", "dept_code", "span", "url")
-    sel = sel.join(select_station_resources(spark, data_dir).select("resource_id", "start_year", "end_year"),
-                   "resource_id")
-    if sel.limit(1).count() > 0:
-        write_observations(clean_rows(selected_rows(raw, sel), geo), target)
-    return IngestResult(target, file_status(raw, sel), [])
+    loaded = load_files(spark, data_dir, raw, sel, target)
+    return IngestResult(target, file_status(raw, sel), loaded)
 
 
 def superseded_outputs(selected: DataFrame, listing: DataFrame) -> DataFrame:
@@ -190,9 +198,9 @@ def superseded_outputs(selected: DataFrame, listing: DataFrame) -> DataFrame:
         F.regexp_extract("path", STORED_NAME, 1).alias("dept_code"),
         F.regexp_extract("path", STORED_NAME, 2).cast("int").alias("a"),
         F.regexp_extract("path", STORED_NAME, 3).cast("int").alias("b"),
-    ).select("*", F.concat_ws("-", F.lpad(F.col("a").cast("string"), 4, "0"),
-                              F.lpad(F.col("b").cast("string"), 4, "0")).alias("stored_span"),
-             F.when(F.col("dept_code").isin(*CORSICA_DEPARTMENTS), F.lit(CORSICA_FILE_CODE))
+        F.concat(F.regexp_extract("path", STORED_NAME, 2), F.lit("-"),
+                 F.regexp_extract("path", STORED_NAME, 3)).alias("stored_span"),
+    ).select("*", F.when(F.col("dept_code").isin(*CORSICA_DEPARTMENTS), F.lit(CORSICA_FILE_CODE))
              .otherwise(F.col("dept_code")).alias("file_code"))
     sel = bounded(selected.select(F.col("dept_code").alias("file_code"), "span", "start_year", "end_year"))
     covered = stored.join(sel, "file_code").where(
@@ -253,3 +261,92 @@ def station_row_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load validation figures for every selected landed station file that has rows."""
     raw = read_table(spark, data_dir, "station_days")
     return station_row_quality(raw, select_station_resources(spark, data_dir))
+
+
+# Reference SQL (DuckDB).
+
+def _ingest_sql():
+    from climetrics.sources.catalog import SELECTED_RESOURCES_SQL
+    from climetrics.sources.stations import measure_sql, parsed_date_sql, unreadable_sql
+
+    return SELECTED_RESOURCES_SQL, measure_sql, parsed_date_sql, unreadable_sql
+
+
+_SEL, _MEASURE, _DATE, _UNREADABLE = _ingest_sql()
+
+INGEST_STATUS_SQL = f"""
+WITH selected AS ({_SEL}),
+stats AS (SELECT source_file, count(*) AS rows_read, count(coalesce(aaaammjj, date)) AS dated_rows,
+                 count(*) FILTER (WHERE {_DATE("coalesce(aaaammjj, date)")} IS NULL) AS null_dates
+          FROM station_days GROUP BY source_file),
+j AS (SELECT s.resource_id, s.dept_code, s.span, coalesce(t.rows_read, 0) AS rows_read, t.dated_rows, t.null_dates
+      FROM selected s LEFT JOIN stats t ON s.url = t.source_file),
+k AS (SELECT *, CASE WHEN rows_read = 0 THEN 'missing' WHEN dated_rows = 0 THEN 'no_date_column'
+                     ELSE 'loaded' END AS status FROM j)
+SELECT resource_id, dept_code, span, status, rows_read,
+       CASE WHEN status = 'loaded' THEN rows_read ELSE 0 END AS rows_written,
+       CASE WHEN status = 'loaded' THEN null_dates ELSE 0 END AS bad_dates
+FROM k
+"""
+
+QUARANTINE_SQL = f"""
+WITH selected AS ({_SEL}),
+dated AS (SELECT DISTINCT source_file FROM station_days WHERE aaaammjj IS NOT NULL OR date IS NOT NULL),
+r AS (SELECT s.source_file, s.num_poste, s.nom_usuel, coalesce(s.aaaammjj, s.date) AS date_text,
+             CASE WHEN s.source_file NOT IN (SELECT source_file FROM dated) THEN 'no_date_column'
+                  WHEN {_DATE("coalesce(s.aaaammjj, s.date)")} IS NULL THEN 'bad_date' END AS reason
+      FROM station_days s JOIN selected sel ON s.source_file = sel.url)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+RESUME_SQL = f"""
+WITH selected AS ({_SEL}),
+e AS (SELECT resource_id, dept_code, span, url, 'meteo_' || c || '_' || span || '.parquet' AS name
+      FROM selected, unnest(CASE WHEN dept_code = '20' THEN ['2A', '2B'] ELSE [dept_code] END) t(c)),
+per AS (SELECT e.resource_id, e.dept_code, e.span, e.url,
+               coalesce(bool_or(f.path = e.name AND f.size_bytes > 0), false) AS proven,
+               coalesce(bool_or(f.path IS NOT NULL), false) AS seen
+        FROM e LEFT JOIN stored_files f ON starts_with(f.path, e.name)
+        GROUP BY e.resource_id, e.dept_code, e.span, e.url)
+SELECT resource_id, dept_code, span, url, CASE WHEN seen THEN 'incomplete' ELSE 'absent' END AS reason
+FROM per WHERE NOT proven
+"""
+
+PRUNE_SQL = f"""
+WITH selected AS ({_SEL}),
+st AS (SELECT path, regexp_extract(path, '{STORED_NAME}', 1) AS dept_code,
+              CAST(regexp_extract(path, '{STORED_NAME}', 2) AS INTEGER) AS a,
+              CAST(regexp_extract(path, '{STORED_NAME}', 3) AS INTEGER) AS b,
+              regexp_extract(path, '{STORED_NAME}', 2) || '-' || regexp_extract(path, '{STORED_NAME}', 3)
+                AS stored_span
+       FROM stored_files WHERE regexp_matches(path, '{STORED_NAME}')),
+c AS (SELECT st.path, st.dept_code, st.stored_span, s.span,
+             row_number() OVER (PARTITION BY st.path ORDER BY s.start_year, s.end_year) AS rn
+      FROM st JOIN selected s
+        ON s.dept_code = CASE WHEN st.dept_code IN ('2A', '2B') THEN '20' ELSE st.dept_code END
+       AND s.start_year <= st.a AND st.b <= s.end_year AND s.span <> st.stored_span)
+SELECT path, dept_code, stored_span, span AS covering_span FROM c WHERE rn = 1
+"""
+
+_PARSED = _DATE("coalesce(aaaammjj, date)")
+
+QUALITY_SQL = f"""
+WITH selected AS ({_SEL}),
+lines AS (SELECT *, count(*) AS copies FROM station_days
+          WHERE source_file IN (SELECT url FROM selected) GROUP BY ALL),
+per AS (SELECT source_file, copies, {_PARSED} AS obs_date,
+               ({_UNREADABLE("tm")} OR {_UNREADABLE("tn")} OR {_UNREADABLE("tx")} OR {_UNREADABLE("rr")}) AS bad_text,
+               {_MEASURE("tm")} IS NOT NULL AS has_tm, {_MEASURE("tn")} IS NOT NULL AS has_tn,
+               {_MEASURE("tx")} IS NOT NULL AS has_tx, {_MEASURE("rr")} IS NOT NULL AS has_rr
+        FROM lines)
+SELECT p.source_file, s.dept_code, s.span, sum(copies) AS rows, sum(copies) - count(*) AS repeated_lines,
+       sum(CASE WHEN obs_date IS NULL THEN copies ELSE 0 END) AS bad_dates,
+       sum(CASE WHEN bad_text THEN copies ELSE 0 END) AS bad_measure_text,
+       sum(CASE WHEN has_tm THEN copies ELSE 0 END) AS n_tm, sum(CASE WHEN has_tn THEN copies ELSE 0 END) AS n_tn,
+       sum(CASE WHEN has_tx THEN copies ELSE 0 END) AS n_tx, sum(CASE WHEN has_rr THEN copies ELSE 0 END) AS n_rr,
+       sum(CASE WHEN year(obs_date) < s.start_year OR year(obs_date) > s.end_year THEN copies ELSE 0 END)
+         AS rows_outside_span,
+       min(obs_date) AS min_date, max(obs_date) AS max_date
+FROM per p JOIN selected s ON p.source_file = s.url
+GROUP BY p.source_file, s.dept_code, s.span
+"""

@@ -79,6 +79,22 @@ def _measure_sql(c: str) -> str:
     return f"CASE WHEN regexp_full_match(trim({c}), {_DECIMAL}) THEN TRY_CAST(trim({c}) AS DOUBLE) END"
 
 
+def parsed_date_sql(text: str) -> str:
+    """Reference SQL for the date rule applied to the text expression ``text``."""
+    t = f"trim({text})"
+    return (f"coalesce(CASE WHEN regexp_full_match({t}, '[0-9]{{8}}') THEN CAST(try_strptime({t}, '%Y%m%d') AS DATE) "
+            f"END, CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END)")
+
+
+def unreadable_sql(c: str) -> str:
+    return f"coalesce(length(trim({c})) > 0 AND NOT regexp_full_match(trim({c}), {_DECIMAL}), false)"
+
+
+def measure_sql(c: str) -> str:
+    return _measure_sql(c)
+
+
 def observations_sql(mode: str = "full", year: int | None = None) -> str:
     """Reference SQL for the cleaned observations of the selected files."""
     return f"""
