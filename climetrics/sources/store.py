@@ -111,16 +111,26 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*OBSERVATION_COLUMNS)
 
 
-def write_daily(daily: DataFrame, path: str) -> None:
-    """Store a daily zone series partitioned by level."""
-    (daily.select(*DAILY_COLUMNS)
-     .sortWithinPartitions("level", "zone", "period")
-     .write.mode("overwrite").partitionBy("level").parquet(path))
+DAILY_STORED_SCHEMA = T.StructType(DAILY_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
+
+
+def write_daily(daily: DataFrame, path: str, dynamic: bool = False) -> None:
+    """Store a daily zone series partitioned by level, then by year.
+
+    The year sub-partition lets a merge rewrite only the years it touches;
+    with ``dynamic`` only the (level, year) partitions present in ``daily``
+    are replaced, in one job commit.
+    """
+    (daily.select(*DAILY_COLUMNS, F.year("period").alias("year"))
+     .sortWithinPartitions("level", "year", "zone", "period")
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+     .partitionBy("level", "year").parquet(path))
 
 
 def read_daily(spark: SparkSession, path: str, internal: bool = False) -> DataFrame:
     """A stored daily zone series (``internal`` keeps the rain-day flag)."""
-    df = spark.read.schema(DAILY_SCHEMA).parquet(path)
+    df = spark.read.schema(DAILY_STORED_SCHEMA).parquet(path)
     return df.select(*(DAILY_COLUMNS if internal else SERIES_COLUMNS))
 
 
