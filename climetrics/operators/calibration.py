@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climetrics.functions.labels import EMISSION_SCENARIOS, warming_class
+from climetrics.operators.joins import join_on_keys
 
 # Observed reference windows (inclusive) and the model's reference year.
 BASELINE_YEARS = (1976, 2005)
@@ -93,7 +94,7 @@ def trajectory(annual: DataFrame, corrected: DataFrame, calibration: DataFrame,
     Years present in both keep both rows.
     """
     zones = calibration.select("level", "zone")
-    observed = annual.join(zones, ["level", "zone"], "left_semi").select(
+    observed = join_on_keys(annual, zones, ["level", "zone"], "left_semi").select(
         "level", "zone", F.lit("observed").alias("source"), F.lit(None).cast("string").alias("scenario"),
         "year", "temp_mean", "temp_min", "temp_max", F.lit(False).alias("is_selected"))
     projected = corrected.select(
@@ -104,7 +105,7 @@ def trajectory(annual: DataFrame, corrected: DataFrame, calibration: DataFrame,
 
 def anomalies(annual: DataFrame, calibration: DataFrame) -> DataFrame:
     """Each observed year's departure of mean temperature from the zone's normal."""
-    return annual.join(calibration.select("level", "zone", "normal"), ["level", "zone"]).select(
+    return join_on_keys(annual, calibration.select("level", "zone", "normal"), ["level", "zone"]).select(
         "level", "zone", "year", "temp_mean", "normal", (F.col("temp_mean") - F.col("normal")).alias("anomaly"))
 
 

@@ -24,3 +24,19 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
                    max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``fact`` with a dimension, broadcasting the dimension when its size allows."""
     return fact.join(bounded(dim, max_rows), on, how)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a NULL key matches a NULL key (a NULL zone is a zone of its own).
+
+    Spark plans null-safe equality as an ordinary hash or sort-merge join key.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    out = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        return out
+    return out.drop(*[f"_r_{k}" for k in keys])

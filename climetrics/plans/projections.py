@@ -104,7 +104,7 @@ WARMING_OUTLOOK_SQL = f"WITH {_calibration_sql()}\nSELECT * FROM classed"
 PROJECTION_TRAJECTORY_SQL = f"""WITH {_calibration_sql()}
 SELECT a.level, a.zone, 'observed' AS source, CAST(NULL AS VARCHAR) AS scenario, a.year, a.temp_mean, a.temp_min,
        a.temp_max, false AS is_selected
-FROM annual a WHERE (a.level, a.zone) IN (SELECT (level, zone) FROM cal)
+FROM annual a WHERE EXISTS (SELECT 1 FROM cal c WHERE c.level = a.level AND c.zone IS NOT DISTINCT FROM a.zone)
 UNION ALL
 SELECT level, zone, 'projected', scenario, year, temp_mean, temp_min, temp_max, coalesce(scenario = 'rcp45', false)
 FROM corrected

@@ -63,3 +63,12 @@ def test_missing_reference_year_gives_null_offset(spark):
     assert row.bias_offset is None
     out = C.warming_outlook(C.zone_calibration(annual, means), means).collect()
     assert all(r.delta is None and r.warming_class is None for r in out)
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("zone_calibration", P.ZONE_CALIBRATION_SQL),
+    ("projection_trajectory", P.PROJECTION_TRAJECTORY_SQL),
+    ("observed_anomaly_vs_normal", P.OBSERVED_ANOMALY_SQL),
+])
+def test_jobs_on_odd_tables(spark, odd_dir, duck_odd, name, sql):
+    assert_same_rows(getattr(P, name)(spark, odd_dir).toPandas(), duck_odd.execute(sql).df())
