@@ -95,35 +95,22 @@ def rollup(days: DataFrame, grains: Sequence[str], keys: Sequence[str] = ("level
     daily ``temp_mean``, ``temp_min``, ``temp_max`` and the daily rain in
     ``rain_col``. Temperatures are averaged over the period's days (skipping
     missing ones), rain is summed (0 when no day has any) and ``n_days``
-    counts the days. Day-grain rows are passed through without a shuffle.
-    With ``count_rain_days``, ``n_rain_days`` counts days with a rain value.
+    counts the days. Every grain comes out of one aggregation over the rows
+    expanded once per grain, so the daily input is computed once. With
+    ``count_rain_days``, ``n_rain_days`` counts days with a rain value.
     """
     _check(grains, GRAINS, "grain")
     keys = list(keys)
     extra = [F.count(rain_col).alias("n_rain_days")] if count_rain_days else []
-    parts = []
-    if "day" in grains:
-        parts.append(days.select(
-            *keys, F.lit("day").alias("grain"), "period", "temp_mean", "temp_min", "temp_max",
-            F.coalesce(F.col(rain_col), F.lit(0.0)).alias("precip_mm"),
-            F.lit(1).cast("long").alias("n_days"),
-            *([F.col(rain_col).isNotNull().cast("long").alias("n_rain_days")] if count_rain_days else [])))
-    coarse = [g for g in grains if g != "day"]
-    if coarse:
-        grain = F.explode(F.array(*[F.lit(g) for g in coarse])).alias("grain")
-        exploded = days.select(*keys, grain, "period", "temp_mean", "temp_min", "temp_max", rain_col)
-        parts.append(
-            exploded.groupBy(*keys, "grain", period_start(F.col("grain")).alias("period"))
+    grain = F.explode(F.array(*[F.lit(g) for g in grains])).alias("grain")
+    exploded = days.select(*keys, grain, "period", "temp_mean", "temp_min", "temp_max", rain_col)
+    return (exploded.groupBy(*keys, "grain", period_start(F.col("grain")).alias("period"))
             .agg(F.avg("temp_mean").alias("temp_mean"),
                  F.avg("temp_min").alias("temp_min"),
                  F.avg("temp_max").alias("temp_max"),
                  F.coalesce(F.sum(rain_col), F.lit(0.0)).alias("precip_mm"),
                  F.count(F.lit(1)).alias("n_days"),
                  *extra))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def climate_series(obs: DataFrame, levels: Sequence[str] = LEVELS, grains: Sequence[str] = GRAINS,

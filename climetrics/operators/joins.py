@@ -1,8 +1,14 @@
-"""Joins against small dimension tables.
+"""Joins against small tables.
 
-A side is broadcast only after its row count has been checked against a limit;
-beyond the limit the join is left to Spark's planner (a shuffle join, or a
-broadcast chosen by adaptive execution from run-time sizes).
+Dimension tables read straight from small input files (departments, the
+dataset listing, boundaries, the output listing) need no hint: Spark's planner
+broadcasts them when their size estimate, taken from the file sizes, is under
+``spark.sql.autoBroadcastJoinThreshold``, and otherwise plans a shuffle join.
+
+Where a derived table meets the large station-row table (the chosen station
+files), :func:`bounded` makes the decision explicit: the side is broadcast only
+after its row count has been checked against a limit, and beyond the limit the
+join is left to the planner and to adaptive execution.
 """
 
 from __future__ import annotations
@@ -20,12 +26,6 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``fact`` with a dimension, broadcasting the dimension when its size allows."""
-    return fact.join(bounded(dim, max_rows), on, how)
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where a NULL key matches a NULL key (a NULL zone is a zone of its own).
 

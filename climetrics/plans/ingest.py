@@ -39,10 +39,9 @@ def file_status(raw: DataFrame, selected: DataFrame) -> DataFrame:
     ``status`` is 'missing' when the file has no rows, 'no_date_column' when
     none of its rows has a date in either column, else 'loaded'.
     """
-    sel = bounded(selected.select("resource_id", "dept_code", "span", F.col("url").alias("source_file")))
+    sel = selected.select("resource_id", "dept_code", "span", F.col("url").alias("source_file"))
     text = date_text()
-    stats = (raw.join(bounded(selected.select(F.col("url").alias("source_file"))).distinct(),
-                      "source_file", "left_semi")
+    stats = (raw.join(bounded(selected.select(F.col("url").alias("source_file"))), "source_file", "left_semi")
              .groupBy("source_file")
              .agg(F.count(F.lit(1)).alias("rows_read"),
                   F.count(text).alias("dated_rows"),
@@ -92,7 +91,7 @@ def ingest(spark: SparkSession, data_dir: str, target: str, mode: str = "full",
     pending = selected
     if stored:
         done = spark.createDataFrame(stored, "span string, dept_code string")
-        pending = selected.join(bounded(done), ["span", "dept_code"], "left_anti")
+        pending = selected.join(done, ["span", "dept_code"], "left_anti")
     loaded = load_files(spark, data_dir, raw, pending, target)
     return IngestResult(target, file_status(raw, selected), loaded)
 
@@ -158,7 +157,7 @@ def pending_resources(selected: DataFrame, listing: DataFrame) -> DataFrame:
     """
     expected = selected.select("*", F.explode(_stored_codes(F.col("dept_code"))).alias("code")).select(
         "*", F.concat(F.lit("meteo_"), F.col("code"), F.lit("_"), F.col("span"), F.lit(".parquet")).alias("name"))
-    files = bounded(listing.select(
+    files = (listing.select(
         F.regexp_extract("path", r"^(.*?\.parquet)", 1).alias("name"),
         (F.col("path") == F.regexp_extract("path", r"^(.*?\.parquet)", 1)).alias("exact"),
         F.col("size_bytes")))
@@ -202,7 +201,7 @@ def superseded_outputs(selected: DataFrame, listing: DataFrame) -> DataFrame:
                  F.regexp_extract("path", STORED_NAME, 3)).alias("stored_span"),
     ).select("*", F.when(F.col("dept_code").isin(*CORSICA_DEPARTMENTS), F.lit(CORSICA_FILE_CODE))
              .otherwise(F.col("dept_code")).alias("file_code"))
-    sel = bounded(selected.select(F.col("dept_code").alias("file_code"), "span", "start_year", "end_year"))
+    sel = selected.select(F.col("dept_code").alias("file_code"), "span", "start_year", "end_year")
     covered = stored.join(sel, "file_code").where(
         (F.col("start_year") <= F.col("a")) & (F.col("b") <= F.col("end_year"))
         & (F.col("span") != F.col("stored_span")))
@@ -223,9 +222,8 @@ def station_row_quality(raw: DataFrame, selected: DataFrame) -> DataFrame:
     exactly, NULL equal to NULL); every other figure rides along as a
     per-group value weighted by the group's count.
     """
-    sel = bounded(selected.select(F.col("url").alias("source_file"), "dept_code", "span",
-                                  "start_year", "end_year"))
-    rows = raw.join(sel.select("source_file"), "source_file", "left_semi")
+    sel = selected.select(F.col("url").alias("source_file"), "dept_code", "span", "start_year", "end_year")
+    rows = raw.join(bounded(sel.select("source_file")), "source_file", "left_semi")
     lines = rows.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     obs_date = parse_date(date_text())
     measures = ["tm", "tn", "tx", "rr"]

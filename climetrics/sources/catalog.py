@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetrics.functions.titles import is_station_title, title_dept_code, title_span
-from climetrics.operators.joins import bounded
 from climetrics.tables import read_table
 
 # Corsica's two departments share one station file, listed under code 20.
@@ -69,8 +68,8 @@ def select_resources(catalog: DataFrame, codes: DataFrame | Iterable[str],
         cond = cond & F.lit(int(year)).between(F.col("start_year"), F.col("end_year"))
     kept = catalog.where(cond)
     if isinstance(codes, DataFrame):
-        searched = codes.select(searched_file_code(F.col(codes.columns[0])).alias("_code")).distinct()
-        kept = kept.join(bounded(searched), F.upper(kept["dept_code"]) == searched["_code"], "left_semi")
+        searched = codes.select(searched_file_code(F.col(codes.columns[0])).alias("_code"))
+        kept = kept.join(searched, F.upper(kept["dept_code"]) == searched["_code"], "left_semi")
     else:
         wanted = sorted({(CORSICA_FILE_CODE if str(c).upper() in CORSICA_DEPARTMENTS else str(c).upper())
                          for c in codes})

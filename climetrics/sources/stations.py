@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetrics.functions.parsing import date_text, parse_date, parse_decimal
-from climetrics.operators.joins import bounded, join_dimension
+from climetrics.operators.joins import bounded
 from climetrics.sources.catalog import CORSICA_FILE_CODE, selected_resources_sql, select_station_resources
 from climetrics.sources.geography import flatten_geography
-from climetrics.tables import OBSERVATION_COLUMNS, read_table
+from climetrics.tables import OBSERVATION_COLUMNS, read_table, spread
 
 # Name given to Corsica's station rows (file code 20) at department and region level.
 CORSICA_NAME = "Corse"
@@ -54,7 +54,7 @@ def clean_rows(rows: DataFrame, geography: DataFrame) -> DataFrame:
         F.month(obs_date).alias("month"),
         "dept_code", "span", "source_file",
     )
-    enriched = join_dimension(typed, geography, "dept_code", "left")
+    enriched = typed.join(geography, "dept_code", "left")
     corsica = F.col("dept_code") == CORSICA_FILE_CODE
     return enriched.select(
         *[F.when(corsica, F.lit(CORSICA_NAME)).otherwise(F.col(c)).alias(c)
@@ -66,7 +66,7 @@ def clean_rows(rows: DataFrame, geography: DataFrame) -> DataFrame:
 def observations(spark: SparkSession, data_dir: str, mode: str = "full",
                  year: int | None = None) -> DataFrame:
     """Cleaned observations of every selected station file of ``data_dir`` (not stored)."""
-    raw = read_table(spark, data_dir, "station_days")
+    raw = spread(read_table(spark, data_dir, "station_days"), "num_poste", "aaaammjj", "date")
     selected = select_station_resources(spark, data_dir, mode=mode, year=year)
     geo = flatten_geography(read_table(spark, data_dir, "departments"))
     return clean_rows(selected_rows(raw, selected), geo)

@@ -122,6 +122,7 @@ def write_daily(daily: DataFrame, path: str, dynamic: bool = False) -> None:
     are replaced, in one job commit.
     """
     (daily.select(*DAILY_COLUMNS, F.year("period").alias("year"))
+     .repartition("level", "year")
      .sortWithinPartitions("level", "year", "zone", "period")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")

@@ -63,7 +63,7 @@ def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
 def batch_writer(target: StreamTarget, selected: DataFrame, geography: DataFrame):
     """The foreachBatch function: clean one micro-batch and write it idempotently under its batch id."""
     sel = bounded(selected.select(F.col("url").alias("source_file"), "dept_code", "span"))
-    geo = bounded(geography)
+    geo = geography
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.join(sel, "source_file").withColumn(
