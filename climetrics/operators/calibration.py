@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from climetrics.functions.labels import EMISSION_SCENARIOS, warming_class
 from climetrics.operators.joins import join_on_keys
+from climetrics.operators.records import tie_value
 
 # Observed reference windows (inclusive) and the model's reference year.
 BASELINE_YEARS = (1976, 2005)
@@ -114,9 +115,9 @@ def warming_extremes(outlook: DataFrame) -> DataFrame:
     rows = outlook.where(F.col("delta").isNotNull())
     z, d = F.col("zone"), F.col("delta")
     return rows.groupBy("level", "scenario").agg(
-        F.min_by(z, F.struct(-d, z.isNull(), z)).alias("max_zone"),
+        F.min_by(z, F.struct(-tie_value(d), z.isNull(), z)).alias("max_zone"),
         F.max(d).alias("max_delta"),
-        F.min_by(z, F.struct(d, z.isNull(), z)).alias("min_zone"),
+        F.min_by(z, F.struct(tie_value(d), z.isNull(), z)).alias("min_zone"),
         F.min(d).alias("min_delta"),
         F.count_if(F.col("warming_class") == "high").alias("n_high"),
         F.count_if(F.col("warming_class") == "medium").alias("n_medium"),

@@ -2,7 +2,9 @@
 
 Both are hash aggregates (partial aggregation runs map-side): the arg-max is a
 ``min_by`` over a struct whose later fields break ties, so no window sort over
-a whole group is needed.
+a whole group is needed. Values are compared rounded to 9 decimals: sums of the
+same readings added in another order differ in the last bit, and such noise
+must not decide a tie.
 """
 
 from __future__ import annotations
@@ -14,6 +16,13 @@ from pyspark.sql import functions as F
 
 from climetrics.tables import METRICS
 
+TIE_DECIMALS = 9
+
+
+def tie_value(c="value"):
+    """The value as compared for ranking: rounded so that summation noise is a tie."""
+    return F.round(F.col(c) if isinstance(c, str) else c, TIE_DECIMALS)
+
 
 def stack_metrics(df: DataFrame, keys: Sequence[str], metrics: Sequence[str] = METRICS,
                   carry: Sequence[str] = ()) -> DataFrame:
@@ -31,9 +40,9 @@ def period_records(series: DataFrame, keys: Sequence[str], metrics: Sequence[str
     """
     long = stack_metrics(series, keys, metrics, carry=["period"])
     return (long.groupBy(*keys, "metric")
-            .agg(F.min_by("period", F.struct(-F.col("value"), F.col("period"))).alias("max_period"),
+            .agg(F.min_by("period", F.struct(-tie_value(), F.col("period"))).alias("max_period"),
                  F.max("value").alias("max_value"),
-                 F.min_by("period", F.struct(F.col("value"), F.col("period"))).alias("min_period"),
+                 F.min_by("period", F.struct(tie_value(), F.col("period"))).alias("min_period"),
                  F.min("value").alias("min_value"))
             .select(*keys, "metric", "max_period", "max_value", "min_period", "min_value"))
 
@@ -48,7 +57,7 @@ def zone_extremes(snapshot: DataFrame, keys: Sequence[str], metrics: Sequence[st
     long = stack_metrics(snapshot, keys, metrics, carry=[zone_col])
     z = F.col(zone_col)
     return (long.groupBy(*keys, "metric")
-            .agg(F.min_by(z, F.struct(-F.col("value"), z.isNull(), z)).alias("max_zone"),
+            .agg(F.min_by(z, F.struct(-tie_value(), z.isNull(), z)).alias("max_zone"),
                  F.max("value").alias(f"max_{value_prefix}value"),
-                 F.min_by(z, F.struct(F.col("value"), z.isNull(), z)).alias("min_zone"),
+                 F.min_by(z, F.struct(tie_value(), z.isNull(), z)).alias("min_zone"),
                  F.min("value").alias(f"min_{value_prefix}value")))

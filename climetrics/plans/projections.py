@@ -114,8 +114,9 @@ SELECT a.level, a.zone, a.year, a.temp_mean, c.normal, a.temp_mean - c.normal AS
 FROM annual a JOIN cal c ON a.level = c.level AND a.zone IS NOT DISTINCT FROM c.zone
 """
 WARMING_EXTREMES_SQL = f"""WITH {_calibration_sql()},
-r AS (SELECT *, row_number() OVER (PARTITION BY level, scenario ORDER BY delta DESC, zone IS NULL, zone) AS hi,
-               row_number() OVER (PARTITION BY level, scenario ORDER BY delta, zone IS NULL, zone) AS lo
+r AS (SELECT *, row_number() OVER (PARTITION BY level, scenario ORDER BY round(delta, 9) DESC, zone IS NULL, zone)
+                 AS hi,
+               row_number() OVER (PARTITION BY level, scenario ORDER BY round(delta, 9), zone IS NULL, zone) AS lo
       FROM classed WHERE delta IS NOT NULL)
 SELECT level, scenario, max(CASE WHEN hi = 1 THEN zone END) AS max_zone, max(delta) AS max_delta,
        max(CASE WHEN lo = 1 THEN zone END) AS min_zone, min(delta) AS min_delta,

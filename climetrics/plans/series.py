@@ -282,8 +282,8 @@ def _records_sql(series: str, keys: str) -> str:
         f"SELECT {keys}, period, '{m}' AS metric, {m} AS value FROM s WHERE {m} IS NOT NULL" for m in metrics)
     return f"""WITH s AS ({series}),
 l AS ({long}),
-r AS (SELECT *, row_number() OVER (PARTITION BY {keys}, metric ORDER BY value DESC, period) AS hi,
-               row_number() OVER (PARTITION BY {keys}, metric ORDER BY value, period) AS lo FROM l)
+r AS (SELECT *, row_number() OVER (PARTITION BY {keys}, metric ORDER BY round(value, 9) DESC, period) AS hi,
+               row_number() OVER (PARTITION BY {keys}, metric ORDER BY round(value, 9), period) AS lo FROM l)
 SELECT {keys}, metric,
        max(CASE WHEN hi = 1 THEN period END) AS max_period, max(value) AS max_value,
        max(CASE WHEN lo = 1 THEN period END) AS min_period, min(value) AS min_value

@@ -99,9 +99,9 @@ l AS (SELECT level, grain, period, zone, 'temp_mean' AS metric, temp_mean AS val
       UNION ALL SELECT level, grain, period, zone, 'temp_max', temp_max FROM snap
       UNION ALL SELECT level, grain, period, zone, 'precip_mm', precip_mm FROM snap),
 rk AS (SELECT *, row_number() OVER (PARTITION BY level, grain, period, metric
-                                   ORDER BY value DESC, zone IS NULL, zone) AS hi,
+                                   ORDER BY round(value, 9) DESC, zone IS NULL, zone) AS hi,
                row_number() OVER (PARTITION BY level, grain, period, metric
-                                   ORDER BY value, zone IS NULL, zone) AS lo
+                                   ORDER BY round(value, 9), zone IS NULL, zone) AS lo
       FROM l WHERE value IS NOT NULL)
 SELECT level, grain, period, metric, max(CASE WHEN hi = 1 THEN zone END) AS max_zone, max(value) AS max_value,
        max(CASE WHEN lo = 1 THEN zone END) AS min_zone, min(value) AS min_value
