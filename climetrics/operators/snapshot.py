@@ -71,17 +71,20 @@ def territory_rows(days: DataFrame, grains: Sequence[str], rain_col: str = "prec
     return rows.where(~((F.col("level") == "department") & F.col("zone").isNull()))
 
 
-def territory_snapshot(days: DataFrame, level: str, day, grain: str = "month",
+def territory_snapshot(days: DataFrame, level: str | Sequence[str], day, grain: str = "month",
                        rain_col: str = "precip_mm") -> DataFrame:
-    """All zones of ``level`` for the period of ``grain`` containing ``day``.
+    """All zones of ``level`` (one level or several, in one pass) for the period of ``grain`` containing ``day``.
 
     The period is a half-open range of date literals, so on a stored daily
     table the filter prunes Parquet row groups.
     """
-    if level not in SNAPSHOT_LEVELS:
-        raise ValueError(f"snapshots compare regions or departments, not {level!r}")
+    levels = [level] if isinstance(level, str) else list(level)
+    bad = [lv for lv in levels if lv not in SNAPSHOT_LEVELS]
+    if bad or not levels:
+        raise ValueError(f"snapshots compare regions or departments, not {bad or levels!r}")
     start, end = period_bounds(day, grain)
-    kept = days.where((F.col("level") == level) & (F.col("period") >= F.lit(start)) & (F.col("period") < F.lit(end)))
+    kept = days.where(F.col("level").isin(*levels) & (F.col("period") >= F.lit(start))
+                      & (F.col("period") < F.lit(end)))
     return territory_rows(kept, [grain], rain_col)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climetrics.operators import calibration as C
 from climetrics.operators.aggregate import DAILY_LEVELS, climate_series
-from climetrics.session import new_work_dir
+from climetrics.session import materialize, new_work_dir
 from climetrics.sources.projections import label_mapping, projection_rows, scenario_means
 from climetrics.sources.stations import observations
 from climetrics.sources.store import write_small_table
@@ -31,8 +31,9 @@ def annual_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    annual = annual_series(spark, data_dir)
-    means = scenario_means(projection_rows(spark, data_dir))
+    # Both are small (zones x years, scenarios x years) and read by several branches.
+    annual = materialize(annual_series(spark, data_dir))
+    means = materialize(scenario_means(projection_rows(spark, data_dir)))
     return annual, means, C.zone_calibration(annual, means)
 
 

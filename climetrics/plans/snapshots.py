@@ -16,12 +16,8 @@ def _days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def territory_snapshot(spark: SparkSession, data_dir: str, day: str = "2025-07-15", grain: str = "month") -> DataFrame:
     """All regions and all departments compared for the period of ``grain`` containing ``day``."""
-    days = _days(spark, data_dir)
-    out = None
-    for level in SN.SNAPSHOT_LEVELS:
-        snap = SN.territory_snapshot(days, level, day, grain, rain_col="rain").select(*SN.SNAPSHOT_COLUMNS)
-        out = snap if out is None else out.unionByName(snap)
-    return out
+    snap = SN.territory_snapshot(_days(spark, data_dir), SN.SNAPSHOT_LEVELS, day, grain, rain_col="rain")
+    return snap.select(*SN.SNAPSHOT_COLUMNS)
 
 
 def _all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
