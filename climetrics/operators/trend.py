@@ -216,3 +216,120 @@ def loess_band(series: DataFrame, metrics: Sequence[str] = TEMPERATURES, span: f
         return band_for_group(pdf, span, grid_points, confidence)
 
     return points.groupBy(*KEYS).applyInPandas(one_group, BAND_SCHEMA)
+
+
+# The trend as charting tools draw it: the local fit is computed only at the
+# vertices of a k-d tree over x (value and slope), and blended between
+# vertices by cubic Hermite interpolation (Cleveland and Grosse, 1991).
+
+CELL = 0.2
+BOX_MARGIN = 0.005
+RENDERED_COLUMNS = ["level", "zone", "metric", "point", "x_days", "fit", "se", "lower", "upper", "df",
+                    "n_vertices"]
+RENDERED_SCHEMA = ("level string, zone string, metric string, point int, x_days double, fit double, se double, "
+                   "lower double, upper double, df double, n_vertices int")
+
+
+def kd_vertices(x: np.ndarray, span: float = SPAN, cell: float = CELL) -> np.ndarray:
+    """Cell boundaries of a 1-D k-d tree: cells with more than floor(n * span * cell) points split at their median.
+
+    The bounding box is the data range widened by a small margin on each side.
+    """
+    xs = np.sort(np.asarray(x, float))
+    n = len(xs)
+    limit = max(1, int(math.floor(n * span * cell)))
+    lo, hi = xs[0], xs[-1]
+    margin = BOX_MARGIN * max(hi - lo, 1e-10 * max(abs(lo), abs(hi)) + 1e-30)
+    found = {lo - margin, hi + margin}
+    stack = [(lo - margin, hi + margin, xs)]
+    while stack:
+        a, b, pts = stack.pop()
+        if len(pts) <= limit:
+            continue
+        k = len(pts)
+        cut = pts[k // 2] if k % 2 else 0.5 * (pts[k // 2 - 1] + pts[k // 2])
+        if not a < cut < b:
+            continue
+        found.add(cut)
+        stack.append((a, cut, pts[pts <= cut]))
+        stack.append((cut, b, pts[pts > cut]))
+    return np.array(sorted(found))
+
+
+def _vertex_operators(x: np.ndarray, vertices: np.ndarray, span: float):
+    """Rows giving the local fit value and slope at each vertex, as linear maps of y."""
+    n = len(x)
+    q = int(math.floor(span * n))
+    value = np.full((len(vertices), n), np.nan)
+    slope = np.full((len(vertices), n), np.nan)
+    for i, v in enumerate(vertices):
+        d = np.abs(x - v)
+        h = np.sort(d)[q - 1]
+        if not h > 0:
+            continue
+        u = (x - v) / h
+        w = np.where(np.abs(u) < 1, (1 - np.abs(u) ** 3) ** 3, 0.0)
+        if np.count_nonzero(w > 0) < 3:
+            continue
+        X = np.column_stack([np.ones(n), u, u * u])
+        coef = np.linalg.solve(X.T @ (w[:, None] * X), (X * w[:, None]).T)
+        value[i], slope[i] = coef[0], coef[1] / h
+    return value, slope
+
+
+def _hermite_rows(points: np.ndarray, vertices: np.ndarray, value: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """Rows mapping y to the cubic Hermite blend of vertex values and slopes at ``points``."""
+    idx = np.clip(np.searchsorted(vertices, points, side="right") - 1, 0, len(vertices) - 2)
+    a, b = vertices[idx], vertices[idx + 1]
+    width = b - a
+    t = (points - a) / width
+    h00, h10 = 2 * t ** 3 - 3 * t ** 2 + 1, t ** 3 - 2 * t ** 2 + t
+    h01, h11 = -2 * t ** 3 + 3 * t ** 2, t ** 3 - t ** 2
+    return (h00[:, None] * value[idx] + (h10 * width)[:, None] * slope[idx]
+            + h01[:, None] * value[idx + 1] + (h11 * width)[:, None] * slope[idx + 1])
+
+
+def rendered_for_group(pdf: pd.DataFrame, span: float = SPAN, grid_points: int = GRID_POINTS,
+                       confidence: float = CONFIDENCE, cell: float = CELL) -> pd.DataFrame:
+    """Interpolated trend, standard error and band of one zone and metric's annual series."""
+    pdf = pdf.sort_values("x")
+    x, y = pdf["x"].to_numpy(float), pdf["y"].to_numpy(float)
+    key = pdf.iloc[0]
+    n = len(x)
+    if n < 3:
+        return pd.DataFrame(columns=RENDERED_COLUMNS)
+    vertices = kd_vertices(x, span, cell)
+    value, slope = _vertex_operators(x, vertices, span)
+    grid = x.min() + np.arange(grid_points) * ((x.max() - x.min()) / (grid_points - 1))
+    G = _hermite_rows(grid, vertices, value, slope)
+    L = _hermite_rows(x, vertices, value, slope)
+    fit = G @ y
+    resid_op = np.eye(n) - L
+    M = resid_op.T @ resid_op
+    d1, d2 = np.trace(M), np.trace(M @ M)
+    rss = float(np.sum((y - L @ y) ** 2))
+    ok = np.isfinite(d1) and d1 > 0 and np.isfinite(d2) and d2 > 0 and np.isfinite(rss)
+    sigma = math.sqrt(rss / d1) if ok else float("nan")
+    df = d1 * d1 / d2 if ok else float("nan")
+    tq = t_quantile(0.5 + confidence / 2.0, df) if ok else float("nan")
+    se = sigma * np.sqrt(np.sum(G * G, axis=1))
+    out = pd.DataFrame({
+        "level": key["level"], "zone": key["zone"], "metric": key["metric"],
+        "point": np.arange(1, grid_points + 1, dtype="int32"), "x_days": grid,
+        "fit": fit, "se": se, "lower": fit - tq * se, "upper": fit + tq * se, "df": df,
+        "n_vertices": np.int32(len(vertices)),
+    })
+    for c in ("fit", "se", "lower", "upper"):
+        out.loc[~np.isfinite(out[c]), c] = np.nan
+    return out[RENDERED_COLUMNS]
+
+
+def rendered_trend(series: DataFrame, metrics: Sequence[str] = TEMPERATURES, span: float = SPAN,
+                   grid_points: int = GRID_POINTS, confidence: float = CONFIDENCE, cell: float = CELL) -> DataFrame:
+    """Each zone's annual trend as a chart draws it: k-d tree vertices blended by cubic Hermite interpolation."""
+    points = trend_points(series, metrics)
+
+    def one_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        return rendered_for_group(pdf, span, grid_points, confidence, cell)
+
+    return points.groupBy(*KEYS).applyInPandas(one_group, RENDERED_SCHEMA)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetrics.operators.aggregate import DAILY_LEVELS, climate_series
-from climetrics.operators.trend import loess_band, loess_trend
+from climetrics.operators.trend import loess_band, loess_trend, rendered_trend
 from climetrics.session import materialize
 from climetrics.sources.stations import observations
 
@@ -27,6 +27,16 @@ def trend_confidence_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return loess_band(annual_zone_series(spark, data_dir))
 
 
+def trend_as_rendered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annual trend of every zone as the history chart renders it, with its interpolated surface.
+
+    The local fit is evaluated at the vertices of a k-d tree over the years
+    (value and slope) and blended by cubic Hermite interpolation in between;
+    the band uses the traces of that interpolated operator.
+    """
+    return rendered_trend(annual_zone_series(spark, data_dir))
+
+
 # Reference SQL (DuckDB).
 
 def _trend_sql() -> str:

@@ -123,3 +123,31 @@ def test_trend_matches_sql(spark, sf_dir, duck):
     from tests.helpers import assert_same_rows
 
     assert_same_rows(P.annual_trend_loess(spark, sf_dir).toPandas(), duck.execute(P.ANNUAL_TREND_SQL).df(), tol=1e-7)
+
+
+def test_kd_vertices_split_at_medians():
+    x = np.arange(40, dtype=float)
+    v = T.kd_vertices(x, span=0.75, cell=0.2)
+    assert v[0] < 0 and v[-1] > 39 and np.all(np.diff(v) > 0)
+    counts = np.histogram(x, bins=v)[0]
+    assert counts.max() <= math.floor(40 * 0.75 * 0.2)
+    small = T.kd_vertices(np.arange(5, dtype=float))
+    assert np.histogram(np.arange(5, dtype=float), bins=small)[0].max() <= 1
+
+
+def test_rendered_trend_reproduces_quadratics_and_tracks_exact_fit(spark):
+    values = [3.0 + 0.1 * i - 0.002 * i * i for i in range(60)]
+    got = T.rendered_trend(_series(spark, values), ["temp_mean"]).orderBy("point").toPandas()
+    i = (got.x_days.to_numpy() - _x(values)[0]) / 365.2425
+    assert np.allclose(got.fit, 3.0 + 0.1 * i - 0.002 * i * i, atol=1e-3)
+    rng = np.random.default_rng(11)
+    noisy = list(12 + 0.02 * np.arange(70) + rng.normal(0, 0.5, 70))
+    rendered = T.rendered_trend(_series(spark, noisy), ["temp_mean"]).orderBy("point").toPandas()
+    exact = T.loess_trend(_series(spark, noisy), ["temp_mean"]).orderBy("point").toPandas()
+    assert np.max(np.abs(rendered.fit - exact.fit)) < 0.1
+    assert (rendered.upper > rendered.fit).all() and (rendered.n_vertices > 2).all()
+
+
+def test_rendered_job_runs(spark, sf_dir):
+    pdf = P.trend_as_rendered(spark, sf_dir).toPandas()
+    assert len(pdf) > 0 and len(pdf) % 80 == 0
