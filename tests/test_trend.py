@@ -129,10 +129,11 @@ def test_kd_vertices_split_at_medians():
     x = np.arange(40, dtype=float)
     v = T.kd_vertices(x, span=0.75, cell=0.2)
     assert v[0] < 0 and v[-1] > 39 and np.all(np.diff(v) > 0)
-    counts = np.histogram(x, bins=v)[0]
+    # Cells are right-closed: a point equal to a cut belongs to the cell on its left.
+    counts = np.bincount(np.searchsorted(v, x, side="left"))
     assert counts.max() <= math.floor(40 * 0.75 * 0.2)
     small = T.kd_vertices(np.arange(5, dtype=float))
-    assert np.histogram(np.arange(5, dtype=float), bins=small)[0].max() <= 1
+    assert np.bincount(np.searchsorted(small, np.arange(5.0), side="left")).max() <= 1
 
 
 def test_rendered_trend_reproduces_quadratics_and_tracks_exact_fit(spark):
