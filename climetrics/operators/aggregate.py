@@ -193,3 +193,42 @@ def station_history(obs: DataFrame, grains: Sequence[str] = GRAINS, station_col:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+METRIC_CHOICES = ("mean", "min", "max", "all")
+
+
+def select_metric(series: DataFrame, variable: str = "temperature", metric: str = "mean") -> DataFrame:
+    """The series with the chosen measure as ``value``.
+
+    Temperature: 'max', 'min' or 'mean' picks that column; 'all' keeps the
+    min-max envelope (``low``, ``high``) with the mean as ``value``; an
+    unknown metric means the mean. Precipitation: the period's rain.
+    """
+    if variable == "precipitation":
+        return series.withColumn("value", F.col("precip_mm"))
+    if variable != "temperature":
+        raise ValueError(f"unknown variable {variable!r}")
+    if metric == "all":
+        return series.select("*", F.col("temp_mean").alias("value"), F.col("temp_min").alias("low"),
+                             F.col("temp_max").alias("high"))
+    column = {"max": "temp_max", "min": "temp_min"}.get(metric, "temp_mean")
+    return series.withColumn("value", F.col(column))
+
+
+def order_series(series: DataFrame) -> DataFrame:
+    """Chronological order of a result, then zone; meant as the last step of a query."""
+    return series.orderBy("period", "zone")
+
+
+def station_window(obs: DataFrame, start, end, grain: str, station: str | None = None,
+                   station_col: str = "station") -> DataFrame:
+    """A station's readings over [start, end] (end widened to 31 December at year grain), at one grain.
+
+    No spatial mean: namesakes keep separate rows at day grain and pool at
+    month and year grain. Without ``station`` every station name is answered.
+    """
+    rows = filter_days(obs, start, end, grain, column="obs_date")
+    if station:
+        rows = rows.where(F.col(station_col) == station)
+    return station_history(rows, [grain], station_col=station_col)

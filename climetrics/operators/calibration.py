@@ -10,6 +10,8 @@ the model through a join.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,3 +124,22 @@ def warming_extremes(outlook: DataFrame) -> DataFrame:
         F.count_if(F.col("warming_class") == "high").alias("n_high"),
         F.count_if(F.col("warming_class") == "medium").alias("n_medium"),
         F.count_if(F.col("warming_class") == "low").alias("n_low"))
+
+
+@dataclass
+class ProjectionView:
+    """Everything the projection view shows for one zone and scenario."""
+    calibration: DataFrame
+    corrected: DataFrame
+    outlook: DataFrame
+    trajectory: DataFrame
+
+
+def projection_view(annual: DataFrame, means: DataFrame, level: str, zone: str | None, scenario: str) -> ProjectionView:
+    """Calibration, corrected curves, warming outlook and trajectory of one zone (national: zone 'ALL')."""
+    zones = annual.where(F.col("level") == level)
+    if level != "national" and zone:
+        zones = zones.where(F.col("zone") == zone)
+    cal = zone_calibration(zones, means)
+    corrected = bias_correct(cal, means)
+    return ProjectionView(cal, corrected, warming_outlook(cal, means), trajectory(zones, corrected, cal, scenario))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetrics.operators.aggregate import (DAILY_LEVELS, GRAINS, climate_series, daily_series, filter_days,
-                                            period_summary, rollup, station_history, zone_days)
+                                            order_series, period_summary, rollup, station_history, station_window,
+                                            zone_days)
 from climetrics.operators.records import period_records
 from climetrics.session import new_work_dir, write_completed
 from climetrics.sources.geography import load_geography_reference
@@ -103,6 +104,17 @@ def history_series(spark: SparkSession, data_dir: str, start: str = "2000-03-15"
     return series.select(*SERIES_COLUMNS).orderBy("level", "period", "zone")
 
 
+def station_history_series(spark: SparkSession, data_dir: str, start: str = "2000-03-15", end: str = "2024-06-10",
+                           grain: str = "year") -> DataFrame:
+    """Every station's readings over a date range at one grain, as the history view shows a station.
+
+    Stations are identified by name with no spatial mean; rows are ordered
+    by period, then station name.
+    """
+    series = station_window(observations(spark, data_dir), start, end, grain)
+    return order_series(series.select(*SERIES_COLUMNS))
+
+
 def _zone_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate_series(observations(spark, data_dir), DAILY_LEVELS, GRAINS)
 
@@ -369,3 +381,12 @@ SELECT dept_code, station, obs_date, count(*) AS n_rows, count(DISTINCT source_f
 FROM obs WHERE obs_date IS NOT NULL
 GROUP BY dept_code, station, obs_date HAVING count(*) > 1
 """
+
+STATION_HISTORY_WINDOW_SQL = f"""
+WITH obs AS ({_obs_sql()}),
+o AS (SELECT * FROM obs WHERE obs_date BETWEEN DATE '2000-03-15' AND DATE '2024-12-31')
+SELECT 'station' AS level, station AS zone, CAST(date_trunc('year', obs_date) AS DATE) AS period, avg(tm) AS temp_mean,
+       avg(tn) AS temp_min, avg(tx) AS temp_max, coalesce(sum(rr), 0.0) AS precip_mm,
+       count(DISTINCT obs_date) AS n_days
+FROM o GROUP BY station, CAST(date_trunc('year', obs_date) AS DATE)
+"""

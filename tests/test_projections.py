@@ -72,3 +72,13 @@ def test_missing_reference_year_gives_null_offset(spark):
 ])
 def test_jobs_on_odd_tables(spark, odd_dir, duck_odd, name, sql):
     assert_same_rows(getattr(P, name)(spark, odd_dir).toPandas(), duck_odd.execute(sql).df())
+
+
+def test_projection_view_for_one_zone(spark, sf_dir):
+    annual, means, cal = P._inputs(spark, sf_dir)
+    zone = cal.where("level = 'region' AND zone IS NOT NULL").orderBy("zone").first().zone
+    view = C.projection_view(annual, means, "region", zone, "rcp45")
+    assert {r.zone for r in view.calibration.collect()} == {zone}
+    assert view.outlook.count() == 3
+    flagged = view.trajectory.where("is_selected").select("scenario").distinct().collect()
+    assert [r.scenario for r in flagged] == ["rcp45"]

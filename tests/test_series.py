@@ -109,3 +109,22 @@ def test_two_stage_rule_on_built_rows(spark):
     days = zone_days(obs, ["department"])
     assert_same_rows(rollup(days, ["month"], rain_col="rain").toPandas(),
                      climate_series(obs, ["department"], ["month"]).toPandas())
+
+
+def test_station_history_window_matches_sql(spark, sf_dir, duck):
+    got = S.station_history_series(spark, sf_dir).toPandas()
+    assert_same_rows(got, duck.execute(S.STATION_HISTORY_WINDOW_SQL).df())
+    keys = list(zip(got.period, got.zone.fillna("")))
+    assert keys == sorted(keys)
+
+
+def test_select_metric(spark):
+    from climetrics.operators.aggregate import select_metric
+
+    s = spark.createDataFrame([("a", 1.0, 0.0, 2.0, 5.0)], "zone string, temp_mean double, temp_min double, "
+                                                             "temp_max double, precip_mm double")
+    assert select_metric(s, "temperature", "max").first().value == 2.0
+    assert select_metric(s, "temperature", "bogus").first().value == 1.0
+    row = select_metric(s, "temperature", "all").first()
+    assert (row.value, row.low, row.high) == (1.0, 0.0, 2.0)
+    assert select_metric(s, "precipitation").first().value == 5.0
