@@ -15,6 +15,8 @@ planning time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,9 +131,19 @@ def write_daily(daily: DataFrame, path: str, dynamic: bool = False) -> None:
      .partitionBy("level", "year").parquet(path))
 
 
-def read_daily(spark: SparkSession, path: str, internal: bool = False) -> DataFrame:
-    """A stored daily zone series (``internal`` keeps the rain-day flag)."""
+def read_daily(spark: SparkSession, path: str, internal: bool = False, start=None, end=None) -> DataFrame:
+    """A stored daily zone series (``internal`` keeps the rain-day flag).
+
+    With ``start`` and ``end`` (inclusive dates) only those days are read: the
+    year bounds prune partitions and the date bounds reach the Parquet scan.
+    """
     df = spark.read.schema(DAILY_STORED_SCHEMA).parquet(path)
+    if start is not None:
+        lo = dt.date.fromisoformat(str(start))
+        df = df.where((F.col("year") >= lo.year) & (F.col("period") >= F.lit(lo)))
+    if end is not None:
+        hi = dt.date.fromisoformat(str(end))
+        df = df.where((F.col("year") <= hi.year) & (F.col("period") <= F.lit(hi)))
     return df.select(*(DAILY_COLUMNS if internal else SERIES_COLUMNS))
 
 
