@@ -15,7 +15,8 @@ def build_session(master: str | None = None, app_name: str = "climetrics",
 
     Adaptive execution stays on so that shuffle partitions are coalesced and
     skewed partitions split at run time; the session time zone is UTC so that
-    dates never shift.
+    dates never shift; streaming state lives in RocksDB (the live daily
+    aggregates keep one entry per zone and day).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "climetrics",
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

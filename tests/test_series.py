@@ -128,3 +128,23 @@ def test_select_metric(spark):
     row = select_metric(s, "temperature", "all").first()
     assert (row.value, row.low, row.high) == (1.0, 0.0, 2.0)
     assert select_metric(s, "precipitation").first().value == 5.0
+
+
+def test_history_view_bundle(spark, obs):
+    days = zone_days(obs)
+    view = S.history_view(days, "1990-01-01", "2020-12-31", "year")
+    view.check()
+    assert view.trend is not None and view.trend.count() > 0
+    assert view.records.where("grain = 'year'").count() > 0
+    assert view.summary.count() == view.series.select("level", "zone").distinct().count()
+    with pytest.raises(S.EmptySeriesError):
+        S.history_view(days, "1800-01-01", "1800-12-31", "month").check()
+
+
+def test_command_line_lists_every_registered_job():
+    from climetrics.__main__ import jobs
+
+    names = set(jobs())
+    for name in ("climate_series_all_grains", "territory_snapshot", "warming_outlook", "trend_as_rendered",
+                 "stream_daily_aggregates", "ingest_station_files", "refresh_recent_spans"):
+        assert name in names
