@@ -66,18 +66,18 @@ def batch_writer(target: StreamTarget, selected: DataFrame, geography: DataFrame
     geo = geography
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.join(sel, "source_file").withColumn(
-            "_has_date", F.col("aaaammjj").isNotNull() | F.col("date").isNotNull()).persist()
-        try:
-            tag = F.lit(int(batch_id)).alias("batch")
-            dated = stamped.where("_has_date")
-            _write_batch(clean_rows(dated, geo).select(*OBSERVATION_COLUMNS, tag), target.rows,
-                         ["span", "dept_code", "batch"])
-            _write_batch(clean_rows(stamped.where(~F.col("_has_date")), geo).select(*OBSERVATION_COLUMNS, tag),
-                         target.parked, ["batch"])
-            _write_batch(dated.select("source_file").distinct().select("source_file", tag), target.dated, ["batch"])
-        finally:
-            stamped.unpersist()
+        # The micro-batch is re-read from its files by each write (deterministic), which is cheaper
+        # than caching every text column of it.
+        needed = batch.select("source_file", "num_poste", "nom_usuel", "aaaammjj", "date", "tm", "tn", "tx", "rr")
+        stamped = needed.join(sel, "source_file").withColumn(
+            "_has_date", F.col("aaaammjj").isNotNull() | F.col("date").isNotNull())
+        tag = F.lit(int(batch_id)).alias("batch")
+        dated = stamped.where("_has_date")
+        _write_batch(clean_rows(dated, geo).select(*OBSERVATION_COLUMNS, tag), target.rows,
+                     ["span", "dept_code", "batch"])
+        _write_batch(clean_rows(stamped.where(~F.col("_has_date")), geo).select(*OBSERVATION_COLUMNS, tag),
+                     target.parked, ["batch"])
+        _write_batch(dated.select("source_file").distinct().select("source_file", tag), target.dated, ["batch"])
 
     return write
 
