@@ -20,7 +20,7 @@ from climetrics.sources.catalog import CORSICA_DEPARTMENTS, CORSICA_FILE_CODE, s
 from climetrics.sources.geography import flatten_geography
 from climetrics.sources.stations import clean_rows, dated_files, selected_rows
 from climetrics.sources.store import read_observations, stored_partitions, write_observations
-from climetrics.tables import read_table
+from climetrics.tables import read_table, spread
 
 STATUS_COLUMNS = ["resource_id", "dept_code", "span", "status", "rows_read", "rows_written", "bad_dates"]
 
@@ -74,7 +74,9 @@ def load_files(spark: SparkSession, data_dir: str, raw: DataFrame, files: DataFr
         return []
     chosen = spark.createDataFrame(to_load, files.schema)
     geo = flatten_geography(read_table(spark, data_dir, "departments"))
-    write_observations(clean_rows(selected_rows(raw, chosen, skip_undated=False), geo), target)
+    # A small input is spread by file, so each task still writes few partition folders.
+    rows = selected_rows(spread(raw, "source_file"), chosen, skip_undated=False)
+    write_observations(clean_rows(rows, geo), target)
     return sorted({(r["span"], r["dept_code"]) for r in to_load})
 
 
