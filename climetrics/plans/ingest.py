@@ -220,21 +220,26 @@ def prune_superseded_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_row_quality(raw: DataFrame, selected: DataFrame) -> DataFrame:
     """Per selected landed file with rows: repeated lines, bad dates, unreadable measures and more.
 
-    One shuffle of whole rows groups identical lines (so repeats are counted
-    exactly, NULL equal to NULL); every other figure rides along as a
-    per-group value weighted by the group's count.
+    Identical lines are counted by one grouping on the file and a SHA-256
+    digest of the whole line (its JSON form, NULL kept apart from empty
+    text), so the shuffle carries a short key instead of every text column;
+    partial aggregation folds copies map-side. The per-line figures are
+    computed before the shuffle and ride along as keys (identical lines share
+    them); each is then weighted by the number of copies.
     """
     sel = selected.select(F.col("url").alias("source_file"), "dept_code", "span", "start_year", "end_year")
     rows = raw.join(bounded(sel.select("source_file")), "source_file", "left_semi")
-    lines = rows.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    line = F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"ignoreNullFields": "false"})
     obs_date = parse_date(date_text())
     measures = ["tm", "tn", "tx", "rr"]
-    per_line = lines.select(
-        "source_file", "copies",
+    per_row = rows.select(
+        "source_file",
+        F.sha2(line, 256).alias("digest"),
         obs_date.alias("obs_date"),
         F.greatest(*[unreadable_text(m) for m in measures]).alias("bad_text"),
         *[parse_decimal(m).isNotNull().alias(f"has_{m}") for m in measures],
     )
+    per_line = per_row.groupBy(*per_row.columns).agg(F.count(F.lit(1)).alias("copies"))
 
     def weighted(cond):
         return F.sum(F.when(cond, F.col("copies")).otherwise(F.lit(0))).cast("long")
