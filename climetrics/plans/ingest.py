@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetrics.functions.parsing import date_text, parse_date, parse_decimal, unreadable_text
-from climetrics.operators.joins import bounded
+from climetrics.operators.joins import bounded, is_small
 from climetrics.session import new_work_dir
 from climetrics.sources.catalog import CORSICA_DEPARTMENTS, CORSICA_FILE_CODE, select_station_resources
 from climetrics.sources.geography import flatten_geography
@@ -121,8 +121,9 @@ def ingest_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_rows(raw: DataFrame, selected: DataFrame) -> DataFrame:
     """Rows of selected files that cannot be placed on a day, with the reason."""
     rows = selected_rows(raw, selected, skip_undated=False)
-    dated = dated_files(raw).withColumn("has_date_column", F.lit(True))
-    flagged = rows.join(dated, "source_file", "left")
+    # Found among the selected rows: no larger than the (size-checked) selection.
+    dated = dated_files(rows).withColumn("has_date_column", F.lit(True))
+    flagged = rows.join(F.broadcast(dated) if is_small(selected) else dated, "source_file", "left")
     text = date_text()
     reason = (F.when(F.col("has_date_column").isNull(), "no_date_column")
               .when(parse_date(text).isNull(), "bad_date"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetrics.functions.parsing import date_text, parse_date, parse_decimal
-from climetrics.operators.joins import bounded
+from climetrics.operators.joins import is_small
 from climetrics.sources.catalog import CORSICA_FILE_CODE, selected_resources_sql, select_station_resources
 from climetrics.sources.geography import flatten_geography
 from climetrics.tables import OBSERVATION_COLUMNS, read_table, spread
@@ -31,11 +31,18 @@ def dated_files(raw: DataFrame) -> DataFrame:
 
 
 def selected_rows(raw: DataFrame, selected: DataFrame, skip_undated: bool = True) -> DataFrame:
-    """Raw rows of the selected files, stamped with the file's department code and span."""
-    sel = bounded(selected.select(F.col("url").alias("source_file"), "dept_code", "span"))
-    rows = raw.join(sel, "source_file", "inner")
+    """Raw rows of the selected files, stamped with the file's department code and span.
+
+    The selection (one row per listed file) is broadcast after its size is
+    checked. The files that carry dates are found among the selected rows, so
+    that set is no larger than the selection and is broadcast too.
+    """
+    sel = selected.select(F.col("url").alias("source_file"), "dept_code", "span")
+    small = is_small(sel)
+    rows = raw.join(F.broadcast(sel) if small else sel, "source_file", "inner")
     if skip_undated:
-        rows = rows.join(dated_files(raw), "source_file", "left_semi")
+        dated = dated_files(rows)
+        rows = rows.join(F.broadcast(dated) if small else dated, "source_file", "left_semi")
     return rows
 
 
