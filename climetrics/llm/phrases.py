@@ -23,14 +23,20 @@ BYTE_VALUES = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0xBF58476D1CE4E5B9
 
 
 class Phrases(NamedTuple):
-    """First window, number of windows, hash of the trigger and hash of the bytes of each phrase, in order of place."""
+    """First window, number of windows, place of the trigger from there, and hashes of trigger and bytes of each phrase."""
 
     first: np.ndarray
     windows: np.ndarray
+    offset: np.ndarray
     trigger: np.ndarray
     key: np.ndarray
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(FACTOR)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """Rolling hash of the GRAM bytes from each place on, built up from shorter ones."""
     by_length, length = {1: BYTE_VALUES[data]}, 1
@@ -44,8 +50,15 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
             tail = by_length[part][covered:]
             hashes = hashes[:len(tail)] * np.uint64(pow(FACTOR, part, 1 << 64)) + tail[:len(hashes)]
             covered += part
-    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(FACTOR)
-    return hashes ^ (hashes >> np.uint64(29))
+    return _mixed(hashes)
+
+
+def hash_grams(grams: np.ndarray) -> np.ndarray:
+    """The same hash for grams that are given one to a row."""
+    hashes = np.zeros(len(grams), np.uint64)
+    for column in grams.T:
+        hashes = hashes * np.uint64(FACTOR) + BYTE_VALUES[column]
+    return _mixed(hashes)
 
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -80,7 +93,7 @@ def parse(data: np.ndarray, ends: np.ndarray) -> Phrases:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[part] * POWERS[:len(part)])])
         windows = last - first + 1
         key = (sums[last + PASSAGE] - sums[first]) * INVERSES[first] * np.uint64(FACTOR) + windows.astype(np.uint64)
-        found.append((first + at, windows, hashes[place[first]], key ^ (key >> np.uint64(32))))
+        found.append((first + at, windows, place[first] - first, hashes[place[first]], key ^ (key >> np.uint64(32))))
     if not found:
-        return Phrases(*(np.empty(0, np.int64),) * 2, *(np.empty(0, np.uint64),) * 2)
+        return Phrases(*(np.empty(0, np.int64),) * 3, *(np.empty(0, np.uint64),) * 2)
     return Phrases(*map(np.concatenate, zip(*found)))

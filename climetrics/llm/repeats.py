@@ -26,15 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetrics.llm.files import commit_manifest, create_file, dealt_files, open_stream
-from climetrics.llm.phrases import PASSAGE, Phrases, parse
+from climetrics.llm.phrases import GRAM, PASSAGE, Phrases, hash_grams, parse
 from climetrics.llm.text import read_corpus
 from climetrics.session import new_work_dir
 
 BLOCK_BYTES = 8 << 20
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 NO_ID = np.iinfo(np.int64).max
 
-PHRASES = pa.schema([("key", pa.uint64()), ("trigger", pa.uint64()), ("first_doc", pa.int64()),
+PHRASES = pa.schema([("key", pa.uint64()), ("offset", pa.uint8()), ("first_doc", pa.int64()),
                      ("shared", pa.bool_()), ("text", pa.binary())])
 
 
@@ -163,8 +163,11 @@ def look_up(group: pa.Table) -> pa.Table:
     """For each file of a part, its phrases of which something may go, with the first document of every window."""
     tables = [_unpack(packed.as_py()) for packed in group.column("packed")]
     phrases = pa.concat_tables(tables).combine_chunks()
-    trigger, key, doc = (phrases.column(name).to_numpy() for name in ("trigger", "key", "first_doc"))
-    entry, firsts = first_documents(trigger, key, doc, phrases.column("text").combine_chunks())
+    key, offset, doc = (phrases.column(name).to_numpy() for name in ("key", "offset", "first_doc"))
+    texts = phrases.column("text").combine_chunks()
+    data, ends = _bytes_and_ends(texts)
+    grams = data[(np.concatenate([[0], ends[:-1]]) + offset)[:, None] + np.arange(GRAM)]
+    entry, firsts = first_documents(hash_grams(grams), key, doc, texts)
     least = np.minimum.reduceat(firsts.values.to_numpy(), firsts.offsets.to_numpy()[:-1])
     goes = phrases.column("shared").to_numpy() | (least[entry] < doc)
     answers, start = [], 0
@@ -189,7 +192,7 @@ def _phrases_by_part(parts: int):
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row["file"])
-                first, windows, trigger, key = block.phrases
+                first, windows, offset, trigger, key = block.phrases
                 if not len(trigger):
                     continue
                 elsewhere = np.frombuffer(b"".join(row["packed"] or []), np.uint64)
@@ -212,7 +215,7 @@ def _phrases_by_part(parts: int):
                     text = block.data[_stretches(first[one[own]], lengths)]
                     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
                     texts = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
-                    return _pack(pa.record_batch([key[one[own]], trigger[one[own]], least[own], shared[own], texts],
+                    return _pack(pa.record_batch([key[one[own]], offset[one[own]].astype(np.uint8), least[own], shared[own], texts],
                                                  schema=PHRASES))
 
                 yield from _by_part(row["file"], trigger[one], parts, pack)
@@ -278,8 +281,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     answer, sent = "file string, packed binary", "part long, file string, packed binary"
 
     def with_answers(answers: DataFrame) -> DataFrame:
-        gathered = answers.groupBy("file").agg(F.collect_list("packed").alias("packed"))
-        return files.select("file").join(gathered, "file", "left").repartition(max(1, blocks))
+        """Each block with the answers to it. Blocks keep a task each, however little the answers weigh."""
+        asked = files.select("file", F.lit(None).cast("binary").alias("packed"))
+        return (asked.union(answers).repartition(max(1, blocks), "file")
+                .groupBy("file").agg(F.collect_list("packed").alias("packed")))
 
     triggers = dealt_files(files).mapInArrow(_triggers_by_part(parts), sent)
     shared = triggers.groupBy("part").applyInArrow(shared_triggers, answer)
