@@ -58,12 +58,20 @@ def zone_days(obs: DataFrame, levels: Sequence[str] = DAILY_LEVELS, station_col:
     is the mean daily rain and stays NULL when no row of the day reports rain.
     Rows without a date are left out; a NULL zone name is a zone of its own.
     """
-    rows = expand_levels(obs.where(F.col("obs_date").isNotNull()), levels, station_col=station_col)
-    return (rows.groupBy("level", "zone", F.col("obs_date").alias("period"))
-            .agg(F.avg("tm").alias("temp_mean"),
-                 F.avg("tn").alias("temp_min"),
-                 F.avg("tx").alias("temp_max"),
-                 F.avg("rr").alias("rain")))
+    _check(levels, LEVELS, "level")
+    dated = obs.where(F.col("obs_date").isNotNull())
+    names = {"tm": "temp_mean", "tn": "temp_min", "tx": "temp_max", "rr": "rain"}
+    if "station" in levels:  # nearly every row is a station-day of its own
+        rows = expand_levels(dated, levels, station_col=station_col)
+        means = [F.avg(m).alias(name) for m, name in names.items()]
+    else:
+        # Departments' sums and counts first: the levels are made of few rows.
+        areas = [c for c, needed in (("region_name", "region"), ("dept_name", "department")) if needed in levels]
+        sums = dated.groupBy("obs_date", *areas).agg(*(F.sum(m).alias(f"{m}_sum") for m in names),
+                                                     *(F.count(m).alias(f"{m}_count") for m in names))
+        rows = expand_levels(sums, levels, [f"{m}_{part}" for m in names for part in ("sum", "count")])
+        means = [F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_count")).alias(name) for m, name in names.items()]
+    return rows.groupBy("level", "zone", F.col("obs_date").alias("period")).agg(*means)
 
 
 def daily_series(days: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

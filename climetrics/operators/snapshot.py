@@ -157,6 +157,16 @@ class EmptySnapshotError(ValueError):
     """A snapshot has no zone, or every value is missing."""
 
 
+def check_snapshot(zones: DataFrame, metrics: Sequence[str] = METRICS) -> None:
+    """Reject a snapshot (with ``n_rain_days``) without zones, or without a reading of any of ``metrics``."""
+    readings = [F.col("n_rain_days") > 0 if metric == "precip_mm" else F.col(metric).isNotNull() for metric in metrics]
+    zone_count, *found = zones.agg(F.count(F.lit(1)), *map(F.count_if, readings)).first()
+    if zone_count == 0:
+        raise EmptySnapshotError("no zone has data for this period")
+    if not any(found):
+        raise EmptySnapshotError("every zone's value is missing for this period")
+
+
 @dataclass
 class SnapshotView:
     """Everything the map view shows for one level and period."""
@@ -167,11 +177,7 @@ class SnapshotView:
 
     def check(self, metric: str = "temp_mean") -> None:
         """Reject an empty snapshot or one whose values are all missing, before it is mapped."""
-        c = self.zones.agg(F.count(F.lit(1)).alias("n"), F.count(metric).alias("v")).first()
-        if c["n"] == 0:
-            raise EmptySnapshotError("no zone has data for this period")
-        if c["v"] == 0:
-            raise EmptySnapshotError("every zone's value is missing for this period")
+        check_snapshot(self.zones, [metric])
 
 
 def snapshot_view(days: DataFrame, boundaries: DataFrame, level: str, day, grain: str = "month",

@@ -8,6 +8,7 @@ a failure is visible instead of being reported as success.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 from climetrics.functions.parsing import date_text, parse_date, parse_decimal, unreadable_text
 from climetrics.operators.joins import bounded, is_small
 from climetrics.session import new_work_dir
-from climetrics.sources.catalog import CORSICA_DEPARTMENTS, CORSICA_FILE_CODE, select_station_resources
+from climetrics.sources.catalog import (CORSICA_DEPARTMENTS, CORSICA_FILE_CODE, flatten_catalog,
+                                        select_station_resources)
 from climetrics.sources.geography import flatten_geography
+from climetrics.sources.landing import read_station_csv, with_listed_urls
 from climetrics.sources.stations import clean_rows, dated_files, selected_rows
-from climetrics.sources.store import read_observations, stored_partitions, write_observations
-from climetrics.tables import read_table, spread
+from climetrics.sources.store import (read_observations, retire_partitions, retired_partitions,
+                                      stored_partitions, write_observations)
+from climetrics.tables import read_table
 
 STATUS_COLUMNS = ["resource_id", "dept_code", "span", "status", "rows_read", "rows_written", "bad_dates"]
 
@@ -65,31 +69,48 @@ def load_files(spark: SparkSession, data_dir: str, raw: DataFrame, files: DataFr
     """Clean and write the rows of ``files`` that carry dates; return the partitions written.
 
     The files to load are resolved first (one row per listed file, so the
-    list is bounded by the listing, not by the data); when none has dated
-    rows, nothing is written at all.
+    list is bounded by the listing, not by the data) and filter the scan; when
+    none has dated rows, nothing is written at all. Then stored spans that a
+    wider stored span of the same department covers are retired, so that no
+    reading counts twice.
     """
-    dated = dated_files(raw).select(F.col("source_file").alias("url"))
-    to_load = files.join(dated, "url", "left_semi").select(*files.columns).collect()
+    listed = files.where("url IS NOT NULL").collect()
+    dated = {row[0] for row in dated_files(raw.where(F.col("source_file").isin([r["url"] for r in listed]))).collect()}
+    to_load = [row for row in listed if row["url"] in dated]
     if not to_load:
         return []
+    raw = raw.where(F.col("source_file").isin(sorted(dated)))
     chosen = spark.createDataFrame(to_load, files.schema)
     geo = flatten_geography(read_table(spark, data_dir, "departments"))
-    # A small input is spread by file, so each task still writes few partition folders.
-    rows = selected_rows(spread(raw, "source_file"), chosen, skip_undated=False)
-    write_observations(clean_rows(rows, geo), target)
-    return sorted({(r["span"], r["dept_code"]) for r in to_load})
+    write_observations(clean_rows(selected_rows(raw, chosen, skip_undated=False), geo), target)
+    written = sorted({(r["span"], r["dept_code"]) for r in to_load})
+    stored = sorted({*stored_partitions(spark, target), *written})
+    retire_partitions(spark, target, superseded_by(stored, stored), written)
+    return written
+
+
+def superseded_by(stored: list, replaced: list) -> list:
+    """Stored partitions (span a-b) covered by a replaced partition of the same department with another span."""
+    def years(span: str) -> list[int]:
+        return [int(year) for year in span.split("-")]
+
+    return sorted({(span, code) for span, code in stored if re.fullmatch(r"[0-9]+-[0-9]+", span)
+                   for wide, other in replaced if other == code and wide != span
+                   and years(wide)[0] <= years(span)[0] and years(span)[1] <= years(wide)[1]})
 
 
 def ingest(spark: SparkSession, data_dir: str, target: str, mode: str = "full",
-           year: int | None = None, codes=None) -> IngestResult:
+           year: int | None = None, codes=None, raw: DataFrame | None = None) -> IngestResult:
     """Load every selected file whose (department, span) is not stored yet into ``target``.
 
     Files are read by column name. A second run with unchanged inputs finds
-    nothing pending and writes nothing.
+    nothing pending and writes nothing. ``raw`` are station rows from elsewhere,
+    such as landed files (see :func:`ingest_landed_files`).
     """
-    raw = read_table(spark, data_dir, "station_days")
+    raw = read_table(spark, data_dir, "station_days") if raw is None else raw
     selected = select_station_resources(spark, data_dir, mode=mode, year=year, codes=codes)
-    stored = stored_partitions(spark, target)
+    # A retired span is covered by a stored one: it isn't loaded again.
+    stored = stored_partitions(spark, target) + retired_partitions(spark, target)
     pending = selected
     if stored:
         done = spark.createDataFrame(stored, "span string, dept_code string")
@@ -105,6 +126,17 @@ def ingest_station_files(spark: SparkSession, data_dir: str, target: str | None
     return read_observations(spark, target)
 
 
+def ingest_landed_files(spark: SparkSession, data_dir: str, paths: list[str] | str,
+                        target: str) -> tuple[IngestResult, list[str]]:
+    """Load station files as they land, and name those skipped for having no date column.
+
+    ``data_dir`` holds the listing and the department reference.
+    """
+    landed = read_station_csv(spark, paths)
+    raw = with_listed_urls(landed.rows, flatten_catalog(read_table(spark, data_dir, "resource_pages")))
+    return ingest(spark, data_dir, target, raw=raw), landed.skipped
+
+
 def ingest_year_span(spark: SparkSession, data_dir: str, year: int = 2024, target: str | None = None) -> DataFrame:
     """Load only the station files whose span contains ``year``, for every department."""
     target = target or new_work_dir(spark, "observations-year")
@@ -121,8 +153,9 @@ def ingest_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_rows(raw: DataFrame, selected: DataFrame) -> DataFrame:
     """Rows of selected files that cannot be placed on a day, with the reason."""
     rows = selected_rows(raw, selected, skip_undated=False)
-    # Found among the selected rows: no larger than the (size-checked) selection.
-    dated = dated_files(rows).withColumn("has_date_column", F.lit(True))
+    rows = rows.where(parse_date(date_text()).isNull())
+    # Looked up for rows without a day only. Files that carry dates are no more than the (size-checked) selection.
+    dated = dated_files(raw.join(bounded(selected.select(F.col("url").alias("source_file"))), "source_file", "left_semi")).withColumn("has_date_column", F.lit(True))
     flagged = rows.join(F.broadcast(dated) if is_small(selected) else dated, "source_file", "left")
     text = date_text()
     reason = (F.when(F.col("has_date_column").isNull(), "no_date_column")

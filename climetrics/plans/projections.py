@@ -8,7 +8,7 @@ from climetrics.operators import calibration as C
 from climetrics.operators.aggregate import DAILY_LEVELS, climate_series
 from climetrics.session import materialize, new_work_dir
 from climetrics.sources.projections import label_mapping, projection_rows, scenario_means
-from climetrics.sources.stations import observations
+from climetrics.sources.stations import dated_observations
 from climetrics.sources.store import write_small_table
 
 
@@ -27,7 +27,7 @@ def projection_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed annual temperatures of the nation, every region and every department."""
-    return C.annual_rows(climate_series(observations(spark, data_dir), DAILY_LEVELS, ["year"]))
+    return C.annual_rows(climate_series(dated_observations(spark, data_dir), DAILY_LEVELS, ["year"]))
 
 
 def _inputs(spark: SparkSession, data_dir: str):

@@ -16,14 +16,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climetrics.plans.ingest import file_status, ingest, load_files
+from climetrics.operators.aggregate import DAILY_LEVELS, expand_levels
+from climetrics.operators.joins import join_on_keys
+from climetrics.plans.ingest import file_status, ingest, load_files, superseded_by
 from climetrics.plans.series import daily_aggregates, materialize_daily
-from climetrics.session import new_work_dir, write_completed
+from climetrics.session import materialize, new_work_dir, write_completed
 from climetrics.sources.boundaries import load_boundaries
 from climetrics.sources.catalog import RECENT_SPAN_START, select_station_resources
 from climetrics.sources.projections import projection_rows, scenario_means
-from climetrics.sources.store import (partition_filter, read_daily, read_observations, retire_partitions,
-                                      stored_partitions, write_daily, write_small_table)
+from climetrics.sources.store import (partition_filter, read_daily, read_observations, stored_partitions,
+                                      write_daily, write_small_table)
 from climetrics.tables import SERIES_COLUMNS, read_table
 
 
@@ -36,32 +38,17 @@ class RefreshResult:
     touched_days: DataFrame | None
 
 
-def _span_years(span: str) -> tuple[int, int]:
-    a, b = span.split("-")
-    return int(a), int(b)
-
-
-def superseded_by(stored: list, replaced: list) -> list:
-    """Stored partitions (span a-b) covered by a replaced partition of the same department with another span."""
-    out = []
-    for span, code in stored:
-        try:
-            a, b = _span_years(span)
-        except ValueError:
-            continue
-        for rspan, rcode in replaced:
-            ra, rb = _span_years(rspan)
-            if rcode == code and rspan != span and ra <= a and b <= rb:
-                out.append((span, code))
-                break
-    return sorted(set(out))
+def _zone_days_of(obs: DataFrame) -> DataFrame:
+    """The zone-days (level, zone, period) that these observations count in."""
+    return (expand_levels(obs.where(F.col("obs_date").isNotNull()), DAILY_LEVELS, [])
+            .withColumnRenamed("obs_date", "period").distinct())
 
 
 def refresh(spark: SparkSession, data_dir: str, table: str, since: int = RECENT_SPAN_START,
             track_days: bool = False) -> RefreshResult:
     """Reload the recent station files into the observation table at ``table``.
 
-    With ``track_days`` the days whose rows changed (before or after) are
+    With ``track_days`` the zone-days whose rows changed (before or after) are
     written to a small table below the shared folder and returned, for the
     daily merge.
     """
@@ -73,76 +60,74 @@ def refresh(spark: SparkSession, data_dir: str, table: str, since: int = RECENT_
     readable = (status.where(F.col("status") == "loaded")
                 .select("span", "dept_code").distinct().collect())
     replaced = sorted({(r["span"], r["dept_code"]) for r in readable})
-    retired = superseded_by(stored_partitions(spark, table), replaced)
+    stored = sorted({*stored_partitions(spark, table), *replaced})
+    retired = superseded_by(stored, replaced)
     touched = None
     if track_days:
         # Days of the rows about to be replaced or retired, kept before the overwrite.
         days_path = new_work_dir(spark, "touched-days")
         if replaced or retired:
             (read_observations(spark, table).where(partition_filter(replaced + retired))
-             .select(F.col("obs_date").alias("period")).where(F.col("period").isNotNull()).distinct()
+             .transform(_zone_days_of)
              .write.mode("overwrite").parquet(days_path))
     load_files(spark, data_dir, raw, light, table)
-    retire_partitions(spark, table, retired)
     if track_days:
         new_days = (read_observations(spark, table).where(partition_filter(replaced))
-                    .select(F.col("obs_date").alias("period")).where(F.col("period").isNotNull()).distinct())
+                    .transform(_zone_days_of))
         if write_completed(spark, days_path):
-            new_days = new_days.unionByName(spark.read.schema("period date").parquet(days_path))
+            new_days = new_days.unionByName(spark.read.schema(new_days.schema).parquet(days_path))
         touched = new_days.distinct()
     return RefreshResult(replaced, retired, status, touched)
 
 
-def refresh_recent_spans(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def refresh_recent_spans(spark: SparkSession, data_dir: str, table: str | None = None,
+                         daily_path: str | None = None) -> DataFrame:
     """Reload the recent spans of an observation table and return the whole table afterwards.
 
-    Without ``table`` the observation table is first built from ``data_dir``.
+    Without ``table`` the observation table is first built from ``data_dir``. The
+    daily aggregates at ``daily_path`` (by default beside the table, ending in
+    ``-daily``) are merged, or built where there are none. A status row for each
+    refreshed file is stored beside the table, ending in ``-status``.
     """
     if table is None:
         table = new_work_dir(spark, "observations")
         ingest(spark, data_dir, table)
-    refresh(spark, data_dir, table)
+    daily_path = daily_path or f"{table}-daily"
+    has_daily = write_completed(spark, daily_path)
+    result = refresh(spark, data_dir, table, track_days=has_daily)
+    if has_daily:
+        merge_daily(spark, table, daily_path, result.touched_days)
+    else:
+        materialize_daily(spark, read_observations(spark, table), daily_path)
+    write_small_table(result.status, f"{table}-status")
     return read_observations(spark, table)
 
 
 def merge_daily(spark: SparkSession, table: str, daily_path: str, touched_days: DataFrame) -> None:
     """Merge recomputed zone-days into the stored daily aggregates.
 
-    Zone-days of touched days are recomputed from the refreshed observation
-    table (a day that lost all its rows disappears); other rows keep their
-    values. Only the (level, year) partitions holding a touched day are
-    staged, then replaced in one dynamic overwrite. A level in which such a
-    partition ends up empty cannot be cleared that way, so that level's
-    folder is staged whole and rewritten instead.
+    Only touched zone-days (level, zone, period) are recomputed from the
+    refreshed observation table; one that lost all its rows disappears, and
+    every other row keeps its values. The (level, year) partitions that hold a
+    touched zone-day are staged, then replaced in a single overwrite.
     """
-    touched = touched_days.select("period").distinct()
-    years = touched.select(F.year("period").alias("year")).distinct()
-    current = read_daily(spark, daily_path, internal=True)
-    obs = read_observations(spark, table)
-    fresh = daily_aggregates(obs.join(touched.withColumnRenamed("period", "obs_date"), "obs_date", "left_semi"))
-    touched_years = sorted(r["year"] for r in years.collect())
-    if not touched_years:
+    touched = materialize(touched_days.select("level", "zone", "period").distinct())
+    before = [tuple(r) for r in touched.select("level", F.year("period")).distinct().collect()]
+    if not before:
         return
-    in_touched = F.year("period").isin(*touched_years)
-    kept = current.where(in_touched).join(touched, "period", "left_anti")
+    years = sorted({year for _, year in before})
+    keys = ["level", "zone", "period"]
+    held = F.struct("level", F.year("period")).isin([F.struct(F.lit(lv), F.lit(y)) for lv, y in before])
+    kept = join_on_keys(read_daily(spark, daily_path, internal=True, start=f"{years[0]}-01-01", end=f"{years[-1]}-12-31")
+                        .where(held), touched, keys, "left_anti")
+    days = touched.select(F.col("period").alias("obs_date")).distinct()
+    obs = read_observations(spark, table).where(F.col("year").isin(years)).join(days, "obs_date", "left_semi")
+    fresh = join_on_keys(daily_aggregates(obs), touched, keys, "left_semi")
     stage = new_work_dir(spark, "daily-stage")
     write_daily(kept.unionByName(fresh), stage)
     staged = read_daily(spark, stage, internal=True)
-    before = {(r["level"], r["year"]) for r in spark.read.schema("level string, year int").parquet(daily_path)
-              .where(F.col("year").isin(*touched_years)).select("level", "year").distinct().collect()}
-    after = {(r["level"], r["year"]) for r in staged.select("level", F.year("period").alias("year"))
-             .distinct().collect()}
-    emptied_levels = sorted({lv for lv, _ in before - after})
-    rest = staged.where(~F.col("level").isin(*emptied_levels)) if emptied_levels else staged
-    write_daily(rest, daily_path, dynamic=True)
-    for level in emptied_levels:
-        whole = new_work_dir(spark, "daily-level")
-        (current.where((F.col("level") == level) & ~in_touched)
-         .unionByName(staged.where(F.col("level") == level))
-         .select("*", F.year("period").alias("year")).drop("level")
-         .write.mode("overwrite").partitionBy("year").parquet(whole))
-        (spark.read.parquet(whole).write.mode("overwrite").partitionBy("year")
-         .parquet(f"{daily_path}/level={level}"))
+    after = {tuple(r) for r in staged.select("level", F.year("period")).distinct().collect()}
+    write_daily(staged, daily_path, dynamic=True, emptied=sorted(set(before) - after))
 
 
 def upsert_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,10 +157,9 @@ def open_session_data(spark: SparkSession, data_dir: str, store: str) -> Session
     computes nothing.
     """
     table = f"{store}/observations"
-    if not stored_partitions(spark, table):
-        ingest(spark, data_dir, table)
+    loaded = ingest(spark, data_dir, table).loaded_partitions  # what is missing, after an interrupted run too
     obs = read_observations(spark, table)
-    daily = materialize_daily(spark, obs, f"{store}/daily")
+    daily = materialize_daily(spark, obs, f"{store}/daily", force=bool(loaded))
     means_path = f"{store}/scenario_means"
     if not write_completed(spark, means_path):
         write_small_table(scenario_means(projection_rows(spark, data_dir)), means_path)

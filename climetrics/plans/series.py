@@ -12,9 +12,9 @@ from climetrics.operators.aggregate import (DAILY_LEVELS, GRAINS, climate_series
                                             order_series, period_summary, rollup, station_history, station_window,
                                             zone_days)
 from climetrics.operators.records import period_records
-from climetrics.session import new_work_dir, write_completed
+from climetrics.session import materialize, new_work_dir, write_completed
 from climetrics.sources.geography import load_geography_reference
-from climetrics.sources.stations import CORSICA_NAME, observations
+from climetrics.sources.stations import CORSICA_NAME, dated_observations, observations
 from climetrics.sources.store import read_daily, write_daily
 from climetrics.tables import GRAIN_SERIES_COLUMNS, SERIES_COLUMNS
 
@@ -38,19 +38,19 @@ def materialize_daily(spark: SparkSession, obs: DataFrame, path: str, force: boo
 def build_daily_aggregates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build and store the daily series of every zone from the station observations."""
     store = store or new_work_dir(spark, "daily")
-    daily = materialize_daily(spark, observations(spark, data_dir), store)
+    daily = materialize_daily(spark, dated_observations(spark, data_dir), store)
     return daily.select(*SERIES_COLUMNS)
 
 
 def climate_series_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and rainfall per zone at every level and grain, in one job."""
-    return climate_series(observations(spark, data_dir)).select(*GRAIN_SERIES_COLUMNS)
+    return climate_series(dated_observations(spark, data_dir)).select(*GRAIN_SERIES_COLUMNS)
 
 
 def rollup_daily_series(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Roll the stored daily series up to months and years without rereading station rows."""
     store = store or new_work_dir(spark, "daily")
-    daily = materialize_daily(spark, observations(spark, data_dir), store)
+    daily = materialize_daily(spark, dated_observations(spark, data_dir), store)
     return rollup(daily, ["month", "year"]).select(*GRAIN_SERIES_COLUMNS)
 
 
@@ -58,13 +58,23 @@ def series_window(days: DataFrame, start, end, grain: str, levels: Sequence[str]
                   rain_col: str = "rain") -> DataFrame:
     """The two-stage series over the days in [start, end] only (end widened at year grain)."""
     kept = filter_days(days.where(F.col("level").isin(*levels)), start, end, grain)
-    return rollup(kept, [grain], rain_col=rain_col)
+    return rollup(kept, [grain], rain_col=rain_col, count_rain_days=True)
 
 
 class EmptySeriesError(ValueError):
     """A requested series has no rows, or only missing values."""
 
 
+def check_series(series: DataFrame) -> None:
+    """Reject a series (with ``n_rain_days``) without rows, or without any temperature or rain reading."""
+    counts = series.agg(F.count(F.lit(1)).alias("n"), F.count("temp_mean").alias("t"),
+                        F.count_if(F.col("n_rain_days") > 0).alias("p")).first()
+    if counts["n"] == 0:
+        raise EmptySeriesError("no data for the chosen zone and dates")
+    if counts["t"] == 0 and counts["p"] == 0:
+        raise EmptySeriesError("every value is missing for the chosen zone and dates")
+
+
 @dataclass
 class HistoryView:
     """Everything the history view shows for one date range and grain."""
@@ -75,13 +85,7 @@ class HistoryView:
 
     def check(self) -> None:
         """Reject an empty series or one whose values are all missing."""
-        counts = self.series.agg(F.count(F.lit(1)).alias("n"),
-                                 F.count("temp_mean").alias("t"),
-                                 F.count("precip_mm").alias("p")).first()
-        if counts["n"] == 0:
-            raise EmptySeriesError("no data for the chosen zone and dates")
-        if counts["t"] == 0 and counts["p"] == 0:
-            raise EmptySeriesError("every value is missing for the chosen zone and dates")
+        check_series(self.series)
 
 
 def history_view(days: DataFrame, start, end, grain: str, levels: Sequence[str] = DAILY_LEVELS,
@@ -98,9 +102,13 @@ def history_view(days: DataFrame, start, end, grain: str, levels: Sequence[str]
 
 def history_series(spark: SparkSession, data_dir: str, start: str = "2000-03-15", end: str = "2024-06-10",
                    grain: str = "year", levels: Sequence[str] = DAILY_LEVELS) -> DataFrame:
-    """Every zone's series over a date range at one grain, ordered by level, period and zone."""
-    days = zone_days(observations(spark, data_dir), levels)
-    series = series_window(days, start, end, grain, levels)
+    """Every zone's series over a date range at one grain, ordered by level, period and zone.
+
+    Raises EmptySeriesError when the range has no rows or no readings.
+    """
+    days = zone_days(dated_observations(spark, data_dir), levels)
+    series = materialize(series_window(days, start, end, grain, levels))
+    check_series(series)
     return series.select(*SERIES_COLUMNS).orderBy("level", "period", "zone")
 
 
@@ -111,12 +119,12 @@ def station_history_series(spark: SparkSession, data_dir: str, start: str = "200
     Stations are identified by name with no spatial mean; rows are ordered
     by period, then station name.
     """
-    series = station_window(observations(spark, data_dir), start, end, grain)
+    series = station_window(dated_observations(spark, data_dir), start, end, grain)
     return order_series(series.select(*SERIES_COLUMNS))
 
 
 def _zone_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return climate_series(observations(spark, data_dir), DAILY_LEVELS, GRAINS)
+    return climate_series(dated_observations(spark, data_dir), DAILY_LEVELS, GRAINS)
 
 
 def zone_period_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +139,12 @@ def zone_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw daily readings per station name, with their monthly and yearly roll-up."""
-    return station_history(observations(spark, data_dir)).select(*GRAIN_SERIES_COLUMNS)
+    return station_history(dated_observations(spark, data_dir)).select(*GRAIN_SERIES_COLUMNS)
 
 
 def station_period_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record months and years of every station name, from its raw readings."""
-    hist = station_history(observations(spark, data_dir), ["month", "year"])
+    hist = station_history(dated_observations(spark, data_dir), ["month", "year"])
     return period_records(hist, ["zone", "grain"])
 
 
@@ -167,7 +175,7 @@ def coverage(days: DataFrame, geography: DataFrame, first_year: int = 1950, last
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each region and department has rows, only missing values, or usable values per year."""
-    days = zone_days(observations(spark, data_dir), ["region", "department"])
+    days = zone_days(dated_observations(spark, data_dir), ["region", "department"])
     return coverage(days, load_geography_reference(spark, data_dir))
 
 

@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climetrics.operators import snapshot as SN
 from climetrics.operators.aggregate import zone_days
+from climetrics.session import materialize
 from climetrics.sources.boundaries import load_boundaries
-from climetrics.sources.stations import observations
+from climetrics.sources.stations import dated_observations
 
 
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zone_days(observations(spark, data_dir), SN.SNAPSHOT_LEVELS)
+    return zone_days(dated_observations(spark, data_dir), SN.SNAPSHOT_LEVELS)
 
 
 def territory_snapshot(spark: SparkSession, data_dir: str, day: str = "2025-07-15", grain: str = "month") -> DataFrame:
-    """All regions and all departments compared for the period of ``grain`` containing ``day``."""
-    snap = SN.territory_snapshot(_days(spark, data_dir), SN.SNAPSHOT_LEVELS, day, grain, rain_col="rain")
+    """All regions and all departments compared for the period of ``grain`` containing ``day``.
+
+    Raises EmptySnapshotError when the period has no zone or no readings.
+    """
+    snap = materialize(SN.territory_snapshot(_days(spark, data_dir), SN.SNAPSHOT_LEVELS, day, grain, rain_col="rain"))
+    SN.check_snapshot(snap)
     return snap.select(*SN.SNAPSHOT_COLUMNS)
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from climetrics.operators.aggregate import DAILY_LEVELS, climate_series
 from climetrics.operators.trend import loess_band, loess_trend, rendered_trend
 from climetrics.session import materialize
-from climetrics.sources.stations import observations
+from climetrics.sources.stations import dated_observations
 
 
 def annual_zone_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year rows of the nation, every region and every department (small: zones x years), computed once."""
     return materialize(
-        climate_series(observations(spark, data_dir), DAILY_LEVELS, ["year"]).where(F.col("grain") == "year"))
+        climate_series(dated_observations(spark, data_dir), DAILY_LEVELS, ["year"]).where(F.col("grain") == "year"))
 
 
 def annual_trend_loess(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,25 +40,25 @@ def build_session(master: str | None = None, app_name: str = "climetrics",
     return builder.getOrCreate()
 
 
+# Folder of each local session that was started without a shared one, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their intermediate and output tables below it. When the
     setting is absent and the session runs in local mode, a fresh folder is
-    created and registered (one machine is the whole cluster then); on a
+    created and kept for the session (one machine is the whole cluster then); on a
     cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="climetrics-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.get(app) or _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="climetrics-"))
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -18,10 +18,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from climetrics.operators.joins import bounded
 from climetrics.tables import SCHEMAS, STATION_DAY_COLUMNS
 
 DATE_COLUMNS = ("AAAAMMJJ", "DATE")
@@ -37,19 +38,30 @@ class LandedStationRows:
 def file_headers(spark: SparkSession, paths: Sequence[str] | str) -> list[tuple[str, str]]:
     """(file, first line) of every landed text file.
 
-    Each task stops after the first line of its split, so only the start of
-    every file is decompressed; the result has one row per file.
+    The first line is found by file, not by task, as a task may read many small
+    files. Each task sends one row per file.
     """
     lines = spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value",
+        F.monotonically_increasing_id().alias("line"))
+    firsts = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line"))
+    return [tuple(row) for row in firsts.collect()]
 
-    def first_line(rows):
-        for row in rows:
-            if row["start"] == 0:
-                yield (row["file"], row["value"])
-            return
 
-    return lines.rdd.mapPartitions(first_line).collect()
+def with_listed_urls(rows: DataFrame, listing: DataFrame) -> DataFrame:
+    """Landed station rows with the listed URL of their file as ``source_file``, which selections go by.
+
+    A landed file keeps the name at the end of its URL. Rows of files that the
+    listing doesn't have keep their path; of several URLs that end alike, the least counts.
+    """
+    def name(column: str) -> Column:
+        return F.regexp_extract(column, r"([^/]+)$", 1)
+
+    listed = (listing.where("url IS NOT NULL").groupBy(name("url").alias("file_name"))
+              .agg(F.min("url").alias("listed_url")))
+    named = rows.withColumn("file_name", F.url_decode(F.replace(name("source_file"), F.lit("+"), F.lit("%2B"))))
+    joined = named.join(bounded(listed), "file_name", "left")
+    return joined.withColumn("source_file", F.coalesce("listed_url", "source_file")).select(*rows.columns)
 
 
 def _header_names(line: str, sep: str) -> list[str]:

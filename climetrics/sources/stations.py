@@ -15,7 +15,7 @@ from climetrics.functions.parsing import date_text, parse_date, parse_decimal
 from climetrics.operators.joins import is_small
 from climetrics.sources.catalog import CORSICA_FILE_CODE, selected_resources_sql, select_station_resources
 from climetrics.sources.geography import flatten_geography
-from climetrics.tables import OBSERVATION_COLUMNS, read_table, spread
+from climetrics.tables import OBSERVATION_COLUMNS, read_table
 
 # Name given to Corsica's station rows (file code 20) at department and region level.
 CORSICA_NAME = "Corse"
@@ -73,12 +73,20 @@ def clean_rows(rows: DataFrame, geography: DataFrame) -> DataFrame:
 def observations(spark: SparkSession, data_dir: str, mode: str = "full",
                  year: int | None = None) -> DataFrame:
     """Cleaned observations of every selected station file of ``data_dir`` (not stored)."""
-    raw = spread(read_table(spark, data_dir, "station_days"), "num_poste", "aaaammjj", "date")
+    raw = read_table(spark, data_dir, "station_days")
     selected = select_station_resources(spark, data_dir, mode=mode, year=year)
     geo = flatten_geography(read_table(spark, data_dir, "departments"))
     return clean_rows(selected_rows(raw, selected), geo)
 
 
+def dated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations that have a day, in a single scan: such a row proves that its file carries dates."""
+    selected = select_station_resources(spark, data_dir)
+    geo = flatten_geography(read_table(spark, data_dir, "departments"))
+    rows = selected_rows(read_table(spark, data_dir, "station_days"), selected, skip_undated=False)
+    return clean_rows(rows, geo).where(F.col("obs_date").isNotNull())
+
+
 _DECIMAL = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'"
 
 

@@ -8,7 +8,7 @@ before writing, without a shuffle, which keeps Parquet row-group statistics
 tight for station and date filters.
 
 Partitions replaced by a wider span are retired, not deleted: their keys are
-appended to a small ``_retired`` table inside the table folder (Spark's reader
+kept in a small ``_retired`` table inside the table folder (Spark's reader
 skips names starting with '_'), and :func:`read_observations` prunes them at
 planning time.
 """
@@ -89,11 +89,14 @@ def retired_partitions(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     return sorted((r["span"], r["dept_code"]) for r in rows)
 
 
-def retire_partitions(spark: SparkSession, path: str, keys: list[tuple[str, str]]) -> None:
-    """Record partitions as replaced; the record is append-only."""
-    if not keys:
-        return
-    spark.createDataFrame(keys, RETIRED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/{RETIRED}")
+def retire_partitions(spark: SparkSession, path: str, keys: list[tuple[str, str]],
+                      written: list[tuple[str, str]] = ()) -> None:
+    """Record ``keys`` as replaced. Partitions ``written`` since count again, unless they are among the keys."""
+    before = set(retired_partitions(spark, path))
+    after = before - set(written) | set(keys)
+    if after != before:
+        (spark.createDataFrame(sorted(after), RETIRED_SCHEMA).coalesce(1)
+         .write.mode("overwrite").parquet(f"{path}/{RETIRED}"))
 
 
 def partition_filter(keys: list[tuple[str, str]]):
@@ -116,14 +119,20 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
 DAILY_STORED_SCHEMA = T.StructType(DAILY_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
 
 
-def write_daily(daily: DataFrame, path: str, dynamic: bool = False) -> None:
+def write_daily(daily: DataFrame, path: str, dynamic: bool = False, emptied: list[tuple[str, int]] = ()) -> None:
     """Store a daily zone series partitioned by level, then by year.
 
     The year sub-partition lets a merge rewrite only the years it touches;
     with ``dynamic`` only the (level, year) partitions present in ``daily``
-    are replaced, in one job commit.
+    are replaced, in one job commit. An overwrite can't replace a partition by
+    nothing, so each (level, year) in ``emptied`` gets a row without a day, which
+    :func:`read_daily` leaves out.
     """
-    (daily.select(*DAILY_COLUMNS, F.year("period").alias("year"))
+    rows = daily.select(*DAILY_COLUMNS, F.year("period").alias("year"))
+    if emptied:
+        rows = rows.unionByName(daily.sparkSession.createDataFrame(emptied, "level string, year int"),
+                                allowMissingColumns=True)
+    (rows
      .repartition("level", "year")
      .sortWithinPartitions("level", "year", "zone", "period")
      .write.mode("overwrite")
@@ -137,7 +146,7 @@ def read_daily(spark: SparkSession, path: str, internal: bool = False, start=Non
     With ``start`` and ``end`` (inclusive dates) only those days are read: the
     year bounds prune partitions and the date bounds reach the Parquet scan.
     """
-    df = spark.read.schema(DAILY_STORED_SCHEMA).parquet(path)
+    df = spark.read.schema(DAILY_STORED_SCHEMA).parquet(path).where(F.col("period").isNotNull())
     if start is not None:
         lo = dt.date.fromisoformat(str(start))
         df = df.where((F.col("year") >= lo.year) & (F.col("period") >= F.lit(lo)))

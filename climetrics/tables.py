@@ -97,17 +97,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def spread(df: DataFrame, *columns: str) -> DataFrame:
-    """Spread a scan with fewer splits than the session has cores over all cores.
-
-    A large input already has many more splits than cores and is returned
-    unchanged (no shuffle); a small file with a few row groups would otherwise
-    run its parsing in a few tasks. Rows are hashed on ``columns`` (a
-    round-robin split would sort every row first to stay deterministic).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *columns) if columns else df.repartition(cores)

@@ -32,8 +32,6 @@ def odd_dir(data_root):
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="climetrics-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="climetrics-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -9,7 +9,7 @@ from climetrics.operators import snapshot as SN
 from climetrics.operators.aggregate import climate_series
 from climetrics.operators.trend import loess_band, loess_trend
 from climetrics.plans.series import materialize_daily
-from climetrics.sources.stations import observations
+from climetrics.sources.stations import dated_observations
 from climetrics.sources.store import read_daily
 
 
@@ -22,7 +22,7 @@ def plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def obs(spark, small_dir):
-    return observations(spark, small_dir)
+    return dated_observations(spark, small_dir)
 
 
 def test_snapshot_on_stored_daily_prunes_and_pushes_down(spark, obs, scratch):
@@ -44,8 +44,7 @@ def test_station_rows_meet_only_broadcast_joins(obs):
 def test_one_parse_of_station_rows_per_series_job(obs):
     text = plan(climate_series(obs))
     station_scans = [block for block in text.split("\n\n") if "Scan parquet" in block and "station_days" in block]
-    # One scan reads the rows; a second, of three columns, finds the files that carry dates.
-    assert 1 <= len(station_scans) <= 2
+    assert len(station_scans) == 1
     assert "Union" not in text
 
 
