@@ -15,6 +15,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +33,7 @@ from climetrics.session import new_work_dir
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
-# The dictionary is trained on the beginnings of so many documents, chosen by a hash of their id.
+# The dictionary is trained on the beginnings of about so many documents (twice as many at most), chosen by a hash of their id.
 SAMPLE_DOCS = 2000
 SAMPLE_CHARS = 4000
 DICTIONARY_BYTES = 64 << 10
@@ -45,7 +46,7 @@ INDEX = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("length", pa
 # A word with the space before it is encoded alike wherever it stands, unless other white space comes before the space.
 RUN_OF_SPACES = re.compile(r"\s ")
 BEFORE_SPACE = re.compile(r"(?<=\S) ")
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
 LONG_WORD = 64
 
 
@@ -69,7 +70,8 @@ class WordEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, self.kind).tobytes() for one in found]
+        code = "H" if self.kind.itemsize == 2 else "I"
+        return [array(code, one.ids).tobytes() for one in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Serialized ids of each text."""
@@ -94,8 +96,9 @@ def _encoder(tokenizer: str) -> WordEncoder:
 
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A dictionary for the ids of ``docs``, from a bounded sample. Empty when there is too little to learn from."""
-    sample = (docs.select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).where("text <> ''")
-              .orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCS).collect())
+    one_in = max(1, docs.count() // SAMPLE_DOCS)
+    sample = (docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0) & (F.col("text") != ""))
+              .select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).limit(2 * SAMPLE_DOCS).collect())
     ids = _encoder(tokenizer).encode([row["text"] for row in sample])
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, ids)) // 8), ids).as_bytes()
