@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import struct
 import zlib
 from array import array
@@ -21,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,10 +44,11 @@ MARK = b"TOKSHARD"
 INDEX = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("length", pa.int64()), ("n_tokens", pa.int64())])
 
 # A word with the space before it is encoded alike wherever it stands, unless other white space comes before the space.
-RUN_OF_SPACES = re.compile(r"\s ")
-BEFORE_SPACE = re.compile(r"(?<=\S) ")
-KNOWN_WORDS = 1_000_000
-LONG_WORD = 64
+SPACE_AFTER_GAP = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
+# How a byte-level vocabulary writes a space.
+SPACE_SIGN = "\u0120"
+JOINED_WORDS = 1000
+SLICE_ROWS = 5000
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -56,36 +57,61 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words it has met.
+    """Encodes texts by their distinct words, each once.
 
     Most words of a corpus are repeats, and a byte-level tokenizer never merges
     across the space before a word, so the result equals encoding the whole text.
+    Nothing is remembered between calls.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        size = self.tokenizer.get_vocab_size()
+        self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.opens_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith(SPACE_SIGN) for i in range(size)])
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the number of ids of each."""
         code = "H" if self.kind.itemsize == 2 else "I"
-        return [array(code, one.ids).tobytes() for one in found]
+        found = [array(code, one.ids) for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.frombuffer(b"".join(found), self.kind), np.array([*map(len, found)], np.int64)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words with a space before each. They are joined, and told apart by the ids that begin with a space."""
+        ids, _ = self._encode([" " + " ".join(words[at:at + JOINED_WORDS]) for at in range(0, len(words), JOINED_WORDS)])
+        starts = np.flatnonzero(self.opens_word[ids])
+        if len(starts) != len(words):
+            raise ValueError("the tokenizer is not a byte-level one")
+        return ids, np.diff(starts, append=len(ids))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Serialized ids of each text."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        parts = [(BEFORE_SPACE.split(text) if RUN_OF_SPACES.search(text) else text.split(" ")) for text in texts]
-        firsts = self._encode([words[0] for words in parts])
-        new = list(set().union(*(words[1:] for words in parts)) - self.known.keys())
-        self.known.update(zip(new, self._encode([" " + word for word in new])))
-        ids = [first + b"".join(map(self.known.__getitem__, words[1:])) for first, words in zip(firsts, parts)]
-        for word in new:
-            if len(word) > LONG_WORD:
-                del self.known[word]
-        return ids
+        if not texts:
+            return []
+        whole = pa.array(texts, pa.string())
+        uneven = pc.match_substring_regex(whole, SPACE_AFTER_GAP)
+        split = pc.split_pattern(pc.if_else(uneven, "", whole), " ")
+        first = split.offsets.to_numpy()[:-1]
+        words = split.flatten().dictionary_encode()
+        # The last word of a text may end in white space; such words, first words and uneven texts are encoded singly.
+        distinct = words.dictionary.to_pylist()
+        single = np.array([not word or word[-1].isspace() for word in distinct], bool)
+        alone = [" " + distinct[at] for at in np.flatnonzero(single)]
+        heads = pc.if_else(uneven, whole, split.flatten().take(pa.array(first))).to_pylist()
+        joined_ids, joined_counts = self._encode_words([distinct[at] for at in np.flatnonzero(~single)])
+        single_ids, single_counts = self._encode(alone + heads)
+
+        counts = np.concatenate([joined_counts, single_counts])
+        entry = np.empty(len(distinct), np.int64)
+        entry[np.argsort(single, kind="stable")] = np.arange(len(distinct))
+        entries = entry[words.indices.to_numpy()]
+        entries[first] = len(distinct) + np.arange(len(texts))
+        offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        known = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([joined_ids, single_ids])))
+        ids = known.take(pa.array(entries)).flatten().to_numpy()
+        ends = np.cumsum(np.add.reduceat(counts[entries], first))
+        return [ids[start:end].tobytes() for start, end in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=2)
@@ -123,8 +149,8 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, dictionary: bytes
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared)
         index, offset = [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(at, SLICE_ROWS)
                 for doc_id, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1).to_pylist())):
                     if out is None:
                         path, out = create_file(folder, ".tok")

@@ -76,6 +76,9 @@ def test_shards_hold_the_ids_of_the_tokenizer(docs, texts, scratch):
 def test_word_encoder_equals_whole_texts():
     encoder = token_shards.WordEncoder(open(token_shards.tokenizer_file(), encoding="utf-8").read())
     odd = ["", " ", "   a  b   c ", "a\n b\n  c", " x", "\t\t y's 12,5", "é ß 日本 <|endoftext|> z", "a" * 300 + " b"]
+    signs = [" ", " ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "a", "b", "'s", "12", ",", "é", "日", "\u0120", "\x00"]
+    pick = random.Random(1)
+    odd += ["".join(pick.choices(signs, k=pick.randrange(12))) for _ in range(5000)]
     whole = encoder.tokenizer.encode_batch(odd, add_special_tokens=False)
     assert encoder.encode(odd) == [np.array(one.ids, encoder.kind).tobytes() for one in whole]
 
