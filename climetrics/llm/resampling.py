@@ -24,6 +24,8 @@ from climetrics.session import materialize
 BUCKETS = 1 << 16
 SLICE_BYTES = 1 << 22
 SMOOTHING = 1.0
+# The model of the wanted kind is fitted on about so many wanted documents at most, chosen by a hash of their id.
+TRAINING_ROWS = 20_000
 SEED = 11
 
 
@@ -112,24 +114,32 @@ def largest(rows: DataFrame, key: str, count: int) -> DataFrame:
     return rows.where(F.col(key) >= low)
 
 
-def resample(docs: DataFrame, wanted: DataFrame, share: float | None = None, seed: int = SEED) -> DataFrame:
+def resample(docs: DataFrame, wanted: DataFrame, share: float | None = None, seed: int = SEED,
+             training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Draw documents (doc_id, text) that resemble the ``wanted`` ones (doc_id, wanted boolean).
 
     ``share`` of the documents are drawn; by default the share of wanted ones
     among those that ``wanted`` judges. Returns (doc_id, log_weight, kept) of the
     drawn documents. The noise depends on seed, id and text only, so reruns agree.
     Without any wanted document all weights are equal.
+
+    The model of the wanted kind is fitted on about ``training_rows`` documents at
+    most. Their ids are broadcast, so texts are never shuffled. The model of the
+    corpus, the weights and the share cover all documents and labels.
     """
     judged = wanted.groupBy("doc_id").agg(F.min("wanted").alias("wanted")).withColumnRenamed("doc_id", "judged_id")
-    marked = docs.select("doc_id", "text").join(judged, F.expr("doc_id = judged_id"), "left")
+    known, good = judged.agg(F.count("wanted"), F.count_if("wanted")).first()
+    part = int(min(1.0, training_rows / max(1, good)) * 1_000_000)
+    examples = judged.where(F.col("wanted") & (F.pmod(F.xxhash64(F.lit(seed), "judged_id"), F.lit(1_000_000)) < part))
+    marked = docs.select("doc_id", "text").join(F.broadcast(examples), F.expr("doc_id = judged_id"), "left")
     weigh = weigher(docs.sparkSession, log_ratios(feature_counts(marked)))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / (1 << 52)
     scored = materialize(docs.select("doc_id", weigh(F.col("text").cast("binary")).alias("log_weight"),
                                      (-F.log(-F.log(uniform))).alias("noise"))
                          .withColumn("drawn_by", F.col("log_weight") + F.col("noise")))
     if share is None:
-        share = judged.agg(F.avg(F.col("wanted").cast("int"))).first()[0]
-    count = scored.count() if share is None else round(share * scored.count())
+        share = good / known if known else 1.0
+    count = round(share * scored.count())
     return largest(scored, "drawn_by", count).select("doc_id", "log_weight", F.lit(True).alias("kept"))
 
 

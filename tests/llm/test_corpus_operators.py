@@ -216,9 +216,11 @@ def test_wrapper_finds_content_without_an_article_element(spark):
 def test_resampling_prefers_the_wanted_kind(spark):
     rows = [(i, prose(i, 60) if i % 4 else " ".join(f"zz{k % 7}" for k in range(i, i + 60))) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    drawn = resampling.resample(docs, docs.where("doc_id < 120").select("doc_id", (F.col("doc_id") % 4 != 0).alias("wanted")))
-    found = {row["doc_id"] for row in drawn.collect()}
-    assert len(found) == 150 and sum(i % 4 == 0 for i in found) <= 3
+    judged = docs.where("doc_id < 120").select("doc_id", (F.col("doc_id") % 4 != 0).alias("wanted"))
+    for training_rows in (resampling.TRAINING_ROWS, 45):
+        drawn = resampling.resample(docs, judged, training_rows=training_rows)
+        found = {row["doc_id"] for row in drawn.collect()}
+        assert len(found) == 150 and sum(i % 4 == 0 for i in found) <= 3
     keys = spark.createDataFrame([(float(v),) for v in [1, 5, 5, 5, 9, -2, 1e9]], "k double")
     assert sorted(row[0] for row in resampling.largest(keys, "k", 3).collect()) == [5, 5, 5, 9, 1e9]
 
