@@ -47,6 +47,27 @@ def period_records(series: DataFrame, keys: Sequence[str], metrics: Sequence[str
             .select(*keys, "metric", "max_period", "max_value", "min_period", "min_value"))
 
 
+def record_cards(series: DataFrame) -> DataFrame:
+    """Three rows per level, zone, grain and metric: its highest, lowest and mean value ('max', 'min' and 'mean').
+
+    Records carry their period and its date as shown: dd/MM/yyyy, MM/yyyy or
+    yyyy by grain. Each period weighs the same in the mean; rain is summed instead.
+    """
+    keys = ["level", "zone", "grain", "metric"]
+    by_metric = stack_metrics(series, keys[:3], carry=["period"]).groupBy(*keys).agg(
+        F.min_by("period", F.struct(-tie_value(), F.col("period"))).alias("max_period"),
+        F.min_by("period", F.struct(tie_value(), F.col("period"))).alias("min_period"),
+        F.max("value").alias("max_value"), F.min("value").alias("min_value"),
+        F.when(F.col("metric") == "precip_mm", F.sum("value")).otherwise(F.avg("value")).alias("mean_value"))
+    cards = F.array(*[F.struct(F.lit(card).alias("card"), F.col(f"{card}_value").alias("value"), period.alias("period"))
+                      for card, period in (("max", F.col("max_period")), ("min", F.col("min_period")),
+                                           ("mean", F.lit(None).cast("date")))])
+    label = (F.when(F.col("grain") == "day", F.date_format("period", "dd/MM/yyyy"))
+             .when(F.col("grain") == "month", F.date_format("period", "MM/yyyy"))
+             .otherwise(F.date_format("period", "yyyy")))
+    return by_metric.select(*keys, F.inline(cards)).withColumn("date_label", label)
+
+
 def zone_extremes(snapshot: DataFrame, keys: Sequence[str], metrics: Sequence[str] = METRICS,
                   zone_col: str = "zone", value_prefix: str = "") -> DataFrame:
     """Per key and metric: the zone with the highest and with the lowest value.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from climetrics.operators.aggregate import (DAILY_LEVELS, GRAINS, climate_series, daily_series, filter_days,
                                             order_series, period_summary, rollup, station_history, station_window,
                                             zone_days)
-from climetrics.operators.records import period_records
+from climetrics.operators.records import period_records, record_cards
 from climetrics.session import materialize, new_work_dir, write_completed
 from climetrics.sources.geography import load_geography_reference
 from climetrics.sources.stations import CORSICA_NAME, dated_observations, observations
@@ -112,6 +112,17 @@ def history_series(spark: SparkSession, data_dir: str, start: str = "2000-03-15"
     return series.select(*SERIES_COLUMNS).orderBy("level", "period", "zone")
 
 
+def history_cards(spark: SparkSession, data_dir: str, start: str = "2000-03-15", end: str = "2024-06-10") -> DataFrame:
+    """The record and summary figures of every zone over a date range, for each grain.
+
+    The zone-days of the range are computed once for all grains, as only the year
+    grain moves the end of the range.
+    """
+    days = materialize(filter_days(zone_days(dated_observations(spark, data_dir), DAILY_LEVELS), start, end, "year"))
+    finer = rollup(filter_days(days, start, end), ["day", "month"], rain_col="rain")
+    return record_cards(finer.unionByName(rollup(days, ["year"], rain_col="rain")))
+
+
 def station_history_series(spark: SparkSession, data_dir: str, start: str = "2000-03-15", end: str = "2024-06-10",
                            grain: str = "year") -> DataFrame:
     """Every station's readings over a date range at one grain, as the history view shows a station.
@@ -312,6 +323,28 @@ FROM r GROUP BY {keys}, metric"""
 
 ZONE_RECORDS_SQL = _records_sql(ZONE_SERIES_SQL, "level, zone, grain")
 
+def _cards_sql() -> str:
+    rows = []
+    for metric in ("temp_mean", "temp_min", "temp_max", "precip_mm"):
+        of_metric = f"FROM s WHERE {metric} IS NOT NULL GROUP BY level, zone, grain"
+        for card, order in (("max", f"-round({metric}, 9)"), ("min", f"round({metric}, 9)")):
+            rows.append(f"SELECT level, zone, grain, '{metric}' AS metric, '{card}' AS card, {card}({metric}) AS value, "
+                        f"first(period ORDER BY {order}, period) AS period {of_metric}")
+        mean = "sum" if metric == "precip_mm" else "avg"
+        rows.append(f"SELECT level, zone, grain, '{metric}', 'mean', {mean}({metric}), NULL {of_metric}")
+    return f"""
+WITH {_stage_one_sql(DAILY_LEVELS)},
+finer AS (SELECT * FROM d WHERE obs_date BETWEEN DATE '2000-03-15' AND DATE '2024-06-10'),
+yearly AS (SELECT * FROM d WHERE obs_date BETWEEN DATE '2000-03-15' AND DATE '2024-12-31'),
+s AS ({_rollup_sql("finer", ("day", "month"))} UNION ALL {_rollup_sql("yearly", ("year",))})
+SELECT *, CASE grain WHEN 'day' THEN strftime(period, '%d/%m/%Y') WHEN 'month' THEN strftime(period, '%m/%Y')
+                  ELSE strftime(period, '%Y') END AS date_label
+FROM ({" UNION ALL ".join(rows)})
+"""
+
+
+HISTORY_CARDS_SQL = _cards_sql()
+
 ZONE_SUMMARY_SQL = f"""
 SELECT level, zone, grain, avg(temp_mean) AS mean_temp_mean, avg(temp_min) AS mean_temp_min,
        avg(temp_max) AS mean_temp_max, sum(precip_mm) AS total_precip_mm, count(*) AS n_periods
