@@ -213,6 +213,16 @@ def test_wrapper_finds_content_without_an_article_element(spark):
     assert rows[12] == rows[13] == ""
 
 
+def test_article_keeps_all_its_blocks(spark):
+    def page(n):
+        items = "".join(f"<li>{prose(10 * n + k, 30)}</li>" for k in range(5))
+        return f"<body><p>Site</p><article><h1>Title {n}</h1><p>Lead {n}</p><div class=body><ul>{items}</ul></div></article></body>"
+    pages = spark.createDataFrame([(n, f"http://h.example/{n}", page(n)) for n in range(9)], "page_id long, url string, html string")
+    for row in page_text.with_main_text(pages).collect():
+        n = row["page_id"]
+        assert row["text"].split("\n\n") == [f"Title {n}", f"Lead {n}"] + [prose(10 * n + k, 30) for k in range(5)]
+
+
 def test_resampling_prefers_the_wanted_kind(spark):
     rows = [(i, prose(i, 60) if i % 4 else " ".join(f"zz{k % 7}" for k in range(i, i + 60))) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
