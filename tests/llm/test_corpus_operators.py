@@ -223,6 +223,16 @@ def test_article_keeps_all_its_blocks(spark):
         assert row["text"].split("\n\n") == [f"Title {n}", f"Lead {n}"] + [prose(10 * n + k, 30) for k in range(5)]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='layout has-sidebar'><p>Text of the page</p><div class=sidebar>Aside</div></div>", "Text of the page"),
+    ("<div class=sidebar><article class='post category-social'>Body</article></div>", "Body"),
+    ("<article><h2 id=search-results>Head</h2><section id=related-work>Body</section><div class=share-buttons>Send</div></article>", "Head|Body"),
+    ("<form><nav><a>A menu that is longer than the text</a></nav><p>Body</p></form>", "Body"),
+])
+def test_elements_that_hold_the_text_stay(page, text):
+    assert [part for _, part in page_text.blocks(page)] == text.split("|")
+
+
 def test_resampling_prefers_the_wanted_kind(spark):
     rows = [(i, prose(i, 60) if i % 4 else " ".join(f"zz{k % 7}" for k in range(i, i + 60))) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
