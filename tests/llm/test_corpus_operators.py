@@ -233,6 +233,17 @@ def test_elements_that_hold_the_text_stay(page, text):
     assert [part for _, part in page_text.blocks(page)] == text.split("|")
 
 
+def test_rare_layout_of_a_host_has_its_own_wrapper(spark):
+    def page(n):
+        if n % 40:
+            return f"<body><div id=text><p>{prose(n, 30)}</p></div></body>"
+        return f"<body><div id=text><p>Summary {n}</p></div><div id=legal>All rights reserved</div><div id=more>{prose(n, 30)}</div></body>"
+    pages = spark.createDataFrame([(n, f"http://h.example/{n}", page(n)) for n in range(200)], "page_id long, url string, html string")
+    for row in page_text.with_main_text(pages).collect():
+        n = row["page_id"]
+        assert row["text"] == (prose(n, 30) if n % 40 else f"Summary {n}\n\n{prose(n, 30)}")
+
+
 def test_resampling_prefers_the_wanted_kind(spark):
     rows = [(i, prose(i, 60) if i % 4 else " ".join(f"zz{k % 7}" for k in range(i, i + 60))) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
