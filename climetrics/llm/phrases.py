@@ -61,6 +61,14 @@ def hash_grams(grams: np.ndarray) -> np.ndarray:
     return _mixed(hashes)
 
 
+def hash_passages(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hash of the PASSAGE bytes from each of the places on."""
+    hashes = np.zeros(len(places), np.uint64)
+    for at in range(PASSAGE):
+        hashes = hashes * np.uint64(FACTOR) + BYTE_VALUES[data[places + at]]
+    return _mixed(hashes)
+
+
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     reach = 1
     while 2 * reach <= width:

@@ -14,6 +14,9 @@ the dictionary of phrases that may repeat is sorted:
 4. Blocks look up their phrases and take out what an earlier document has.
 
 Copies of a passage cost each block one entry, however many documents share it.
+Phrases at its edges also hold the text beside it, so each document may have its
+own. Where a trigger has more than OFTEN phrases, blocks send hashes of the
+passages in them instead, which are dealt out one by one.
 """
 
 from __future__ import annotations
@@ -26,18 +29,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetrics.llm.files import commit_manifest, create_file, dealt_files, open_stream
-from climetrics.llm.phrases import GRAM, PASSAGE, Phrases, hash_grams, parse
+from climetrics.llm.phrases import GRAM, PASSAGE, Phrases, hash_grams, hash_passages, parse
 from climetrics.llm.text import read_corpus
 from climetrics.session import new_work_dir
 
 BLOCK_BYTES = 8 << 20
 PART_BYTES = 16 << 20
+OFTEN = 1 << 15
 NO_ID = np.iinfo(np.int64).max
 
 PHRASES = pa.schema([("key", pa.uint64()), ("offset", pa.uint8()), ("first_doc", pa.int64()),
                      ("shared", pa.bool_()), ("text", pa.binary())])
 
 
+def _pack_counts(triggers: np.ndarray, counts: np.ndarray) -> bytes:
+    return triggers.tobytes() + np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32).tobytes()
+
+
+def _unpack_counts(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Triggers and their counts from several packed messages, one after the other."""
+    sizes = [len(own) // 12 for own in packed]
+    triggers = [np.frombuffer(own, np.uint64, size) for own, size in zip(packed, sizes)]
+    counts = [np.frombuffer(own, np.uint32, size, 8 * size) for own, size in zip(packed, sizes)]
+    return (np.concatenate([np.empty(0, np.uint64), *triggers]),
+            np.concatenate([np.empty(0, np.uint32), *counts]).astype(np.int64))
+
+
 def _pack(table: pa.Table | pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
@@ -115,11 +132,20 @@ def _by_part(path: str, triggers: np.ndarray, parts: int, pack: Callable[[np.nda
 
 
 def shared_triggers(group: pa.Table) -> pa.Table:
-    """For each file of a part, those of its triggers that another file has too."""
-    own = [np.frombuffer(packed.as_buffer(), np.uint64) for packed in group.column("packed")]
-    everything = np.sort(np.concatenate(own))
-    repeated = np.unique(everything[1:][everything[1:] == everything[:-1]])
-    found = [triggers[np.isin(triggers, repeated, assume_unique=True)].tobytes() for triggers in own]
+    """For each file of a part, those of its triggers that another file has too, with the number of phrases in all files."""
+    packed = group.column("packed").to_pylist()
+    triggers, counts = _unpack_counts(packed)
+    order = np.argsort(triggers, kind="stable")
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(triggers[order]) != 0]))
+    repeated = np.diff(np.append(starts, len(order))) > 1
+    known, totals = triggers[order][starts][repeated], np.add.reduceat(counts[order], starts)[repeated]
+    found, start = [], 0
+    for size in (len(own) // 12 for own in packed):
+        own = triggers[start:start + size]
+        place = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
+        has = np.flatnonzero(known[place] == own) if len(known) else np.empty(0, np.int64)
+        found.append(_pack_counts(own[has], totals[place[has]]))
+        start += size
     return pa.table({"file": group.column("file"), "packed": pa.array(found, pa.binary())})
 
 
@@ -162,6 +188,8 @@ def first_documents(trigger: np.ndarray, key: np.ndarray, doc: np.ndarray,
 def look_up(group: pa.Table) -> pa.Table:
     """For each file of a part, its phrases of which something may go, with the first document of every window."""
     tables = [_unpack(packed.as_py()) for packed in group.column("packed")]
+    if "window" in tables[0].column_names:
+        return _look_up_windows(group, tables)
     phrases = pa.concat_tables(tables).combine_chunks()
     key, offset, doc = (phrases.column(name).to_numpy() for name in ("key", "offset", "first_doc"))
     texts = phrases.column("text").combine_chunks()
@@ -178,16 +206,60 @@ def look_up(group: pa.Table) -> pa.Table:
     return pa.table({"file": group.column("file"), "packed": pa.array(answers, pa.binary())})
 
 
+def _runs(trigger: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal passages lie side by side, and where each run of them starts."""
+    order = np.lexsort((window, trigger))
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (np.diff(trigger[order]) != 0) | (np.diff(window[order]) != 0)
+    return order, np.flatnonzero(is_new)
+
+
+def _look_up_windows(group: pa.Table, tables: list[pa.Table]) -> pa.Table:
+    """For each file of a part, its single passages that may go, with the first document of each."""
+    trigger, window, doc, shared = (column.to_numpy() for column in pa.concat_tables(tables).columns)
+    order, starts = _runs(trigger, window)
+    first = np.empty_like(doc)
+    first[order] = np.repeat(np.minimum.reduceat(doc[order], starts), np.diff(np.append(starts, len(order))))
+    goes = shared | (first < doc)
+    answers, start = [], 0
+    for table in tables:
+        own = start + np.flatnonzero(goes[start:start + table.num_rows])
+        answers.append(_pack(pa.table({"trigger": trigger[own], "window": window[own], "first": first[own]})))
+        start += table.num_rows
+    return pa.table({"file": group.column("file"), "packed": pa.array(answers, pa.binary())})
+
+
 def _triggers_by_part(parts: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("file").to_pylist():
-                triggers = np.unique(Block(path).phrases.trigger)
-                yield from _by_part(path, triggers, parts, lambda own: triggers[own].tobytes())
+                phrases = Block(path).phrases
+                distinct = np.unique(phrases.key, return_index=True)[1]
+                triggers, counts = np.unique(phrases.trigger[distinct], return_counts=True)
+                yield from _by_part(path, triggers, parts, lambda own: _pack_counts(triggers[own], counts[own]))
     return send
 
 
-def _phrases_by_part(parts: int):
+def _windows_by_part(path: str, block: Block, chosen: np.ndarray, least: np.ndarray, last: np.ndarray,
+                     parts: int) -> Iterator[pa.RecordBatch]:
+    """The distinct passages of the chosen phrases, dealt out by their hashes to the parts from ``parts`` on."""
+    windows = block.phrases.windows[chosen]
+    window = hash_passages(block.data, _stretches(block.phrases.first[chosen], windows))
+    trigger, least, last = (np.repeat(own, windows) for own in (block.phrases.trigger[chosen], least, last))
+    order, starts = _runs(trigger, window)
+    trigger, window = trigger[order][starts], window[order][starts]
+    least, last = np.minimum.reduceat(least[order], starts), np.maximum.reduceat(last[order], starts)
+
+    def pack(own: np.ndarray) -> bytes:
+        return _pack(pa.table({"trigger": trigger[own], "window": window[own], "first_doc": least[own],
+                               "shared": least[own] < last[own]}))
+
+    for sent in _by_part(path, window, parts, pack):
+        yield sent.set_column(0, "part", pa.array([sent.column(0)[0].as_py() + parts], pa.int64()))
+
+
+def _phrases_by_part(parts: int, often: int):
+    """Phrases go to the part of their trigger. Passages at triggers with more phrases than ``often`` go to further parts."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -195,7 +267,7 @@ def _phrases_by_part(parts: int):
                 first, windows, offset, trigger, key = block.phrases
                 if not len(trigger):
                     continue
-                elsewhere = np.frombuffer(b"".join(row["packed"] or []), np.uint64)
+                elsewhere, counts = _unpack_counts(row["packed"] or [])
                 order = np.argsort(trigger, kind="stable")
                 starts = np.flatnonzero(np.concatenate([[True], np.diff(trigger[order]) != 0]))
                 several = np.minimum.reduceat(block.docs[order], starts) < np.maximum.reduceat(block.docs[order], starts)
@@ -207,8 +279,13 @@ def _phrases_by_part(parts: int):
                 if not len(starts):
                     continue
                 least = np.minimum.reduceat(block.docs[chosen], starts)
-                shared = least < np.maximum.reduceat(block.docs[chosen], starts)
+                last = np.maximum.reduceat(block.docs[chosen], starts)
                 one = chosen[starts]
+                frequent = np.isin(trigger[one], elsewhere[counts > often])
+                if frequent.any():
+                    yield from _windows_by_part(row["file"], block, one[frequent], least[frequent], last[frequent], parts)
+                    one, least, last = one[~frequent], least[~frequent], last[~frequent]
+                shared = least < last
 
                 def pack(own: np.ndarray) -> bytes:
                     lengths = windows[one[own]] + PASSAGE - 1
@@ -225,17 +302,32 @@ def _phrases_by_part(parts: int):
 def covered(block: Block, answers: list[bytes]) -> np.ndarray:
     """Which bytes of a block belong to a passage that an earlier document has."""
     begins = np.zeros(len(block.data) + 1, np.int32)
-    if answers:
-        known = pa.concat_tables(map(_unpack, answers)).combine_chunks()
-        keys, firsts = known.column("key").to_numpy(), known.column("firsts").combine_chunks()
-        order = np.argsort(keys, kind="stable")
-        if len(keys):
-            place = order[np.minimum(np.searchsorted(keys, block.phrases.key, sorter=order), len(keys) - 1)]
-            found = np.flatnonzero(keys[place] == block.phrases.key)
-            windows = block.phrases.windows[found]
-            at = _stretches(block.phrases.first[found], windows)
-            first = firsts.take(pa.array(place[found])).flatten().to_numpy()
-            begins[at[first < np.repeat(block.docs[found], windows)] + 1] = 1
+    tables = [_unpack(answer) for answer in answers]
+
+    def look_for(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted hashes are known, and where."""
+        order = np.argsort(known, kind="stable")
+        place = order[np.minimum(np.searchsorted(known, wanted, sorter=order), len(known) - 1)]
+        found = np.flatnonzero(known[place] == wanted)
+        return found, place[found]
+
+    phrases = [table for table in tables if "firsts" in table.column_names and table.num_rows]
+    if phrases:
+        known = pa.concat_tables(phrases).combine_chunks()
+        found, place = look_for(known.column("key").to_numpy(), block.phrases.key)
+        windows = block.phrases.windows[found]
+        at = _stretches(block.phrases.first[found], windows)
+        first = known.column("firsts").combine_chunks().take(pa.array(place)).flatten().to_numpy()
+        begins[at[first < np.repeat(block.docs[found], windows)] + 1] = 1
+    single = [table for table in tables if "window" in table.column_names and table.num_rows]
+    if single:
+        known = pa.concat_tables(single)
+        chosen = np.flatnonzero(np.isin(block.phrases.trigger, known.column("trigger").to_numpy()))
+        windows = block.phrases.windows[chosen]
+        at = _stretches(block.phrases.first[chosen], windows)
+        found, place = look_for(known.column("window").to_numpy(), hash_passages(block.data, at))
+        earlier = known.column("first").to_numpy()[place] < np.repeat(block.docs[chosen], windows)[found]
+        begins[at[found[earlier]] + 1] = 1
     np.cumsum(begins, out=begins)
     return begins[1:] > np.concatenate([np.zeros(min(PASSAGE, len(block.data)), np.int32), begins[1:-PASSAGE]])
 
@@ -288,7 +380,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     triggers = dealt_files(files).mapInArrow(_triggers_by_part(parts), sent)
     shared = triggers.groupBy("part").applyInArrow(shared_triggers, answer)
-    phrases = with_answers(shared).mapInArrow(_phrases_by_part(parts), sent)
+    phrases = with_answers(shared).mapInArrow(_phrases_by_part(parts, OFTEN), sent)
     found = phrases.groupBy("part").applyInArrow(look_up, answer)
     kinds = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema)
     return with_answers(found).mapInArrow(_take_out, f"{kinds}, n_bytes long, n_removed long, n_spans long")

@@ -134,6 +134,29 @@ def test_repeats_equal_brute_force(docs, texts, monkeypatch):
         assert rows[i]["n_spans"] == sum(at - 1 not in gone for at in gone)
 
 
+def test_line_in_many_documents_fills_no_part(spark, monkeypatch):
+    line, look_up = prose(900, 12), repeats.look_up
+    texts = {i: f"{prose(1000 + i, 12)} {line} {prose(2000 + i, 12)}" for i in range(400)}
+
+    def few_phrases(group):
+        tables = [repeats._unpack(packed.as_py()) for packed in group.column("packed")]
+        assert sum(table.num_rows for table in tables if "text" in table.column_names) < 200
+        return look_up(group)
+
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 8000)
+    monkeypatch.setattr(repeats, "PART_BYTES", 8000)
+    monkeypatch.setattr(repeats, "OFTEN", 50, raising=False)
+    monkeypatch.setattr(repeats, "look_up", few_phrases)
+    docs = spark.createDataFrame([(i, bytearray(text.encode())) for i, text in texts.items()], "doc_id long, text binary")
+    rows, seen = by_id(repeats.without_repeats(docs)), set()
+    for i, text in texts.items():
+        data = text.encode()
+        own = [data[at:at + 50] for at in range(len(data) - 49)]
+        gone = {at + k for at, passage in enumerate(own) if passage in seen for k in range(50)}
+        seen |= set(own)
+        assert bytes(rows[i]["text"]) == bytes(b for at, b in enumerate(data) if at not in gone)
+
+
 def test_mix_spends_each_budget_exactly(docs):
     sized = mixing.materialize(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     rows = mixing.mix(sized, mixing.mixing_plan(sized)).toPandas()
