@@ -1,9 +1,8 @@
-"""SimHash near-duplicates by multi-index hashing.
+"""SimHash near-duplicates by the fingerprints around each one.
 
 A document's fingerprint has 64 bits; near-duplicates differ in few of them.
-The fingerprint is cut into two segments. Each fingerprint is stored under all
-keys that differ from it in at most one bit of one segment, and fingerprints
-that meet under a key are compared in full. Two fingerprints within two bits
+Each fingerprint is stored under all keys that differ from it in at most one bit,
+and fingerprints that meet under a key are compared in full. Two fingerprints within two bits
 always meet: halfway between them.
 """
 
@@ -25,7 +24,7 @@ from climetrics.session import materialize
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-SEGMENTS, SEGMENT_BITS = 2, 32
+BITS = 64
 SLICE_BYTES = 1 << 20
 
 GAP = re.compile(rb"[\x20\x09-\x0D]")
@@ -71,7 +70,7 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
     so no key can be hot. Under each key the fingerprints are chained in order
     instead of paired, which connects the same ones.
     """
-    one_bit = [F.lit((1 << bit) - (1 << 64 if bit == 63 else 0)) for bit in range(SEGMENTS * SEGMENT_BITS)]
+    one_bit = [F.lit((1 << bit) - (1 << 64 if bit == 63 else 0)) for bit in range(BITS)]
     keys = F.array("fingerprint", *(F.col("fingerprint").bitwiseXOR(bit) for bit in one_bit))
     stored = fingerprints.select("fingerprint", F.explode(keys).alias("key"))
     chained = stored.withColumn("other", F.lag("fingerprint").over(Window.partitionBy("key").orderBy("fingerprint")))
