@@ -1,9 +1,10 @@
 """WARC archives as a chunked record table.
 
-Archives are written and read a piece at a time. A payload becomes rows of
-(record, chunk number, bytes), each with the digest of everything up to its end,
-so no step holds a whole record, and the last chunk of a record carries the
-digest of its full payload.
+Archives are written a record at a time, with its payload whole in memory, and
+read a piece at a time. When read, a payload becomes rows of (record, chunk
+number, bytes), each with the digest of everything up to its end, so reading
+never holds a whole record, and the last chunk of a record carries the digest of
+its full payload.
 """
 
 from __future__ import annotations
