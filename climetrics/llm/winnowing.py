@@ -3,7 +3,8 @@
 A text is read as a row of short words. Every run of a few words is hashed, and
 of each window of neighbouring runs the smallest hash is marked, the rightmost
 one on ties. Two texts that share a passage of GUARANTEED_WORDS words share a
-mark in it, wherever the passage stands.
+mark in it, wherever the passage stands. Words of more than 16 characters, and
+texts written without spaces, are read character by character, each as a word.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ GRAM_WORDS = 4
 WINDOW_GRAMS = 8
 GUARANTEED_WORDS = GRAM_WORDS + WINDOW_GRAMS - 1
 
-# Longer words, and texts written without spaces, are read in pieces of this many characters.
-SHORT_WORD = r"[^\x20\x09-\x0D]{1,16}"
+# A whole word of up to 16 characters, or one character of a longer one.
+SHORT_WORD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,16}+(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
 
 # A mark packs 40 bits of the hash above 23 bits for the place, counted down so that the rightmost of equal hashes is least.
 PLACE_BITS = 23

@@ -211,6 +211,16 @@ def test_winnowing_marks_keep_the_guarantee(docs, texts):
     assert left & right
 
 
+def test_winnowing_finds_passages_in_text_without_spaces(spark):
+    def signs(seed, length):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9000), k=length)))
+    passage = signs(1, 17)
+    rows = [(at, signs(at + 2, at) + passage + signs(at + 50, 30)) for at in range(20)]
+    marked = winnowing.with_marks(spark.createDataFrame(rows, "doc_id long, text string"), "text", "marks")
+    first, *others = (set(row["hashes"]) for row in marked.select(winnowing.mark_hashes("marks").alias("hashes")).collect())
+    assert all(first & other for other in others)
+
+
 def test_archives_return_chunks_with_running_digests(spark, scratch, monkeypatch):
     payloads = {1: b"abc" * 1000, 2: b"abc" * 1000, 3: None, 4: b"", 5: b"\xff\r\n\r\nWARC/1.1\r\n"}
     records = spark.createDataFrame([(i, f"http://h/{i} x", p and bytearray(p)) for i, p in payloads.items()], "record_id long, url string, payload binary")
