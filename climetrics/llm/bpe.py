@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # No match of the pattern spans the place between a visible character and a following space or line feed.
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 PIECE_CHARS = 1 << 18
+# White space as the pattern knows it. The pattern steps back through a run of it, which fails on very long ones.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 DECODE_IDS = 1 << 20
 
 
@@ -53,6 +55,22 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> Iterator[np.ndarray]:
+    """Token ids of a text of any length, a piece at a time.
+
+    A run of white space is one match of the pattern, up to the last character
+    where a word follows. Long runs are cut out by that rule and merged as they are.
+    """
+    start = 0
+    for gap in LONG_GAP.finditer(text):
+        for piece in pieces(text[start:gap.start()]):
+            yield encoding.encode_to_numpy(piece, disallowed_special=())
+        start = gap.end() - (gap.end() < len(text))
+        yield np.array(encoding._encode_single_piece(text[gap.start():start]))
+    for piece in pieces(text[start:]):
+        yield encoding.encode_to_numpy(piece, disallowed_special=())
+
+
 def bpe_encoder(spark: SparkSession, ranks_path: str | None = None) -> Callable:
     """A column function from text to its token ids (binary).
 
@@ -65,8 +83,8 @@ def bpe_encoder(spark: SparkSession, ranks_path: str | None = None) -> Callable:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         encoding = _encoding(ranks.value)
-        return pa.array([b"".join(encoding.encode_to_numpy(piece, disallowed_special=()).astype("<u4").tobytes()
-                                  for piece in pieces(text.as_py() or "")) for text in texts], pa.binary())
+        return pa.array([b"".join(ids.astype("<u4").tobytes() for ids in token_ids(encoding, text.as_py() or ""))
+                         for text in texts], pa.binary())
 
     return encode
 

@@ -53,18 +53,10 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return _mixed(hashes)
 
 
-def hash_grams(grams: np.ndarray) -> np.ndarray:
-    """The same hash for grams that are given one to a row."""
-    hashes = np.zeros(len(grams), np.uint64)
-    for column in grams.T:
-        hashes = hashes * np.uint64(FACTOR) + BYTE_VALUES[column]
-    return _mixed(hashes)
-
-
-def hash_passages(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Hash of the PASSAGE bytes from each of the places on."""
+def hash_at(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes from each of the places on; for GRAM bytes the same as the rolling one."""
     hashes = np.zeros(len(places), np.uint64)
-    for at in range(PASSAGE):
+    for at in range(length):
         hashes = hashes * np.uint64(FACTOR) + BYTE_VALUES[data[places + at]]
     return _mixed(hashes)
 

@@ -29,11 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetrics.llm.files import commit_manifest, create_file, dealt_files, open_stream
-from climetrics.llm.phrases import GRAM, PASSAGE, Phrases, hash_grams, hash_passages, parse
+from climetrics.llm.phrases import GRAM, PASSAGE, Phrases, hash_at, parse
 from climetrics.llm.text import read_corpus
 from climetrics.session import new_work_dir
 
 BLOCK_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 PART_BYTES = 16 << 20
 OFTEN = 1 << 15
 NO_ID = np.iinfo(np.int64).max
@@ -79,6 +80,23 @@ def _stretches(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + lengths, lengths)
 
 
+def _slices(ends: np.ndarray, size: int) -> Iterator[slice]:
+    """Neighbouring stretches, which end at ``ends``, in groups of about ``size`` together, or of one longer stretch."""
+    start = 0
+    while start < len(ends):
+        stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, side="right"))
+        yield slice(start, start := max(stop, start + 1))
+
+
+def _cut_out(data: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each stretch, copied a slice at a time, as the places of single bytes take many times their room."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    copied = np.empty(offsets[-1], np.uint8)
+    for own in _slices(offsets[1:], SLICE_BYTES):
+        copied[offsets[own.start]:offsets[own.stop]] = data[_stretches(first[own], lengths[own])]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(copied)])
+
+
 def store_blocks(docs: DataFrame, folder: str) -> DataFrame:
     """Store the rows (doc_id, text binary, ...) in block files; returns (file, bytes). A longer text has its own block."""
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,18 +187,23 @@ def first_documents(trigger: np.ndarray, key: np.ndarray, doc: np.ndarray,
     windows = lengths - PASSAGE + 1
     firsts = np.repeat(first, windows)
     triggers = trigger[order][starts]
-    same = triggers[1:] == triggers[:-1]
-    several = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-    places = _stretches((ends - lengths)[several], windows[several])
-    if len(places):
+    begins = np.flatnonzero(np.concatenate([[True], triggers[1:] != triggers[:-1]]))
+    window_ends = np.cumsum(windows)
+    last = np.append(begins[1:], len(triggers)) - 1
+    # Equal passages have equal triggers, so the suffixes of some triggers can be sorted apart from the rest.
+    for own in _slices(window_ends[last], SLICE_BYTES):
+        several = last[own] > begins[own]
+        entries = _stretches(begins[own][several], (last[own] - begins[own] + 1)[several])
+        places = _stretches((ends - lengths)[entries], windows[entries])
+        if not len(places):
+            continue
         suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, PASSAGE)[places])
         suffixes = suffixes.view(f"S{PASSAGE}").ravel()
         rank = np.argsort(suffixes, kind="stable")
         suffixes = suffixes[rank]
         runs = np.concatenate([[0], np.flatnonzero(suffixes[1:] != suffixes[:-1]) + 1])
-        at = np.flatnonzero(np.repeat(several, windows))[rank]
-        least = np.minimum.reduceat(firsts[at], runs)
-        firsts[at] = np.repeat(least, np.diff(np.append(runs, len(at))))
+        at = _stretches((window_ends - windows)[entries], windows[entries])[rank]
+        firsts[at] = np.repeat(np.minimum.reduceat(firsts[at], runs), np.diff(np.append(runs, len(at))))
     offsets = np.concatenate([[0], np.cumsum(windows)]).astype(np.int32)
     return entry, pa.ListArray.from_arrays(pa.array(offsets), pa.array(firsts))
 
@@ -194,8 +217,8 @@ def look_up(group: pa.Table) -> pa.Table:
     key, offset, doc = (phrases.column(name).to_numpy() for name in ("key", "offset", "first_doc"))
     texts = phrases.column("text").combine_chunks()
     data, ends = _bytes_and_ends(texts)
-    grams = data[(np.concatenate([[0], ends[:-1]]) + offset)[:, None] + np.arange(GRAM)]
-    entry, firsts = first_documents(hash_grams(grams), key, doc, texts)
+    trigger = hash_at(data, np.concatenate([[0], ends[:-1]]) + offset, GRAM)
+    entry, firsts = first_documents(trigger, key, doc, texts)
     least = np.minimum.reduceat(firsts.values.to_numpy(), firsts.offsets.to_numpy()[:-1])
     goes = phrases.column("shared").to_numpy() | (least[entry] < doc)
     answers, start = [], 0
@@ -242,20 +265,21 @@ def _triggers_by_part(parts: int):
 
 def _windows_by_part(path: str, block: Block, chosen: np.ndarray, least: np.ndarray, last: np.ndarray,
                      parts: int) -> Iterator[pa.RecordBatch]:
-    """The distinct passages of the chosen phrases, dealt out by their hashes to the parts from ``parts`` on."""
-    windows = block.phrases.windows[chosen]
-    window = hash_passages(block.data, _stretches(block.phrases.first[chosen], windows))
-    trigger, least, last = (np.repeat(own, windows) for own in (block.phrases.trigger[chosen], least, last))
-    order, starts = _runs(trigger, window)
-    trigger, window = trigger[order][starts], window[order][starts]
-    least, last = np.minimum.reduceat(least[order], starts), np.maximum.reduceat(last[order], starts)
+    """The passages of the chosen phrases, dealt out by their hashes to the parts from ``parts`` on."""
+    for own in _slices(np.cumsum(block.phrases.windows[chosen]), SLICE_BYTES):
+        windows = block.phrases.windows[chosen[own]]
+        window = hash_at(block.data, _stretches(block.phrases.first[chosen[own]], windows), PASSAGE)
+        trigger, first, final = (np.repeat(each, windows) for each in (block.phrases.trigger[chosen[own]], least[own], last[own]))
+        order, starts = _runs(trigger, window)
+        trigger, window = trigger[order][starts], window[order][starts]
+        first, final = np.minimum.reduceat(first[order], starts), np.maximum.reduceat(final[order], starts)
 
-    def pack(own: np.ndarray) -> bytes:
-        return _pack(pa.table({"trigger": trigger[own], "window": window[own], "first_doc": least[own],
-                               "shared": least[own] < last[own]}))
+        def pack(at: np.ndarray) -> bytes:
+            return _pack(pa.table({"trigger": trigger[at], "window": window[at], "first_doc": first[at],
+                                   "shared": first[at] < final[at]}))
 
-    for sent in _by_part(path, window, parts, pack):
-        yield sent.set_column(0, "part", pa.array([sent.column(0)[0].as_py() + parts], pa.int64()))
+        for sent in _by_part(path, window, parts, pack):
+            yield sent.set_column(0, "part", pa.array([sent.column(0)[0].as_py() + parts], pa.int64()))
 
 
 def _phrases_by_part(parts: int, often: int):
@@ -288,10 +312,7 @@ def _phrases_by_part(parts: int, often: int):
                 shared = least < last
 
                 def pack(own: np.ndarray) -> bytes:
-                    lengths = windows[one[own]] + PASSAGE - 1
-                    text = block.data[_stretches(first[one[own]], lengths)]
-                    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                    texts = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+                    texts = _cut_out(block.data, first[one[own]], windows[one[own]] + PASSAGE - 1)
                     return _pack(pa.record_batch([key[one[own]], offset[one[own]].astype(np.uint8), least[own], shared[own], texts],
                                                  schema=PHRASES))
 
@@ -315,19 +336,21 @@ def covered(block: Block, answers: list[bytes]) -> np.ndarray:
     if phrases:
         known = pa.concat_tables(phrases).combine_chunks()
         found, place = look_for(known.column("key").to_numpy(), block.phrases.key)
-        windows = block.phrases.windows[found]
-        at = _stretches(block.phrases.first[found], windows)
-        first = known.column("firsts").combine_chunks().take(pa.array(place)).flatten().to_numpy()
-        begins[at[first < np.repeat(block.docs[found], windows)] + 1] = 1
+        windows, firsts = block.phrases.windows[found], known.column("firsts").combine_chunks()
+        for own in _slices(np.cumsum(windows), SLICE_BYTES):
+            at = _stretches(block.phrases.first[found[own]], windows[own])
+            first = firsts.take(pa.array(place[own])).flatten().to_numpy()
+            begins[at[first < np.repeat(block.docs[found[own]], windows[own])] + 1] = 1
     single = [table for table in tables if "window" in table.column_names and table.num_rows]
     if single:
         known = pa.concat_tables(single)
         chosen = np.flatnonzero(np.isin(block.phrases.trigger, known.column("trigger").to_numpy()))
         windows = block.phrases.windows[chosen]
-        at = _stretches(block.phrases.first[chosen], windows)
-        found, place = look_for(known.column("window").to_numpy(), hash_passages(block.data, at))
-        earlier = known.column("first").to_numpy()[place] < np.repeat(block.docs[chosen], windows)[found]
-        begins[at[found[earlier]] + 1] = 1
+        for own in _slices(np.cumsum(windows), SLICE_BYTES):
+            at = _stretches(block.phrases.first[chosen[own]], windows[own])
+            found, place = look_for(known.column("window").to_numpy(), hash_at(block.data, at, PASSAGE))
+            earlier = known.column("first").to_numpy()[place] < np.repeat(block.docs[chosen[own]], windows[own])[found]
+            begins[at[found[earlier]] + 1] = 1
     np.cumsum(begins, out=begins)
     return begins[1:] > np.concatenate([np.zeros(min(PASSAGE, len(block.data)), np.int32), begins[1:-PASSAGE]])
 
@@ -337,7 +360,12 @@ def _counts(marks: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(marks)])[ends], prepend=0)
 
 
-def _take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _readable(kept: pa.Array) -> pa.Array:
+    """The texts without what is left of characters that were cut."""
+    return pa.array([text.as_py().decode(errors="ignore") for text in kept], pa.string())
+
+
+def _take_out(batches: Iterator[pa.RecordBatch], as_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             block = Block(row["file"])
@@ -353,10 +381,11 @@ def _take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          [None, pa.py_buffer(offsets), pa.py_buffer(block.data[~gone])])
             columns = {name: block.rows.column(name) for name in block.rows.column_names} | {
                 "text": kept, "n_bytes": lengths, "n_removed": removed, "n_spans": _counts(opens, block.ends)}
-            yield from pa.table(columns).to_batches(max_chunksize=1000)
+            for rows in pa.table(columns).to_batches(max_chunksize=1000):
+                yield rows.set_column(1, "text", _readable(rows.column(1))) if as_text else rows
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """Rows (doc_id, text binary, ...) without the passages that a document with a smaller doc_id has.
 
     A byte goes when it lies in a string of PASSAGE bytes that also starts in
@@ -364,7 +393,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     n_removed and n_spans (maximal removed runs). A null text is empty. Rows that
     share a doc_id don't count as earlier than each other; a null doc_id is later
     than any other. doc_id and text are the first two columns; what follows is
-    passed through.
+    passed through. With ``as_text`` what is left is returned as a string,
+    without the rest of characters that were cut.
     """
     docs = docs.withColumn("text", F.coalesce("text", F.lit("").cast("binary")))
     files = store_blocks(docs, new_work_dir(docs.sparkSession, "repeats"))
@@ -382,8 +412,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     shared = triggers.groupBy("part").applyInArrow(shared_triggers, answer)
     phrases = with_answers(shared).mapInArrow(_phrases_by_part(parts, OFTEN), sent)
     found = phrases.groupBy("part").applyInArrow(look_up, answer)
-    kinds = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema)
-    return with_answers(found).mapInArrow(_take_out, f"{kinds}, n_bytes long, n_removed long, n_spans long")
+    kinds = {field.name: field.dataType.simpleString() for field in docs.schema} | ({"text": "string"} if as_text else {})
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
+    return with_answers(found).mapInArrow(lambda batches: _take_out(batches, as_text),
+                                          f"{schema}, n_bytes long, n_removed long, n_spans long")
 
 
 def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,20 +425,15 @@ def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                                         F.sha2("text", 256).alias("kept_sha256"))
 
 
-def _valid_text(kept: pa.Array) -> pa.Array:
-    return pa.array([text.as_py().decode(errors="ignore") for text in kept], pa.string())
-
-
 def documents_without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with their own columns and the repeated passages taken out of their texts.
 
     What is left of a character that was cut goes too. A null text becomes empty,
     and ``n_chars`` follows the text.
     """
-    readable = F.arrow_udf(_valid_text, "string")
     others = [name for name in docs.columns if name != "text"]
     cleaned = without_repeats(docs.select("doc_id", F.col("text").cast("binary").alias("text"),
-                                          F.struct(*others).alias("doc")))
-    changed = {"text": F.col("readable"), "n_chars": F.length("readable").cast("long")}
-    return cleaned.withColumn("readable", readable("text")).select(
+                                          F.struct(*others).alias("doc")), as_text=True)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.select(
         [changed.get(name, F.col("doc")[name] if name in others else None).alias(name) for name in docs.columns])

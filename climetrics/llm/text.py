@@ -20,7 +20,7 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
 
 def words(text: Column) -> Column:
     """The words of a text in order; a null text has none."""
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), f"^{GAP}|{GAP}$", "")
+    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), rf"^{GAP}|{GAP}\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, GAP))
 
 
