@@ -9,6 +9,7 @@ a failure is visible instead of being reported as success.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,8 @@ from climetrics.sources.catalog import (CORSICA_DEPARTMENTS, CORSICA_FILE_CODE,
 from climetrics.sources.geography import flatten_geography
 from climetrics.sources.landing import read_station_csv, with_listed_urls
 from climetrics.sources.stations import clean_rows, dated_files, selected_rows
-from climetrics.sources.store import (read_observations, retire_partitions, retired_partitions,
-                                      stored_partitions, write_observations)
+from climetrics.sources.store import (read_observations, retired_partitions, stored_partitions, write_observations,
+                                      write_small_table)
 from climetrics.tables import read_table
 
 STATUS_COLUMNS = ["resource_id", "dept_code", "span", "status", "rows_read", "rows_written", "bad_dates"]
@@ -65,58 +66,81 @@ def file_status(raw: DataFrame, selected: DataFrame) -> DataFrame:
     )
 
 
-def load_files(spark: SparkSession, data_dir: str, raw: DataFrame, files: DataFrame, target: str) -> list:
-    """Clean and write the rows of ``files`` that carry dates; return the partitions written.
+@dataclass
+class CheckedFiles:
+    """Files whose rows have been counted: a status row for each, and the listed rows of those that can be loaded."""
+    status: DataFrame
+    loadable: list
+
+    @property
+    def partitions(self) -> list[tuple[str, str]]:
+        return sorted({(row["span"], row["dept_code"]) for row in self.loadable})
+
+
+def check_files(raw: DataFrame, files: DataFrame) -> CheckedFiles:
+    """Count the rows of ``files`` once. The result has a row per listed file, so the listing bounds it, not the data."""
+    status = file_status(raw, files)
+    found = status.collect()
+    loaded = {row["resource_id"] for row in found if row["status"] == "loaded"}
+    listed = [row for row in files.where("url IS NOT NULL").collect() if row["resource_id"] in loaded] if loaded else []
+    return CheckedFiles(raw.sparkSession.createDataFrame(found, status.schema), listed)
+
 
-    The files to load are resolved first (one row per listed file, so the
-    list is bounded by the listing, not by the data) and filter the scan; when
-    none has dated rows, nothing is written at all. Then stored spans that a
-    wider stored span of the same department covers are retired, so that no
-    reading counts twice.
+def load_files(spark: SparkSession, data_dir: str, raw: DataFrame, files: CheckedFiles, target: str,
+               retired: Iterable[tuple[str, str]] = ()) -> list[tuple[str, str]]:
+    """Clean and store the rows of files that can be loaded, in place of their partitions; returns these.
+
+    The chosen files filter the scan. The partitions in ``retired`` are retired in
+    the same step. Where no file can be loaded nothing is written.
     """
-    listed = files.where("url IS NOT NULL").collect()
-    dated = {row[0] for row in dated_files(raw.where(F.col("source_file").isin([r["url"] for r in listed]))).collect()}
-    to_load = [row for row in listed if row["url"] in dated]
-    if not to_load:
+    if not files.loadable:
         return []
-    raw = raw.where(F.col("source_file").isin(sorted(dated)))
-    chosen = spark.createDataFrame(to_load, files.schema)
+    urls = sorted({row["url"] for row in files.loadable})
+    chosen = spark.createDataFrame([tuple(row[name] for name in ("dept_code", "span", "url")) for row in files.loadable],
+                                   "dept_code string, span string, url string")
     geo = flatten_geography(read_table(spark, data_dir, "departments"))
-    write_observations(clean_rows(selected_rows(raw, chosen, skip_undated=False), geo), target)
-    written = sorted({(r["span"], r["dept_code"]) for r in to_load})
-    stored = sorted({*stored_partitions(spark, target), *written})
-    retire_partitions(spark, target, superseded_by(stored, stored), written)
-    return written
+    rows = selected_rows(raw.where(F.col("source_file").isin(urls)), chosen, skip_undated=False)
+    return write_observations(clean_rows(rows, geo), target, retired)
 
 
-def superseded_by(stored: list, replaced: list) -> list:
-    """Stored partitions (span a-b) covered by a replaced partition of the same department with another span."""
+def superseded_by(stored: Iterable[tuple[str, str]], replacing: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Stored partitions (span a-b) within the years of another span of the same department in ``replacing``."""
     def years(span: str) -> list[int]:
         return [int(year) for year in span.split("-")]
 
     return sorted({(span, code) for span, code in stored if re.fullmatch(r"[0-9]+-[0-9]+", span)
-                   for wide, other in replaced if other == code and wide != span
+                   for wide, other in replacing if other == code and wide != span
                    and years(wide)[0] <= years(span)[0] and years(span)[1] <= years(wide)[1]})
 
 
-def ingest(spark: SparkSession, data_dir: str, target: str, mode: str = "full",
-           year: int | None = None, codes=None, raw: DataFrame | None = None) -> IngestResult:
+def ingest(spark: SparkSession, data_dir: str, target: str, mode: str = "full", year: int | None = None, codes=None,
+           raw: DataFrame | None = None, replace_covered: bool = False) -> IngestResult:
     """Load every selected file whose (department, span) is not stored yet into ``target``.
 
     Files are read by column name. A second run with unchanged inputs finds
     nothing pending and writes nothing. ``raw`` are station rows from elsewhere,
     such as landed files (see :func:`ingest_landed_files`).
+
+    All rows of all files are kept, also where a department's spans overlap. With
+    ``replace_covered`` the spans that another loaded span covers are retired in the
+    same step, and stay where that span's file can't be loaded.
     """
     raw = read_table(spark, data_dir, "station_days") if raw is None else raw
     selected = select_station_resources(spark, data_dir, mode=mode, year=year, codes=codes)
+    present = stored_partitions(spark, target)
     # A retired span is covered by a stored one: it isn't loaded again.
-    stored = stored_partitions(spark, target) + retired_partitions(spark, target)
+    known = present + retired_partitions(spark, target)
     pending = selected
-    if stored:
-        done = spark.createDataFrame(stored, "span string, dept_code string")
+    if known:
+        done = spark.createDataFrame(known, "span string, dept_code string")
         pending = selected.join(done, ["span", "dept_code"], "left_anti")
-    loaded = load_files(spark, data_dir, raw, pending, target)
-    return IngestResult(target, file_status(raw, selected), loaded)
+    checked = check_files(raw, pending)
+    covered = superseded_by({*present, *checked.partitions}, checked.partitions) if replace_covered else []
+    loaded = load_files(spark, data_dir, raw, checked, target, covered)
+    status = checked.status
+    if known:
+        status = status.unionByName(file_status(raw, selected.join(done, ["span", "dept_code"], "left_semi")))
+    return IngestResult(target, status, loaded)
 
 
 def ingest_station_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -126,6 +150,21 @@ def ingest_station_files(spark: SparkSession, data_dir: str, target: str | None
     return read_observations(spark, target)
 
 
+def update_store(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Bring the observation table up to date with the listing, and return it.
+
+    Files whose span isn't stored yet are loaded. A span that lies within one of them is
+    retired in the same step, so that no reading counts twice and none is missing for a
+    moment; where the wider file has no usable rows, the narrow span stays. A status row
+    for each listed file is stored beside the table, ending in ``-status``. A
+    second run changes nothing.
+    """
+    result = ingest(spark, data_dir, table, replace_covered=True)
+    if result.loaded_partitions:
+        write_small_table(result.status, f"{table}-status")
+    return read_observations(spark, table)
+
+
 def ingest_landed_files(spark: SparkSession, data_dir: str, paths: list[str] | str,
                         target: str) -> tuple[IngestResult, list[str]]:
     """Load station files as they land, and name those skipped for having no date column.
@@ -177,7 +216,7 @@ def quarantine_station_rows(spark: SparkSession, data_dir: str, target: str | No
 STORED_NAME = r"^meteo_(.+)_([0-9]{4})-([0-9]{4})\.parquet$"
 
 
-def _stored_codes(dept_code):
+def stored_codes(dept_code):
     """Department codes a selected file may be stored under: Corsica's file under 2A or 2B."""
     return F.when(dept_code == CORSICA_FILE_CODE,
                   F.array(*[F.lit(c) for c in CORSICA_DEPARTMENTS])).otherwise(F.array(dept_code))
@@ -191,7 +230,7 @@ def pending_resources(selected: DataFrame, listing: DataFrame) -> DataFrame:
     interrupted write) makes it 'incomplete', else it is 'absent'. The prefix
     test is an equi-join on the name up to its first '.parquet'.
     """
-    expected = selected.select("*", F.explode(_stored_codes(F.col("dept_code"))).alias("code")).select(
+    expected = selected.select("*", F.explode(stored_codes(F.col("dept_code"))).alias("code")).select(
         "*", F.concat(F.lit("meteo_"), F.col("code"), F.lit("_"), F.col("span"), F.lit(".parquet")).alias("name"))
     files = (listing.select(
         F.regexp_extract("path", r"^(.*?\.parquet)", 1).alias("name"),
@@ -216,9 +255,8 @@ def resume_ingest(spark: SparkSession, data_dir: str, target: str, listing: Data
     """Load only the files still pending by ``listing``; their partitions are replaced whole."""
     raw = read_table(spark, data_dir, "station_days")
     pending = pending_resources(select_station_resources(spark, data_dir), listing)
-    sel = pending.select("resource_id", "dept_code", "span", "url")
-    loaded = load_files(spark, data_dir, raw, sel, target)
-    return IngestResult(target, file_status(raw, sel), loaded)
+    checked = check_files(raw, pending.select("resource_id", "dept_code", "span", "url"))
+    return IngestResult(target, checked.status, load_files(spark, data_dir, raw, checked, target))
 
 
 def superseded_outputs(selected: DataFrame, listing: DataFrame) -> DataFrame:

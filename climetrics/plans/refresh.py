@@ -5,8 +5,8 @@ into an existing observation table. Only partitions whose file was read
 successfully are replaced; older spans stay untouched; a stored span that a
 replaced wider span of the same department covers is retired so its rows do
 not count twice. The daily aggregates are then merged: only the (level, year)
-partitions holding a touched day are rewritten, from a staged copy, in one
-overwrite.
+partitions holding a touched day are written anew. Readers see each of the two
+tables change in one step.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from climetrics.operators.aggregate import DAILY_LEVELS, expand_levels
 from climetrics.operators.joins import join_on_keys
-from climetrics.plans.ingest import file_status, ingest, load_files, superseded_by
+from climetrics.plans.ingest import INGEST_STATUS_SQL, check_files, ingest, load_files, stored_codes, superseded_by
 from climetrics.plans.series import daily_aggregates, materialize_daily
 from climetrics.session import materialize, new_work_dir, write_completed
 from climetrics.sources.boundaries import load_boundaries
 from climetrics.sources.catalog import RECENT_SPAN_START, select_station_resources
 from climetrics.sources.projections import projection_rows, scenario_means
-from climetrics.sources.store import (partition_filter, read_daily, read_observations, stored_partitions,
-                                      write_daily, write_small_table)
+from climetrics.sources.store import (has_daily, read_daily, read_observations, stored_partitions, write_daily,
+                                      write_small_table)
 from climetrics.tables import SERIES_COLUMNS, read_table
 
 
@@ -44,40 +44,35 @@ def _zone_days_of(obs: DataFrame) -> DataFrame:
             .withColumnRenamed("obs_date", "period").distinct())
 
 
-def refresh(spark: SparkSession, data_dir: str, table: str, since: int = RECENT_SPAN_START,
-            track_days: bool = False) -> RefreshResult:
-    """Reload the recent station files into the observation table at ``table``.
+def reload_files(spark: SparkSession, data_dir: str, table: str, files: DataFrame, track_days: bool = False) -> RefreshResult:
+    """Read ``files`` again into the observation table at ``table``.
 
-    With ``track_days`` the zone-days whose rows changed (before or after) are
-    written to a small table below the shared folder and returned, for the
-    daily merge.
+    Only the partitions of files that can be read are replaced, and spans that
+    they cover are retired, all in one step. With ``track_days`` the zone-days whose
+    rows changed (before or after) are written to a small table below the shared
+    folder and returned, for the daily merge.
     """
     raw = read_table(spark, data_dir, "station_days")
-    light = select_station_resources(spark, data_dir, mode="light")
-    if since != RECENT_SPAN_START:
-        light = select_station_resources(spark, data_dir).where(F.col("start_year") >= since)
-    status = file_status(raw, light)
-    readable = (status.where(F.col("status") == "loaded")
-                .select("span", "dept_code").distinct().collect())
-    replaced = sorted({(r["span"], r["dept_code"]) for r in readable})
-    stored = sorted({*stored_partitions(spark, table), *replaced})
-    retired = superseded_by(stored, replaced)
+    checked = check_files(raw, files)
+    replaced = checked.partitions
+    retired = superseded_by({*stored_partitions(spark, table), *replaced}, replaced)
+    # Reads the version before the load, also after it.
+    before = read_observations(spark, table, partitions=replaced + retired)
+    load_files(spark, data_dir, raw, checked, table, retired)
     touched = None
     if track_days:
-        # Days of the rows about to be replaced or retired, kept before the overwrite.
+        after = read_observations(spark, table, partitions=replaced)
         days_path = new_work_dir(spark, "touched-days")
-        if replaced or retired:
-            (read_observations(spark, table).where(partition_filter(replaced + retired))
-             .transform(_zone_days_of)
-             .write.mode("overwrite").parquet(days_path))
-    load_files(spark, data_dir, raw, light, table)
-    if track_days:
-        new_days = (read_observations(spark, table).where(partition_filter(replaced))
-                    .transform(_zone_days_of))
-        if write_completed(spark, days_path):
-            new_days = new_days.unionByName(spark.read.schema(new_days.schema).parquet(days_path))
-        touched = new_days.distinct()
-    return RefreshResult(replaced, retired, status, touched)
+        _zone_days_of(before.unionByName(after)).write.parquet(days_path)
+        touched = spark.read.parquet(days_path)
+    return RefreshResult(replaced, retired, checked.status, touched)
+
+
+def refresh(spark: SparkSession, data_dir: str, table: str, since: int = RECENT_SPAN_START,
+            track_days: bool = False) -> RefreshResult:
+    """Reload the recent station files, those whose span starts in ``since`` or later (see :func:`reload_files`)."""
+    files = select_station_resources(spark, data_dir).where(F.col("start_year") >= since)
+    return reload_files(spark, data_dir, table, files, track_days)
 
 
 def refresh_recent_spans(spark: SparkSession, data_dir: str, table: str | None = None,
@@ -93,41 +88,41 @@ def refresh_recent_spans(spark: SparkSession, data_dir: str, table: str | None =
         table = new_work_dir(spark, "observations")
         ingest(spark, data_dir, table)
     daily_path = daily_path or f"{table}-daily"
-    has_daily = write_completed(spark, daily_path)
-    result = refresh(spark, data_dir, table, track_days=has_daily)
-    if has_daily:
-        merge_daily(spark, table, daily_path, result.touched_days)
-    else:
-        materialize_daily(spark, read_observations(spark, table), daily_path)
+    result = refresh(spark, data_dir, table, track_days=has_daily(spark, daily_path))
+    update_daily(spark, table, daily_path, result)
     write_small_table(result.status, f"{table}-status")
     return read_observations(spark, table)
 
 
+def update_daily(spark: SparkSession, table: str, daily_path: str, result: RefreshResult) -> None:
+    """Merge the days that a reload touched into the daily aggregates, or build these where there are none."""
+    if result.touched_days is None:
+        materialize_daily(spark, read_observations(spark, table), daily_path)
+    else:
+        merge_daily(spark, table, daily_path, result.touched_days)
+
+
 def merge_daily(spark: SparkSession, table: str, daily_path: str, touched_days: DataFrame) -> None:
     """Merge recomputed zone-days into the stored daily aggregates.
 
     Only touched zone-days (level, zone, period) are recomputed from the
     refreshed observation table; one that lost all its rows disappears, and
     every other row keeps its values. The (level, year) partitions that hold a
-    touched zone-day are staged, then replaced in a single overwrite.
+    touched zone-day are written anew and published together, in one step.
     """
     touched = materialize(touched_days.select("level", "zone", "period").distinct())
-    before = [tuple(r) for r in touched.select("level", F.year("period")).distinct().collect()]
-    if not before:
+    held = [tuple(r) for r in touched.select("level", F.year("period")).distinct().collect()]
+    if not held:
         return
-    years = sorted({year for _, year in before})
-    keys = ["level", "zone", "period"]
-    held = F.struct("level", F.year("period")).isin([F.struct(F.lit(lv), F.lit(y)) for lv, y in before])
-    kept = join_on_keys(read_daily(spark, daily_path, internal=True, start=f"{years[0]}-01-01", end=f"{years[-1]}-12-31")
-                        .where(held), touched, keys, "left_anti")
+    first, last = touched.agg(F.min("period"), F.max("period")).first()
+    keys, years = ["level", "zone", "period"], sorted({year for _, year in held})
+    in_held = F.struct("level", F.year("period")).isin([F.struct(F.lit(level), F.lit(year)) for level, year in held])
+    stored = read_daily(spark, daily_path, internal=True, start=f"{years[0]:04d}-01-01", end=f"{years[-1]:04d}-12-31")
+    kept = join_on_keys(stored.where(in_held), touched, keys, "left_anti")
     days = touched.select(F.col("period").alias("obs_date")).distinct()
-    obs = read_observations(spark, table).where(F.col("year").isin(years)).join(days, "obs_date", "left_semi")
+    obs = read_observations(spark, table, start=first, end=last).join(days, "obs_date", "left_semi")
     fresh = join_on_keys(daily_aggregates(obs), touched, keys, "left_semi")
-    stage = new_work_dir(spark, "daily-stage")
-    write_daily(kept.unionByName(fresh), stage)
-    staged = read_daily(spark, stage, internal=True)
-    after = {tuple(r) for r in staged.select("level", F.year("period")).distinct().collect()}
-    write_daily(staged, daily_path, dynamic=True, emptied=sorted(set(before) - after))
+    write_daily(kept.unionByName(fresh), daily_path, replaced=held)
 
 
 def upsert_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +136,41 @@ def upsert_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily(spark, daily_path)
 
 
+def republished_files(selected: DataFrame, pages: DataFrame, listing: DataFrame) -> DataFrame:
+    """Selected files that were published again after they had been stored, with both times.
+
+    ``listing`` is that of the output folder (path, size_bytes, modified_at), where a file is
+    stored as a non-empty ``meteo_<code>_<span>.parquet``. Of several copies the earliest
+    counts, and of several entries in the dataset listing the latest. Files without a
+    publication time are taken as unchanged.
+    """
+    expected = selected.select("*", F.explode(stored_codes(F.col("dept_code"))).alias("code")).withColumn(
+        "path", F.concat(F.lit("meteo_"), "code", F.lit("_"), "span", F.lit(".parquet")))
+    stored = (expected.join(listing.where("size_bytes > 0").select("path", "modified_at"), "path")
+              .groupBy(*selected.columns).agg(F.min("modified_at").alias("stored_at")))
+    published = (pages.select(F.inline("resources")).groupBy(F.col("id").alias("resource_id"))
+                 .agg(F.max("last_modified").alias("published_at")))
+    return stored.join(published, "resource_id").where("published_at > stored_at")
+
+
+def reload_republished_files(spark: SparkSession, data_dir: str, table: str | None = None,
+                             daily_path: str | None = None) -> DataFrame:
+    """Reload the stored station files that the publisher has replaced, with a row for each of them.
+
+    A file that can't be read leaves its partition in the observation ``table`` as it was; the
+    rest replace theirs in one step. Then the daily aggregates are merged, or built where there
+    are none. Without ``table`` a new one gets the reloaded files.
+    """
+    table = table or new_work_dir(spark, "observations")
+    daily_path = daily_path or f"{table}-daily"
+    stale = materialize(republished_files(select_station_resources(spark, data_dir), read_table(spark, data_dir, "resource_pages"),
+                                          read_table(spark, data_dir, "stored_files")))
+    result = reload_files(spark, data_dir, table, stale, track_days=has_daily(spark, daily_path))
+    update_daily(spark, table, daily_path, result)
+    return (stale.join(result.status.select("resource_id", "status", "rows_written"), "resource_id")
+            .select("resource_id", "dept_code", "span", "stored_at", "published_at", "status", "rows_written"))
+
+
 @dataclass
 class SessionData:
     """What a session opens: observations, daily aggregates, scenario means and boundaries."""
@@ -172,3 +202,20 @@ def initial_data_load(spark: SparkSession, data_dir: str, store: str | None = No
     """A session's first load; returns the daily aggregates."""
     store = store or new_work_dir(spark, "session")
     return open_session_data(spark, data_dir, store).daily.select(*SERIES_COLUMNS)
+
+
+# Reference SQL (DuckDB).
+
+REPUBLISHED_FILES_SQL = f"""
+WITH status AS ({INGEST_STATUS_SQL}),
+stored AS (SELECT s.resource_id, min(f.modified_at) AS stored_at
+           FROM status s JOIN stored_files f
+             ON f.size_bytes > 0 AND list_contains(CASE WHEN s.dept_code = '20'
+                  THEN ['meteo_2A_' || s.span || '.parquet', 'meteo_2B_' || s.span || '.parquet']
+                  ELSE ['meteo_' || s.dept_code || '_' || s.span || '.parquet'] END, f.path)
+           GROUP BY s.resource_id),
+published AS (SELECT r.id AS resource_id, max(r.last_modified) AS published_at
+              FROM (SELECT unnest(resources) AS r FROM resource_pages) GROUP BY r.id)
+SELECT resource_id, dept_code, span, stored_at, published_at, status, rows_written
+FROM status JOIN stored USING (resource_id) JOIN published USING (resource_id) WHERE published_at > stored_at
+"""

@@ -12,10 +12,10 @@ from climetrics.operators.aggregate import (DAILY_LEVELS, GRAINS, climate_series
                                             order_series, period_summary, rollup, station_history, station_window,
                                             zone_days)
 from climetrics.operators.records import period_records, record_cards
-from climetrics.session import materialize, new_work_dir, write_completed
+from climetrics.session import materialize, new_work_dir
 from climetrics.sources.geography import load_geography_reference
 from climetrics.sources.stations import CORSICA_NAME, dated_observations, observations
-from climetrics.sources.store import read_daily, write_daily
+from climetrics.sources.store import has_daily, read_daily, write_daily
 from climetrics.tables import GRAIN_SERIES_COLUMNS, SERIES_COLUMNS
 
 
@@ -28,9 +28,9 @@ def daily_aggregates(obs: DataFrame) -> DataFrame:
 def materialize_daily(spark: SparkSession, obs: DataFrame, path: str, force: bool = False) -> DataFrame:
     """The stored daily aggregates at ``path``, computed and stored first when absent.
 
-    A stored copy is reused only when its write completed (``_SUCCESS``).
+    A stored copy is reused only when it was stored whole.
     """
-    if force or not write_completed(spark, path):
+    if force or not has_daily(spark, path):
         write_daily(daily_aggregates(obs), path)
     return read_daily(spark, path, internal=True)
 

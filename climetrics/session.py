@@ -91,6 +91,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none where it doesn't exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath) if entry.isDirectory()] if fs.exists(hpath) else []
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file on the file system Spark reads from."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory())
+
+
 def write_completed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, os.path.join(path, "_SUCCESS"))

@@ -15,9 +15,12 @@ All of them return DataFrames in the shape of the corresponding input table
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +29,7 @@ from climetrics.operators.joins import bounded
 from climetrics.tables import SCHEMAS, STATION_DAY_COLUMNS
 
 DATE_COLUMNS = ("AAAAMMJJ", "DATE")
+HEADER_BYTES = 1 << 12
 
 
 @dataclass
@@ -35,44 +39,74 @@ class LandedStationRows:
     skipped: list[str]
 
 
+def _opened(path: str) -> pa.NativeFile:
+    """A landed file as a stream of its text, unpacked if its name ends in .gz."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file" or path.startswith("/"):
+        system, place = fs.LocalFileSystem(), "/" + (rest or path).lstrip("/")
+    else:
+        authority, _, name = rest.lstrip("/").partition("/")
+        system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+        place = f"{root.rstrip('/')}/{name}"
+    return system.open_input_stream(place, compression="gzip" if path.endswith(".gz") else None, buffer_size=HEADER_BYTES)
+
+
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first line of each file (path); nothing after it is read."""
+    for batch in batches:
+        lines = []
+        for path in batch.column(0).to_pylist():
+            line = b""
+            with _opened(path) as source:
+                while b"\n" not in line and (more := source.read(HEADER_BYTES)):
+                    line += more
+            lines.append(line.partition(b"\n")[0].decode("utf-8-sig", errors="replace").rstrip("\r"))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lines, pa.string())], ["file", "header"])
+
+
 def file_headers(spark: SparkSession, paths: Sequence[str] | str) -> list[tuple[str, str]]:
-    """(file, first line) of every landed text file.
+    """(file, first line) of every landed text file. Tasks open the files and stop after that line."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load(paths if isinstance(paths, str) else list(paths)).select("path"))
+    return [tuple(row) for row in files.mapInArrow(_first_lines, "file string, header string").collect()]
 
-    The first line is found by file, not by task, as a task may read many small
-    files. Each task sends one row per file.
-    """
-    lines = spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value",
-        F.monotonically_increasing_id().alias("line"))
-    firsts = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line"))
-    return [tuple(row) for row in firsts.collect()]
+
+def _unescaped(text: Column) -> Column:
+    """Text without percent escapes; a plus stays."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def with_listed_urls(rows: DataFrame, listing: DataFrame) -> DataFrame:
     """Landed station rows with the listed URL of their file as ``source_file``, which selections go by.
 
-    A landed file keeps the name at the end of its URL. Rows of files that the
-    listing doesn't have keep their path; of several URLs that end alike, the least counts.
+    A landed file keeps the name at the end of its URL. Rows that have a listed URL
+    already keep it, and those of files that the listing doesn't have keep their path; of
+    several URLs that end alike, the least counts.
     """
     def name(column: str) -> Column:
         return F.regexp_extract(column, r"([^/]+)$", 1)
 
-    listed = (listing.where("url IS NOT NULL").groupBy(name("url").alias("file_name"))
-              .agg(F.min("url").alias("listed_url")))
-    named = rows.withColumn("file_name", F.url_decode(F.replace(name("source_file"), F.lit("+"), F.lit("%2B"))))
-    joined = named.join(bounded(listed), "file_name", "left")
-    return joined.withColumn("source_file", F.coalesce("listed_url", "source_file")).select(*rows.columns)
+    urls = listing.where("url IS NOT NULL").select("url")
+    keys = (urls.select(F.col("url").alias("known_as"), "url")
+            .union(urls.groupBy(name("url")).agg(F.min("url"))).groupBy("known_as").agg(F.min("url").alias("listed_url")))
+    exact = keys.where("known_as = listed_url")
+    named = rows.join(bounded(exact), F.expr("source_file = known_as"), "left").drop("known_as").withColumnRenamed("listed_url", "own_url")
+    by_name = named.join(bounded(keys), _unescaped(name("source_file")) == F.col("known_as"), "left")
+    return by_name.withColumn("source_file", F.coalesce("own_url", "listed_url", "source_file")).select(*rows.columns)
 
 
 def _header_names(line: str, sep: str) -> list[str]:
-    return [name.strip().strip('"').lstrip("﻿") for name in line.split(sep)]
+    return [name.strip() for name in next(csv.reader([line], delimiter=sep), [])]
 
 
 def read_station_csv(spark: SparkSession, paths: Sequence[str] | str, sep: str = ";") -> LandedStationRows:
     """Landed daily station files as rows in the ``station_days`` shape (all text, with ``source_file``).
 
-    The date column is whichever of AAAAMMJJ and DATE comes first in a file's
-    header; a file with neither is skipped and reported.
+    The date is in AAAAMMJJ or DATE; of both in one file, the first in its header counts
+    where it isn't empty. A file with neither is skipped and reported. Fields may be quoted, with
+    a quote inside doubled, and then hold separators and line breaks; an empty field is
+    read as NULL. Files in folders named ``source_file=<url>``, as Spark partitions
+    them, have that URL as ``source_file``, others their path.
     """
     layouts: dict[tuple[str, ...], list[str]] = {}
     skipped = []
@@ -86,22 +120,17 @@ def read_station_csv(spark: SparkSession, paths: Sequence[str] | str, sep: str =
     parts = []
     for names, files in layouts.items():
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        # A file is read whole by one task, as a line break may belong to a field.
         df = (spark.read.schema(schema).option("header", True).option("sep", sep).option("encoding", "UTF-8")
-              .option("enforceSchema", False).csv(files))
-        upper = [n.upper() for n in names]
-        first_date = min((upper.index(d), d) for d in DATE_COLUMNS if d in upper)[1]
-        cols = []
-        for c in STATION_DAY_COLUMNS:
-            if c == "source_file":
-                cols.append(F.col("_metadata.file_path").alias(c))
-                continue
-            wanted = c.upper()
-            if wanted in DATE_COLUMNS and wanted != first_date:
-                cols.append(F.lit(None).cast("string").alias(c))
-            elif wanted in upper:
-                cols.append(F.col(f"`{names[upper.index(wanted)]}`").alias(c))
-            else:
-                cols.append(F.lit(None).cast("string").alias(c))
+              .option("multiLine", True).option("quote", '"').option("escape", '"').csv(files))
+        fields = {name.upper(): F.when(F.col(f"`{name}`") != "", F.col(f"`{name}`")) for name in reversed(names)}
+        dates = [name.upper() for name in names if name.upper() in DATE_COLUMNS]
+        if len(dates) > 1:
+            fields[dates[1]] = F.when(fields[dates[0]].isNull(), fields[dates[1]])
+        # Escaped once as a folder's name and once more as a path.
+        url = F.regexp_extract("_metadata.file_path", "/source_file=([^/]+)/", 1)
+        fields["SOURCE_FILE"] = F.when(url != "", _unescaped(_unescaped(url))).otherwise(F.col("_metadata.file_path"))
+        cols = [fields.get(c.upper(), F.lit(None).cast("string")).alias(c) for c in STATION_DAY_COLUMNS]
         parts.append(df.select(*cols))
     if not parts:
         return LandedStationRows(spark.createDataFrame([], SCHEMAS["station_days"]), skipped)

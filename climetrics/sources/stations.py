@@ -46,8 +46,8 @@ def selected_rows(raw: DataFrame, selected: DataFrame, skip_undated: bool = True
     return rows
 
 
-def clean_rows(rows: DataFrame, geography: DataFrame) -> DataFrame:
-    """Typed observations from stamped raw rows, with department and region names."""
+def clean_rows(rows: DataFrame, geography: DataFrame, *further: str) -> DataFrame:
+    """Typed observations from stamped raw rows, with department and region names, and ``further`` columns as they are."""
     obs_date = parse_date(date_text())
     typed = rows.select(
         F.col("nom_usuel").alias("station"),
@@ -59,14 +59,14 @@ def clean_rows(rows: DataFrame, geography: DataFrame) -> DataFrame:
         parse_decimal("rr").alias("rr"),
         F.year(obs_date).alias("year"),
         F.month(obs_date).alias("month"),
-        "dept_code", "span", "source_file",
+        "dept_code", "span", "source_file", *further,
     )
     enriched = typed.join(geography, "dept_code", "left")
     corsica = F.col("dept_code") == CORSICA_FILE_CODE
     return enriched.select(
         *[F.when(corsica, F.lit(CORSICA_NAME)).otherwise(F.col(c)).alias(c)
           if c in ("dept_name", "region_name") else F.col(c)
-          for c in OBSERVATION_COLUMNS]
+          for c in [*OBSERVATION_COLUMNS, *further]]
     )
 
 

@@ -10,8 +10,8 @@ not with the number of stations.
 
 Each micro-batch emits the zone-days it changed, with their absolute values,
 and merges them into the stored daily table: only the (level, year)
-partitions holding a changed zone-day are staged and replaced in one
-overwrite, so replaying a batch writes the same values again.
+partitions holding a changed zone-day are written anew and published in one
+step, so replaying a batch writes the same values again.
 """
 
 from __future__ import annotations
@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from climetrics.operators.aggregate import DAILY_LEVELS, expand_levels
 from climetrics.operators.joins import bounded, join_on_keys
-from climetrics.session import new_work_dir, write_completed
+from climetrics.session import new_work_dir
 from climetrics.sources.catalog import select_station_resources
 from climetrics.sources.geography import flatten_geography
 from climetrics.sources.stations import clean_rows
 from climetrics.sources.store import DAILY_COLUMNS, read_daily, write_daily
 from climetrics.streaming.sources import station_row_stream
-from climetrics.tables import SERIES_COLUMNS, read_table
+from climetrics.tables import SERIES_COLUMNS, read_table, table_path
 
 MEASURES = ("tm", "tn", "tx", "rr")
 
@@ -53,28 +53,19 @@ def daily_values(sums: DataFrame) -> DataFrame:
 def upsert_zone_days(spark: SparkSession, daily_path: str, fresh: DataFrame) -> None:
     """Replace (or add) the given zone-days in the stored daily table, touching only their partitions."""
     stage = new_work_dir(spark, "daily-upsert")
-    fresh.select(*DAILY_COLUMNS).write.mode("overwrite").parquet(stage)
+    fresh.select(*DAILY_COLUMNS).write.parquet(stage)
     changed = spark.read.parquet(stage)
-    years = sorted({(r["level"], r["year"]) for r in
-                    changed.select("level", F.year("period").alias("year")).distinct().collect()})
-    if not years:
+    held = [tuple(row) for row in changed.select("level", F.year("period")).distinct().collect()]
+    if not held:
         return
-    if not write_completed(spark, daily_path):
-        write_daily(changed, daily_path)
-        return
-    in_parts = F.lit(False)
-    for level, year in years:
-        in_parts = in_parts | ((F.col("level") == level) & (F.year("period") == year))
-    current = read_daily(spark, daily_path, internal=True).where(in_parts)
-    kept = join_on_keys(current, changed.select("level", "zone", "period"), ["level", "zone", "period"],
-                        "left_anti")
-    merged_path = new_work_dir(spark, "daily-merged")
-    write_daily(kept.unionByName(changed.select(*DAILY_COLUMNS)), merged_path)
-    write_daily(read_daily(spark, merged_path, internal=True), daily_path, dynamic=True)
+    in_held = F.struct("level", F.year("period")).isin([F.struct(F.lit(level), F.lit(year)) for level, year in held])
+    kept = join_on_keys(read_daily(spark, daily_path, internal=True).where(in_held),
+                        changed.select("level", "zone", "period"), ["level", "zone", "period"], "left_anti")
+    write_daily(kept.unionByName(changed), daily_path, replaced=held)
 
 
 def start_daily_aggregates(spark: SparkSession, data_dir: str, landing: str, daily_path: str, checkpoint: str,
-                           pattern: str = "station_days*.parquet", files_per_batch: int | None = None,
+                           pattern: str = "*.parquet", files_per_batch: int | None = None,
                            available_now: bool = True):
     """Start keeping the daily aggregates at ``daily_path`` current from rows landing in ``landing``."""
     selected = select_station_resources(spark, data_dir)
@@ -95,6 +86,6 @@ def stream_daily_aggregates(spark: SparkSession, data_dir: str, daily_path: str
     """Keep daily aggregates current from the station rows of ``data_dir`` read as a stream; return them."""
     root = new_work_dir(spark, "stream-daily")
     daily_path = daily_path or f"{root}/daily"
-    query = start_daily_aggregates(spark, data_dir, data_dir, daily_path, f"{root}/_checkpoint")
+    query = start_daily_aggregates(spark, data_dir, table_path(data_dir, "station_days"), daily_path, f"{root}/_checkpoint")
     query.awaitTermination()
     return read_daily(spark, daily_path).select(*SERIES_COLUMNS)

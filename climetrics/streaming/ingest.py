@@ -1,128 +1,64 @@
 """Continuous load of station rows into the observation table.
 
 Each micro-batch is stamped with its listed file (a join with the static
-station-file selection), cleaned by the batch rules and written with dynamic
-partition overwrite under a ``batch`` sub-partition of (span, dept_code). A
-batch replayed after a restart therefore replaces exactly what its first
-attempt wrote: no row is written twice and none is lost, and the stream's
-checkpoint keeps the progress.
+station-file selection), cleaned by the batch rules, and added to the table in one
+write and one step. A batch that is replayed after a restart finds itself added, or
+nothing of it: no row is written twice and none is lost, and the stream's
+checkpoint keeps the progress. The small files that batches leave are merged by
+``sources.store.compact_observations``.
 
 Rows of a file with no date column must not appear, but a stream cannot know
-that until the file's last row has arrived. Rows that carry a date text go to
-the table at once; rows without one are parked in a side table, and the
-observation table reads them only for files known to carry dates (files seen
-with a date text in any batch). Nothing is dropped for arriving late.
+that until the file's last row has arrived. Rows without a date text are therefore
+set apart, and the table's readers see them once another row of their file has
+one. Nothing is dropped for arriving late.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from climetrics.operators.joins import bounded
-from climetrics.session import new_work_dir, path_exists
+from climetrics.session import new_work_dir
 from climetrics.sources.catalog import select_station_resources
 from climetrics.sources.geography import flatten_geography
 from climetrics.sources.stations import clean_rows
+from climetrics.sources.store import append_observations, read_observations
 from climetrics.streaming.sources import station_row_stream
-from climetrics.tables import OBSERVATION_COLUMNS, OBSERVATIONS, read_table
-
-ROWS, PARKED, DATED, CHECKPOINT = "rows", "parked", "dated_files", "_checkpoint"
-
-
-@dataclass
-class StreamTarget:
-    """Folders of a continuously loaded observation table."""
-    path: str
-
-    @property
-    def rows(self) -> str:
-        return f"{self.path}/{ROWS}"
-
-    @property
-    def parked(self) -> str:
-        return f"{self.path}/{PARKED}"
+from climetrics.tables import read_table, table_path
 
-    @property
-    def dated(self) -> str:
-        return f"{self.path}/{DATED}"
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.path}/{CHECKPOINT}"
-
-
-def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
-
-
-def batch_writer(target: StreamTarget, selected: DataFrame, geography: DataFrame):
-    """The foreachBatch function: clean one micro-batch and write it idempotently under its batch id."""
+def batch_writer(table: str, selected: DataFrame, geography: DataFrame):
+    """The foreachBatch function: clean one micro-batch and add it to the table under its batch id."""
     sel = bounded(selected.select(F.col("url").alias("source_file"), "dept_code", "span"))
-    geo = geography
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is re-read from its files by each write (deterministic), which is cheaper
-        # than caching every text column of it.
-        needed = batch.select("source_file", "num_poste", "nom_usuel", "aaaammjj", "date", "tm", "tn", "tx", "rr")
-        stamped = needed.join(sel, "source_file").withColumn(
-            "_has_date", F.col("aaaammjj").isNotNull() | F.col("date").isNotNull())
-        tag = F.lit(int(batch_id)).alias("batch")
-        dated = stamped.where("_has_date")
-        _write_batch(clean_rows(dated, geo).select(*OBSERVATION_COLUMNS, tag), target.rows,
-                     ["span", "dept_code", "batch"])
-        _write_batch(clean_rows(stamped.where(~F.col("_has_date")), geo).select(*OBSERVATION_COLUMNS, tag),
-                     target.parked, ["batch"])
-        _write_batch(dated.select("source_file").distinct().select("source_file", tag), target.dated, ["batch"])
+        has_date = F.col("aaaammjj").isNotNull() | F.col("date").isNotNull()
+        rows = clean_rows(batch.join(sel, "source_file").withColumn("dated", has_date), geography, "dated")
+        append_observations(rows, table, f"batch-{batch_id}")
 
     return write
 
 
-def read_stream_observations(spark: SparkSession, path: str) -> DataFrame:
-    """The observation table a continuous load has built so far."""
-    target = StreamTarget(path)
-    schema = T.StructType(OBSERVATIONS.fields + [T.StructField("batch", T.LongType())])
-    parts = []
-    # Dynamic partition overwrite leaves no _SUCCESS marker at the root: test for the folders.
-    if path_exists(spark, target.rows):
-        parts.append(spark.read.schema(schema).parquet(target.rows).select(*OBSERVATION_COLUMNS))
-    if path_exists(spark, target.parked) and path_exists(spark, target.dated):
-        dated = spark.read.schema("source_file string, batch long").parquet(target.dated).select("source_file")
-        parked = spark.read.schema(schema).parquet(target.parked).join(dated.distinct(), "source_file", "left_semi")
-        parts.append(parked.select(*OBSERVATION_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], OBSERVATIONS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def start_station_ingest(spark: SparkSession, data_dir: str, landing: str, target: str,
-                         pattern: str = "station_days*.parquet", files_per_batch: int | None = None,
-                         available_now: bool = True):
-    """Start the continuous load of landed station rows from ``landing`` into ``target``.
+def start_station_ingest(spark: SparkSession, data_dir: str, landing: str, table: str, pattern: str = "*.parquet",
+                         files_per_batch: int | None = None, available_now: bool = True):
+    """Start the continuous load of landed station rows from ``landing`` into the observation table ``table``.
 
-    ``data_dir`` provides the static listing and geography. With
+    ``data_dir`` provides the static listing and geography. The table belongs to this
+    stream, whose progress is kept beside it, in a folder ending in ``-progress``. With
     ``available_now`` the query processes what has landed and stops.
     """
-    t = StreamTarget(target)
     selected = select_station_resources(spark, data_dir)
     geo = flatten_geography(read_table(spark, data_dir, "departments"))
     stream = station_row_stream(spark, landing, pattern, files_per_batch)
-    writer = (stream.writeStream.foreachBatch(batch_writer(t, selected, geo))
-              .option("checkpointLocation", t.checkpoint))
+    writer = (stream.writeStream.foreachBatch(batch_writer(table, selected, geo))
+              .option("checkpointLocation", f"{table}-progress"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def stream_station_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_station_ingest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Load the station rows of ``data_dir`` as a stream and return the observation table it builds."""
-    target = target or new_work_dir(spark, "stream-observations")
-    query = start_station_ingest(spark, data_dir, data_dir, target)
-    query.awaitTermination()
-    return read_stream_observations(spark, target)
+    table = table or new_work_dir(spark, "stream-observations")
+    start_station_ingest(spark, data_dir, table_path(data_dir, "station_days"), table).awaitTermination()
+    return read_observations(spark, table)

@@ -26,7 +26,7 @@ def test_ingest_writes_partitioned_table_and_rerun_changes_nothing(spark, sf_dir
     assert first.loaded_partitions
     got = read_observations(spark, target)
     assert_same_rows(got.toPandas(), duck.execute(OBSERVATIONS_SQL).df())
-    assert all(p.startswith("span=") for p, _ in _files(target) if not p.startswith("_"))
+    assert all("/span=" in p and "/dept_code=" in p for p, _ in _files(target) if p.endswith(".parquet") and not p.startswith("_"))
     before = _files(target)
     second = I.ingest(spark, sf_dir, target)
     assert second.loaded_partitions == []

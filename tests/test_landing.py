@@ -39,6 +39,17 @@ def test_station_csv_binds_columns_by_name(spark, scratch):
     assert rows["BRAVO2024-03-01"].source_file.endswith("b.csv.gz")
 
 
+def test_quoted_fields_keep_separators_quotes_and_line_breaks(spark, scratch):
+    # Names made up to hold whatever a field may hold.
+    names = ['A "B"; C\nD', "  padded  ", "plain", "\r\n", '"']
+    lines = "".join('01;"{}";20240101;\n'.format(name.replace('"', '""')) for name in names)
+    with gzip.open(f"{scratch}/a.csv.gz", "wb") as f:
+        f.write(("\ufeff\"NUM_POSTE\";NOM_USUEL;AAAAMMJJ;RR\n" + lines).encode())
+    rows = L.read_station_csv(spark, f"{scratch}/a.csv.gz").rows.collect()
+    assert sorted(row.nom_usuel for row in rows) == sorted(names)
+    assert {(row.num_poste, row.aaaammjj, row.rr) for row in rows} == {("01", "20240101", None)}
+
+
 def test_station_csv_round_trip_of_table_rows(spark, small_dir, scratch):
     raw = read_table(spark, small_dir, "station_days")
     files = [r.source_file for r in raw.select("source_file").distinct().orderBy("source_file").limit(3).collect()]

@@ -11,9 +11,10 @@ import pytest
 from climetrics.operators.aggregate import filter_zone, zone_days
 from climetrics.operators.snapshot import EmptySnapshotError, check_snapshot, territory_rows
 from climetrics.plans import refresh as R
-from climetrics.plans.ingest import ingest, ingest_landed_files
+from climetrics.plans.ingest import ingest, ingest_landed_files, update_store
 from climetrics.plans.series import EmptySeriesError, check_series, daily_aggregates, materialize_daily, series_window
 from climetrics.sources.store import read_daily, read_observations, retire_partitions, stored_partitions
+from climetrics.streaming.ingest import stream_station_ingest
 from climetrics.tables import SCHEMAS, SERIES_COLUMNS, read_table
 from tests.helpers import assert_same_rows
 
@@ -29,7 +30,8 @@ def _inputs(spark, small_dir, path, files):
     spark.createDataFrame([(1, 50, "d", resources)], SCHEMAS["resource_pages"]).write.parquet(f"{path}/resource_pages.parquet")
     spark.createDataFrame([tuple(row.get(c) for c in SCHEMAS["station_days"].names) for row in rows],
                           SCHEMAS["station_days"]).write.parquet(f"{path}/station_days.parquet")
-    read_table(spark, small_dir, "departments").write.parquet(f"{path}/departments.parquet")
+    for name in ("departments", "projection_rows", "boundaries"):
+        read_table(spark, small_dir, name).write.parquet(f"{path}/{name}.parquet")
     return path
 
 
@@ -37,14 +39,31 @@ def _days(spark, table):
     return sorted((r["dept_code"], str(r["obs_date"]), r["tm"]) for r in read_observations(spark, table).collect())
 
 
-def test_widened_span_replaces_the_narrow_one_on_an_ordinary_load(spark, small_dir, scratch):
-    narrow = _inputs(spark, small_dir, f"{scratch}/a", {("01", "1950-2023"): [("20230105", 3.0)]})
-    wide = _inputs(spark, small_dir, f"{scratch}/b", {("01", "1950-2024"): [("20230105", 3.0), ("20240105", 4.0)]})
-    table = f"{scratch}/obs"
-    ingest(spark, narrow, table)
-    ingest(spark, wide, table)
-    assert _days(spark, table) == [("01", "2023-01-05", 3.0), ("01", "2024-01-05", 4.0)]
-    assert not ingest(spark, wide, table).loaded_partitions
+def test_overlapping_spans_keep_all_rows_on_a_load(spark, small_dir, scratch):
+    data = _inputs(spark, small_dir, f"{scratch}/a", {("01", "2000-2023"): [("20230105", 3.0), ("20000105", 1.0)],
+                                                      ("01", "1950-2024"): [("20230105", 3.0), ("19500105", 0.0)]})
+    expected = [("01", "1950-01-05", 0.0), ("01", "2000-01-05", 1.0), ("01", "2023-01-05", 3.0), ("01", "2023-01-05", 3.0)]
+    ingest(spark, data, f"{scratch}/obs")
+    assert _days(spark, f"{scratch}/obs") == expected
+    stream_station_ingest(spark, data, f"{scratch}/streamed")
+    assert _days(spark, f"{scratch}/streamed") == expected
+    assert R.open_session_data(spark, data, f"{scratch}/session").daily.count() == 9
+
+
+def test_update_replaces_covered_spans_of_files_that_load(spark, small_dir, scratch):
+    """Department 01 gets a wider span; that of 02 has no date column, and 03's narrow span is stored for the first time."""
+    old = {("01", "1950-2023"): [("20230105", 3.0)], ("02", "1950-2023"): [("20230105", 5.0)]}
+    new = {("01", "1950-2024"): [("20230105", 3.5), ("20240105", 4.0)], ("02", "1950-2024"): [(None, 9.0)],
+           ("03", "2000-2023"): [("20230105", 7.0)], ("03", "1950-2024"): [("20230105", 7.0)]}
+    table, listing = f"{scratch}/obs", _inputs(spark, small_dir, f"{scratch}/b", new)
+    ingest(spark, _inputs(spark, small_dir, f"{scratch}/a", old), table)
+    expected = [("01", "2023-01-05", 3.5), ("01", "2024-01-05", 4.0), ("02", "2023-01-05", 5.0), ("03", "2023-01-05", 7.0)]
+    for _ in range(2):
+        update_store(spark, listing, table)
+        assert _days(spark, table) == expected
+        assert not ingest(spark, listing, table).loaded_partitions
+    status = {tuple(row) for row in spark.read.parquet(f"{table}-status").select("dept_code", "span", "status").collect()}
+    assert ("02", "1950-2024", "no_date_column") in status and len(status) == 4
 
 
 def test_overlapping_spans_in_one_refresh_count_once(spark, small_dir, scratch):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from climetrics.plans.series import build_daily_aggregates
 from climetrics.sources.stations import observations
+from climetrics.sources.store import read_observations
 from climetrics.streaming import aggregates as A
 from climetrics.streaming import ingest as S
 from climetrics.tables import SERIES_COLUMNS, read_table
@@ -43,7 +44,7 @@ def test_stream_ingest_equals_batch_load_with_restart(spark, small_dir, scratch,
         shutil.copy(f"{p}/{f}", f"{landing}/station_days-{i}.parquet")
     S.start_station_ingest(spark, small_dir, landing, target, files_per_batch=1).awaitTermination()
     S.start_station_ingest(spark, small_dir, landing, target, files_per_batch=1).awaitTermination()
-    got = S.read_stream_observations(spark, target).toPandas()
+    got = read_observations(spark, target).toPandas()
     assert_same_rows(got, expected_obs)
 
 
@@ -51,6 +52,14 @@ def test_registered_stream_ingest(spark, small_dir, expected_obs):
     assert_same_rows(S.stream_station_ingest(spark, small_dir).toPandas(), expected_obs)
 
 
+def test_streams_read_a_folder_of_part_files(spark, small_dir, scratch, expected_obs):
+    for name in ("resource_pages", "departments"):
+        read_table(spark, small_dir, name).write.parquet(f"{scratch}/{name}.parquet")
+    read_table(spark, small_dir, "station_days").repartition(5).write.parquet(f"{scratch}/station_days.parquet")
+    assert_same_rows(S.stream_station_ingest(spark, scratch).toPandas(), expected_obs)
+    assert_same_rows(A.stream_daily_aggregates(spark, scratch).toPandas(), build_daily_aggregates(spark, small_dir).toPandas())
+
+
 def test_stream_aggregates_equal_batch_with_late_rows(spark, small_dir, scratch):
     import os
     import shutil
