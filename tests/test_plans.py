@@ -29,8 +29,9 @@ def test_snapshot_on_stored_daily_prunes_and_pushes_down(spark, obs, scratch):
     path = f"{scratch}/daily"
     materialize_daily(spark, obs, path)
     days = read_daily(spark, path, internal=True, start="2025-07-01", end="2025-07-31")
-    text = plan(SN.territory_snapshot(days, ["region", "department"], "2025-07-15", "month"))
-    assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text
+    snapshot = SN.territory_snapshot(days, ["region", "department"], "2025-07-15", "month")
+    text = plan(snapshot)
+    assert days.inputFiles() and all("/year=2025/" in name for name in days.inputFiles())
     assert "PushedFilters: [IsNotNull(period), GreaterThanOrEqual(period,2025-07-01)" in text
     assert "level" in text.split("PartitionFilters:")[1].split("\n")[0]
 
