@@ -21,6 +21,8 @@ LEVELS = ("national", "region", "department", "station")
 DAILY_LEVELS = ("national", "region", "department")
 GRAINS = ("day", "month", "year")
 NATIONAL_ZONE = "ALL"
+# Measures of an observation and the names of their daily means.
+DAILY_MEANS = {"tm": "temp_mean", "tn": "temp_min", "tx": "temp_max", "rr": "rain"}
 
 _ZONE_OF_LEVEL = {
     "national": lambda station_col: F.lit(NATIONAL_ZONE),
@@ -59,18 +61,25 @@ def zone_days(obs: DataFrame, levels: Sequence[str] = DAILY_LEVELS, station_col:
     Rows without a date are left out; a NULL zone name is a zone of its own.
     """
     _check(levels, LEVELS, "level")
-    dated = obs.where(F.col("obs_date").isNotNull())
-    names = {"tm": "temp_mean", "tn": "temp_min", "tx": "temp_max", "rr": "rain"}
-    if "station" in levels:  # nearly every row is a station-day of its own
-        rows = expand_levels(dated, levels, station_col=station_col)
-        means = [F.avg(m).alias(name) for m, name in names.items()]
-    else:
-        # Departments' sums and counts first: the levels are made of few rows.
-        areas = [c for c, needed in (("region_name", "region"), ("dept_name", "department")) if needed in levels]
-        sums = dated.groupBy("obs_date", *areas).agg(*(F.sum(m).alias(f"{m}_sum") for m in names),
-                                                     *(F.count(m).alias(f"{m}_count") for m in names))
-        rows = expand_levels(sums, levels, [f"{m}_{part}" for m in names for part in ("sum", "count")])
-        means = [F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_count")).alias(name) for m, name in names.items()]
+    if "station" not in levels:  # departments' sums and counts first: the levels are made of few rows
+        return zone_days_of_sums(area_sums(obs, levels), levels)
+    # Nearly every row is a station-day of its own.
+    rows = expand_levels(obs.where(F.col("obs_date").isNotNull()), levels, station_col=station_col)
+    return (rows.groupBy("level", "zone", F.col("obs_date").alias("period"))
+            .agg(*[F.avg(m).alias(name) for m, name in DAILY_MEANS.items()]))
+
+
+def area_sums(obs: DataFrame, levels: Sequence[str] = DAILY_LEVELS, keys: Sequence[str] = ()) -> DataFrame:
+    """Sum and count of each measure per day and area, and per ``keys``. Sums of separate rows can be added."""
+    areas = [c for c, needed in (("region_name", "region"), ("dept_name", "department")) if needed in levels]
+    return (obs.where(F.col("obs_date").isNotNull()).groupBy(*keys, "obs_date", *areas)
+            .agg(*(F.sum(m).alias(f"{m}_sum") for m in DAILY_MEANS), *(F.count(m).alias(f"{m}_count") for m in DAILY_MEANS)))
+
+
+def zone_days_of_sums(sums: DataFrame, levels: Sequence[str] = DAILY_LEVELS) -> DataFrame:
+    """The rows of :func:`zone_days` from those of :func:`area_sums`."""
+    rows = expand_levels(sums, levels, [f"{m}_{part}" for m in DAILY_MEANS for part in ("sum", "count")])
+    means = [F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_count")).alias(name) for m, name in DAILY_MEANS.items()]
     return rows.groupBy("level", "zone", F.col("obs_date").alias("period")).agg(*means)
 
 

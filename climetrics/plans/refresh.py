@@ -4,8 +4,8 @@ A refresh reloads the recent station files (spans starting in 2025 or later)
 into an existing observation table. Only partitions whose file was read
 successfully are replaced; older spans stay untouched; a stored span that a
 replaced wider span of the same department covers is retired so its rows do
-not count twice. The daily aggregates are then merged: only the (level, year)
-partitions holding a touched day are written anew. Readers see each of the two
+not count twice. The daily aggregates are then merged: only the years that the
+replaced partitions have days in are added up anew, from stored sums. Readers see each of the two
 tables change in one step.
 """
 
@@ -16,16 +16,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climetrics.operators.aggregate import DAILY_LEVELS, expand_levels
-from climetrics.operators.joins import join_on_keys
+from climetrics.operators.aggregate import DAILY_LEVELS, zone_days_of_sums
 from climetrics.plans.ingest import INGEST_STATUS_SQL, check_files, ingest, load_files, stored_codes, superseded_by
-from climetrics.plans.series import daily_aggregates, materialize_daily
+from climetrics.plans.series import daily_aggregates_of, materialize_daily
 from climetrics.session import materialize, new_work_dir, write_completed
 from climetrics.sources.boundaries import load_boundaries
 from climetrics.sources.catalog import RECENT_SPAN_START, select_station_resources
+from climetrics.sources.daily_sums import prepare_sums, read_sums
 from climetrics.sources.projections import projection_rows, scenario_means
 from climetrics.sources.store import (has_daily, read_daily, read_observations, stored_partitions, write_daily,
                                       write_small_table)
+from climetrics.sources.versions import latest_version, publish
 from climetrics.tables import SERIES_COLUMNS, read_table
 
 
@@ -35,44 +36,26 @@ class RefreshResult:
     replaced: list
     retired: list
     status: DataFrame
-    touched_days: DataFrame | None
 
 
-def _zone_days_of(obs: DataFrame) -> DataFrame:
-    """The zone-days (level, zone, period) that these observations count in."""
-    return (expand_levels(obs.where(F.col("obs_date").isNotNull()), DAILY_LEVELS, [])
-            .withColumnRenamed("obs_date", "period").distinct())
-
-
-def reload_files(spark: SparkSession, data_dir: str, table: str, files: DataFrame, track_days: bool = False) -> RefreshResult:
+def reload_files(spark: SparkSession, data_dir: str, table: str, files: DataFrame) -> RefreshResult:
     """Read ``files`` again into the observation table at ``table``.
 
     Only the partitions of files that can be read are replaced, and spans that
-    they cover are retired, all in one step. With ``track_days`` the zone-days whose
-    rows changed (before or after) are written to a small table below the shared
-    folder and returned, for the daily merge.
+    they cover are retired, all in one step.
     """
     raw = read_table(spark, data_dir, "station_days")
     checked = check_files(raw, files)
     replaced = checked.partitions
     retired = superseded_by({*stored_partitions(spark, table), *replaced}, replaced)
-    # Reads the version before the load, also after it.
-    before = read_observations(spark, table, partitions=replaced + retired)
     load_files(spark, data_dir, raw, checked, table, retired)
-    touched = None
-    if track_days:
-        after = read_observations(spark, table, partitions=replaced)
-        days_path = new_work_dir(spark, "touched-days")
-        _zone_days_of(before.unionByName(after)).write.parquet(days_path)
-        touched = spark.read.parquet(days_path)
-    return RefreshResult(replaced, retired, checked.status, touched)
+    return RefreshResult(replaced, retired, checked.status)
 
 
-def refresh(spark: SparkSession, data_dir: str, table: str, since: int = RECENT_SPAN_START,
-            track_days: bool = False) -> RefreshResult:
+def refresh(spark: SparkSession, data_dir: str, table: str, since: int = RECENT_SPAN_START) -> RefreshResult:
     """Reload the recent station files, those whose span starts in ``since`` or later (see :func:`reload_files`)."""
     files = select_station_resources(spark, data_dir).where(F.col("start_year") >= since)
-    return reload_files(spark, data_dir, table, files, track_days)
+    return reload_files(spark, data_dir, table, files)
 
 
 def refresh_recent_spans(spark: SparkSession, data_dir: str, table: str | None = None,
@@ -88,51 +71,43 @@ def refresh_recent_spans(spark: SparkSession, data_dir: str, table: str | None =
         table = new_work_dir(spark, "observations")
         ingest(spark, data_dir, table)
     daily_path = daily_path or f"{table}-daily"
-    result = refresh(spark, data_dir, table, track_days=has_daily(spark, daily_path))
-    update_daily(spark, table, daily_path, result)
+    result = refresh(spark, data_dir, table)
+    update_daily(spark, table, daily_path)
     write_small_table(result.status, f"{table}-status")
     return read_observations(spark, table)
 
 
-def update_daily(spark: SparkSession, table: str, daily_path: str, result: RefreshResult) -> None:
-    """Merge the days that a reload touched into the daily aggregates, or build these where there are none."""
-    if result.touched_days is None:
-        materialize_daily(spark, read_observations(spark, table), daily_path)
-    else:
-        merge_daily(spark, table, daily_path, result.touched_days)
-
-
-def merge_daily(spark: SparkSession, table: str, daily_path: str, touched_days: DataFrame) -> None:
-    """Merge recomputed zone-days into the stored daily aggregates.
+def update_daily(spark: SparkSession, table: str, daily_path: str) -> None:
+    """Bring the daily aggregates at ``daily_path`` up to date with the observation table.
 
-    Only touched zone-days (level, zone, period) are recomputed from the
-    refreshed observation table; one that lost all its rows disappears, and
-    every other row keeps its values. The (level, year) partitions that hold a
-    touched zone-day are written anew and published together, in one step.
+    Sums of each day, department and span are kept beside them (ending in ``-sums``).
+    Only observation partitions that have changed are read; the years in which their
+    sums have days, before or after, are added up anew and published in one step.
+    Without these sums the whole table is built. The sums are published last, so a
+    job that stops in between is caught up by the next one.
     """
-    touched = materialize(touched_days.select("level", "zone", "period").distinct())
-    held = [tuple(r) for r in touched.select("level", F.year("period")).distinct().collect()]
-    if not held:
-        return
-    first, last = touched.agg(F.min("period"), F.max("period")).first()
-    keys, years = ["level", "zone", "period"], sorted({year for _, year in held})
-    in_held = F.struct("level", F.year("period")).isin([F.struct(F.lit(level), F.lit(year)) for level, year in held])
-    stored = read_daily(spark, daily_path, internal=True, start=f"{years[0]:04d}-01-01", end=f"{years[-1]:04d}-12-31")
-    kept = join_on_keys(stored.where(in_held), touched, keys, "left_anti")
-    days = touched.select(F.col("period").alias("obs_date")).distinct()
-    obs = read_observations(spark, table, start=first, end=last).join(days, "obs_date", "left_semi")
-    fresh = join_on_keys(daily_aggregates(obs), touched, keys, "left_semi")
-    write_daily(kept.unionByName(fresh), daily_path, replaced=held)
+    sums_path = f"{daily_path}-sums"
+    known = has_daily(spark, daily_path) and latest_version(spark, sums_path) is not None
+    update = prepare_sums(spark, table, sums_path)
+    if not known:
+        write_daily(daily_aggregates_of(zone_days_of_sums(read_sums(spark, sums_path, update.parts))), daily_path)
+    elif update.changed:
+        year = F.year("obs_date")
+        years = sorted(row[0] for row in read_sums(spark, sums_path, update.changed).select(year).distinct().collect())
+        sums = read_sums(spark, sums_path, update.parts, f"{years[0]:04d}-01-01", f"{years[-1]:04d}-12-31").where(year.isin(years))
+        write_daily(daily_aggregates_of(zone_days_of_sums(sums)), daily_path,
+                    replaced=[(level, year) for level in DAILY_LEVELS for year in years])
+    if update.changed or not known:
+        publish(spark, sums_path, update.parts)
 
 
 def upsert_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build observations and daily aggregates, refresh the recent spans, merge, and return the merged table."""
-    table = new_work_dir(spark, "observations")
-    daily_path = new_work_dir(spark, "daily")
+    table, daily_path = new_work_dir(spark, "observations"), new_work_dir(spark, "daily")
     ingest(spark, data_dir, table)
-    materialize_daily(spark, read_observations(spark, table), daily_path)
-    result = refresh(spark, data_dir, table, track_days=True)
-    merge_daily(spark, table, daily_path, result.touched_days)
+    update_daily(spark, table, daily_path)
+    refresh(spark, data_dir, table)
+    update_daily(spark, table, daily_path)
     return read_daily(spark, daily_path)
 
 
@@ -165,8 +140,8 @@ def reload_republished_files(spark: SparkSession, data_dir: str, table: str | No
     daily_path = daily_path or f"{table}-daily"
     stale = materialize(republished_files(select_station_resources(spark, data_dir), read_table(spark, data_dir, "resource_pages"),
                                           read_table(spark, data_dir, "stored_files")))
-    result = reload_files(spark, data_dir, table, stale, track_days=has_daily(spark, daily_path))
-    update_daily(spark, table, daily_path, result)
+    result = reload_files(spark, data_dir, table, stale)
+    update_daily(spark, table, daily_path)
     return (stale.join(result.status.select("resource_id", "status", "rows_written"), "resource_id")
             .select("resource_id", "dept_code", "span", "stored_at", "published_at", "status", "rows_written"))
 

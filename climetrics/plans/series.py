@@ -13,6 +13,7 @@ from climetrics.operators.aggregate import (DAILY_LEVELS, GRAINS, climate_series
                                             zone_days)
 from climetrics.operators.records import period_records, record_cards
 from climetrics.session import materialize, new_work_dir
+from climetrics.sources.archive import read_station_archive, write_station_archive
 from climetrics.sources.geography import load_geography_reference
 from climetrics.sources.stations import CORSICA_NAME, dated_observations, observations
 from climetrics.sources.store import has_daily, read_daily, write_daily
@@ -21,7 +22,11 @@ from climetrics.tables import GRAIN_SERIES_COLUMNS, SERIES_COLUMNS
 
 def daily_aggregates(obs: DataFrame) -> DataFrame:
     """Daily series of the nation, every region and every department, with the rain-day flag."""
-    days = zone_days(obs, DAILY_LEVELS)
+    return daily_aggregates_of(zone_days(obs, DAILY_LEVELS))
+
+
+def daily_aggregates_of(days: DataFrame) -> DataFrame:
+    """Zone-days in the form in which they are stored."""
     return daily_series(days, extra=[F.col("rain").isNotNull().cast("long").alias("rain_days")])
 
 
@@ -149,8 +154,13 @@ def zone_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw daily readings per station name, with their monthly and yearly roll-up."""
-    return station_history(dated_observations(spark, data_dir)).select(*GRAIN_SERIES_COLUMNS)
+    """Raw daily readings per station name, with their monthly and yearly roll-up.
+
+    The readings are stored by station first, so that they are parsed once for all grains.
+    """
+    archive = new_work_dir(spark, "stations")
+    write_station_archive(dated_observations(spark, data_dir), archive)
+    return station_history(read_station_archive(spark, archive)).select(*GRAIN_SERIES_COLUMNS)
 
 
 def station_period_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ their own (``dated=false``): they count once their file is known to carry dates.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import math
 from collections.abc import Iterable
 
@@ -80,6 +81,15 @@ def stored_partitions(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     return sorted({_partition(part) for part in all_parts(spark, path) if not part.retired})
 
 
+def partition_states(spark: SparkSession, path: str) -> dict[tuple[str, str], str]:
+    """A short text for each partition with dated rows that readers see; it changes whenever the partition is written."""
+    folders: dict[tuple[str, str], list[str]] = {}
+    for part in all_parts(spark, path):
+        if not part.retired:
+            folders.setdefault(_partition(part), []).append(part.folder if part.first_day else "")
+    return {key: hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()[:16] for key, names in folders.items() if any(names)}
+
+
 def retired_partitions(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """Partitions that a wider span replaced."""
     return sorted({_partition(part) for part in all_parts(spark, path) if part.retired})

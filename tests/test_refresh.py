@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from climetrics.plans import refresh as R
 from climetrics.plans.ingest import ingest
-from climetrics.plans.series import daily_aggregates, materialize_daily
+from climetrics.plans.series import daily_aggregates
 from climetrics.sources.store import read_daily, read_observations, stored_partitions, write_observations
 from climetrics.tables import SERIES_COLUMNS, read_table
 from tests.helpers import assert_same_rows
@@ -53,15 +53,15 @@ def test_refresh_and_merge_equal_a_rebuild(spark, sf_dir, scratch):
     code = recent.select("dept_code").first()["dept_code"]
     write_observations(recent.where(F.col("dept_code") == code).withColumn("span", F.lit("2025-2025")), table)
     assert ("2025-2025", code) in stored_partitions(spark, table)
-    materialize_daily(spark, read_observations(spark, table), daily_path)
-    result = R.refresh(spark, sf_dir, table, track_days=True)
+    R.update_daily(spark, table, daily_path)
+    result = R.refresh(spark, sf_dir, table)
     assert ("2025-2025", code) in result.retired
     assert ("2025-2025", code) not in stored_partitions(spark, table)
     # The refreshed table equals a load of the current inputs from scratch.
     rebuilt = f"{scratch}/rebuilt"
     ingest(spark, sf_dir, rebuilt)
     assert_same_rows(read_observations(spark, table).toPandas(), read_observations(spark, rebuilt).toPandas())
-    R.merge_daily(spark, table, daily_path, result.touched_days)
+    R.update_daily(spark, table, daily_path)
     expected = daily_aggregates(read_observations(spark, rebuilt)).select(*SERIES_COLUMNS)
     assert_same_rows(read_daily(spark, daily_path).toPandas(), expected.toPandas())
 

@@ -12,7 +12,7 @@ from climetrics.operators.aggregate import filter_zone, zone_days
 from climetrics.operators.snapshot import EmptySnapshotError, check_snapshot, territory_rows
 from climetrics.plans import refresh as R
 from climetrics.plans.ingest import ingest, ingest_landed_files, update_store
-from climetrics.plans.series import EmptySeriesError, check_series, daily_aggregates, materialize_daily, series_window
+from climetrics.plans.series import EmptySeriesError, check_series, daily_aggregates, series_window
 from climetrics.sources.store import read_daily, read_observations, retire_partitions, stored_partitions
 from climetrics.streaming.ingest import stream_station_ingest
 from climetrics.tables import SCHEMAS, SERIES_COLUMNS, read_table
@@ -93,9 +93,9 @@ def test_merge_drops_years_that_lost_their_rows(spark, small_dir, scratch, left)
     new = {**old, ("01", "2025-2026"): [("20260101", 4.5)], **left}
     table, daily = f"{scratch}/obs", f"{scratch}/daily"
     ingest(spark, _inputs(spark, small_dir, f"{scratch}/a", old), table)
-    materialize_daily(spark, read_observations(spark, table), daily)
-    result = R.refresh(spark, _inputs(spark, small_dir, f"{scratch}/b", new), table, track_days=True)
-    R.merge_daily(spark, table, daily, result.touched_days)
+    R.update_daily(spark, table, daily)
+    R.refresh(spark, _inputs(spark, small_dir, f"{scratch}/b", new), table)
+    R.update_daily(spark, table, daily)
     expected = daily_aggregates(read_observations(spark, table)).select(*SERIES_COLUMNS).toPandas()
     assert 2025 not in {day.year for day in expected["period"]}
     assert_same_rows(read_daily(spark, daily).toPandas(), expected)
