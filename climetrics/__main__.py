@@ -9,12 +9,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from climetrics.plans import ingest, projections, refresh, series, snapshots, trends
+from climetrics.plans import climate, ingest, projections, refresh, series, snapshots, trends
 from climetrics.session import build_session
 from climetrics.sources import boundaries, catalog, geography
 from climetrics.streaming import aggregates, ingest as stream_ingest
 
-MODULES = [catalog, geography, boundaries, ingest, series, projections, snapshots, refresh, trends, stream_ingest,
+MODULES = [catalog, geography, boundaries, ingest, series, projections, snapshots, refresh, trends, climate, stream_ingest,
            aggregates]
 
 
