@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climetrics.operators import calibration as C
 from climetrics.operators.aggregate import DAILY_LEVELS, climate_series
+from climetrics.operators.local_zones import ZONE, align_local_means, local_means
 from climetrics.session import materialize, new_work_dir
-from climetrics.sources.projections import label_mapping, projection_rows, scenario_means
+from climetrics.sources.boundaries import load_boundaries
+from climetrics.sources.projections import SCENARIO_SQL, YEAR_SQL, label_mapping, projection_rows, scenario_means
 from climetrics.sources.stations import dated_observations
 from climetrics.sources.store import write_small_table
 
@@ -72,6 +74,14 @@ def warming_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.warming_extremes(C.warming_outlook(cal, means))
 
 
+def local_projections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenario temperatures of each region and department from the grid points inside it, aligned with its observed history."""
+    zones = load_boundaries(spark, data_dir).select(*ZONE, "geometry")
+    means = materialize(local_means(projection_rows(spark, data_dir), zones))
+    calibration = C.zone_calibration(annual_series(spark, data_dir), means)
+    return align_local_means(means, calibration)
+
+
 # Reference SQL (DuckDB).
 
 def _calibration_sql() -> str:
@@ -126,3 +136,29 @@ SELECT level, scenario, max(CASE WHEN hi = 1 THEN zone END) AS max_zone, max(del
        count(*) FILTER (WHERE warming_class = 'low') AS n_low
 FROM r GROUP BY level, scenario
 """
+
+# Each point against every edge of every boundary.
+LOCAL_PROJECTIONS_SQL = f"""WITH {_calibration_sql()},
+zone AS (SELECT DISTINCT CASE layer WHEN 'regions' THEN 'region' ELSE 'department' END AS level, properties.nom AS zone,
+                properties.code AS zone_code, geometry FROM boundaries),
+poly AS (SELECT level, zone, zone_code, unnest(CASE json_extract_string(geometry, '$.type')
+           WHEN 'Polygon' THEN [CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])]
+           WHEN 'MultiPolygon' THEN CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]) END) AS rings FROM zone),
+ring AS (SELECT * EXCLUDE (rings), unnest(rings) AS r FROM (SELECT *, row_number() OVER () AS polygon FROM poly)),
+edge AS (SELECT * EXCLUDE (r, i), r[i][1] AS x1, r[i][2] AS y1, r[i % len(r) + 1][1] AS x2, r[i % len(r) + 1][2] AS y2
+         FROM (SELECT *, unnest(range(1, len(r) + 1)) AS i FROM ring)),
+hit AS (SELECT longitude, latitude, level, zone, zone_code, polygon FROM (SELECT DISTINCT longitude, latitude FROM projection_rows), edge
+        WHERE (y1 > latitude) <> (y2 > latitude) AND longitude < x1 + (latitude - y1) / (y2 - y1) * (x2 - x1)
+        GROUP BY ALL HAVING count(*) % 2 = 1),
+held AS (SELECT DISTINCT longitude, latitude, level, zone, zone_code FROM hit),
+m AS (SELECT h.level, h.zone, h.zone_code, p.scenario, p.year, count(DISTINCT point_id) AS n_points,
+             avg(temp_moy) AS t, avg(temp_min) AS lo, avg(temp_max) AS hi
+      FROM (SELECT *, {SCENARIO_SQL} AS scenario, {YEAR_SQL} AS year FROM projection_rows) p JOIN held h USING (longitude, latitude)
+      WHERE p.year IS NOT NULL GROUP BY ALL),
+ref AS (SELECT level, zone, zone_code, avg(t) FILTER (year = 2005) AS t FROM m GROUP BY ALL),
+shift AS (SELECT r.level, r.zone, r.zone_code, z.baseline - r.t AS bias_offset FROM ref r LEFT JOIN z ON z.level = r.level
+          AND z.zone = CASE WHEN r.level = 'department' AND r.zone IN ('Corse-du-Sud', 'Haute-Corse') THEN 'Corse' ELSE r.zone END)
+SELECT m.level, m.zone, m.zone_code, scenario, year, n_points, t AS model_mean, bias_offset, t + bias_offset AS temp_mean,
+       lo + bias_offset AS temp_min, hi + bias_offset AS temp_max
+FROM m JOIN shift s ON s.level = m.level AND s.zone IS NOT DISTINCT FROM m.zone AND s.zone_code IS NOT DISTINCT FROM m.zone_code
+"""

@@ -46,23 +46,23 @@ def projection_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "projection_rows")
 
 
-_SCENARIO_SQL = """CASE WHEN regexp_matches(contexte, '2.6') THEN 'rcp26'
+SCENARIO_SQL = """CASE WHEN regexp_matches(contexte, '2.6') THEN 'rcp26'
             WHEN regexp_matches(contexte, '4.5') THEN 'rcp45'
             WHEN regexp_matches(contexte, '8.5') THEN 'rcp85'
             ELSE 'historique' END"""
-_YEAR_SQL = """CASE periode WHEN 'REF' THEN 2005 WHEN 'H1' THEN 2025 WHEN 'H2' THEN 2055 WHEN 'H3' THEN 2085
+YEAR_SQL = """CASE periode WHEN 'REF' THEN 2005 WHEN 'H1' THEN 2025 WHEN 'H2' THEN 2055 WHEN 'H3' THEN 2085
             ELSE CASE WHEN regexp_full_match(trim(periode), '[+-]?[0-9]+') THEN TRY_CAST(trim(periode) AS INTEGER) END
        END"""
 
 PROJECTION_MEANS_SQL = f"""
 SELECT scenario, year, avg(temp_moy) AS temp_mean, avg(temp_min) AS temp_min, avg(temp_max) AS temp_max
-FROM (SELECT {_SCENARIO_SQL} AS scenario, {_YEAR_SQL} AS year, temp_moy, temp_min, temp_max
+FROM (SELECT {SCENARIO_SQL} AS scenario, {YEAR_SQL} AS year, temp_moy, temp_min, temp_max
       FROM projection_rows)
 GROUP BY scenario, year
 """
 
 PROJECTION_LABELS_SQL = f"""
-SELECT contexte, periode, n_rows, {_SCENARIO_SQL} AS scenario, {_YEAR_SQL} AS year,
-       CASE WHEN ({_YEAR_SQL}) IS NULL THEN 'unknown_period' ELSE 'ok' END AS status
+SELECT contexte, periode, n_rows, {SCENARIO_SQL} AS scenario, {YEAR_SQL} AS year,
+       CASE WHEN ({YEAR_SQL}) IS NULL THEN 'unknown_period' ELSE 'ok' END AS status
 FROM (SELECT contexte, periode, count(*) AS n_rows FROM projection_rows GROUP BY contexte, periode)
 """

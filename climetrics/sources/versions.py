@@ -49,17 +49,17 @@ PARTS = T.StructType([
 ])
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Number of the last committed version; None where the table doesn't exist yet."""
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Number of the last committed version (``before`` another one); None where there is none."""
     for name in sorted(folder_names(spark, f"{path}/{VERSIONS}"), reverse=True):
-        if write_completed(spark, f"{path}/{VERSIONS}/{name}"):
+        if (before is None or int(name) < before) and write_completed(spark, f"{path}/{VERSIONS}/{name}"):
             return int(name)
     return None
 
 
-def all_parts(spark: SparkSession, path: str) -> list[Part]:
-    """The parts of the latest version, retired ones included."""
-    version = latest_version(spark, path)
+def all_parts(spark: SparkSession, path: str, version: int | None = None) -> list[Part]:
+    """The parts of a version (by default the latest), retired ones included."""
+    version = latest_version(spark, path) if version is None else version
     if version is None:
         return []
     rows = spark.read.schema(PARTS).parquet(f"{path}/{VERSIONS}/{version:08d}").collect()

@@ -1,12 +1,20 @@
-"""Spells, station indices and neighbours against reference SQL, on clean and on odd tables."""
+"""Spells, station indices, neighbours, local projections and releases against reference SQL, on clean and on odd tables."""
 
 import datetime as dt
+import json
 
+import numpy as np
 import pytest
 
 from climetrics.operators.extremes import station_indices, temperature_spells
 from climetrics.operators.neighbours import neighbour_pairs
+from climetrics.operators.gaps import filled_gaps
+from climetrics.operators.local_zones import positions_in_zones
 from climetrics.plans import climate
+from climetrics.plans.current import CURRENT_STATION_DAYS_SQL
+from climetrics.plans.projections import LOCAL_PROJECTIONS_SQL, local_projections
+from climetrics.sources.releases import FIGURES, latest_changes, publish_figures, read_figures
+from climetrics.sources.versions import write_run
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
 
@@ -43,3 +51,69 @@ def test_neighbours_across_the_date_line_and_near_a_pole(spark):
     rows = [("a", 0.0, 179.9), ("b", 0.0, -179.9), ("c", 0.0, 178.0), ("d", 89.9, 0.0), ("e", 89.9, 180.0), ("f", 0.0, 179.9)]
     pairs = neighbour_pairs(spark.createDataFrame(rows, "num_poste string, lat double, lon double")).collect()
     assert sorted(map(tuple, pairs)) == [("a", "b"), ("a", "f"), ("b", "a"), ("b", "f"), ("d", "e"), ("e", "d"), ("f", "a"), ("f", "b")]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_local_projections_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_same_rows(local_projections(spark, path).toPandas(), duck_for(path).execute(LOCAL_PROJECTIONS_SQL).df())
+
+
+def test_points_in_holes_and_overlapping_polygons(spark):
+    """Made-up zones: a square with a hole, and two overlapping squares, one of them given twice."""
+    def square(low, high):
+        return [[low, low], [high, low], [high, high], [low, high], [low, low]]
+    shapes = {"ring": {"type": "Polygon", "coordinates": [square(0, 3), square(1, 2)]},
+              "pair": {"type": "MultiPolygon", "coordinates": [[square(0, 2)], [square(1, 3)]]},
+              "line": {"type": "LineString", "coordinates": square(0, 3)}, "empty": {"type": "Polygon", "coordinates": []}}
+    rows = [("region", name, name, json.dumps(shape)) for name, shape in shapes.items()]
+    zones = spark.createDataFrame([*rows, rows[0], ("region", "none", None, None)], "level string, zone string, zone_code string, geometry string")
+    points = spark.createDataFrame([(0.5, 0.5), (1.5, 1.5), (2.5, 2.5), (0.5, 2.5), (4.0, 1.5), (None, 1.5)], "longitude double, latitude double")
+    got = sorted((r["longitude"], r["latitude"], r["zone"]) for r in positions_in_zones(points, zones).collect())
+    assert got == [(0.5, 0.5, "pair"), (0.5, 0.5, "ring"), (0.5, 2.5, "ring"), (1.5, 1.5, "pair"), (2.5, 2.5, "pair"), (2.5, 2.5, "ring")]
+
+
+def test_release_changes(spark, scratch):
+    """Made-up figures: the old release with its changes applied is the new one, and a repeated release changes nothing."""
+    def figures(*rows):
+        return spark.createDataFrame([("region", zone, "year", dt.date(year, 1, 1), t, None, 9.0, 1.0, 365) for zone, year, t in rows], FIGURES)
+    path = f"{scratch}/figures"
+    publish_figures(figures((None, 2020, 1.0), ("A", 2020, 2.0), ("A", 2021, None), ("B", 2020, 3.0)), path)
+    assert {r["change"] for r in latest_changes(spark, path).collect()} == {"added"}
+    new = figures((None, 2020, 1.5), ("A", 2020, 2.0 + 1e-12), ("A", 2021, 4.0), ("C", 2020, 3.0))
+    publish_figures(new, path)
+    got = {(r["zone"], r["period"].year): (r["change"], r["temp_mean_before"], r["temp_mean_after"]) for r in latest_changes(spark, path).collect()}
+    assert got == {(None, 2020): ("changed", 1.0, 1.5), ("A", 2021): ("changed", None, 4.0), ("B", 2020): ("removed", 3.0, None),
+                   ("C", 2020): ("added", None, 3.0)}
+    write_run(figures(("A", 2020, 9.0)), path, ["level", "grain"], "period")  # a release that stopped before it was published
+    assert_same_rows(read_figures(spark, path).toPandas(), new.toPandas())
+    publish_figures(new, path)
+    assert latest_changes(spark, path).count() == 0 and read_figures(spark, path, 1).count() == 4
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_gaps_are_filled_closer_than_by_monthly_means(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got, con = climate.fill_station_gaps(spark, path).toPandas(), duck_for(path)
+    con.register("got", got)
+    keys = con.execute(f"""
+        WITH c AS ({CURRENT_STATION_DAYS_SQL}), s AS (SELECT num_poste, min(obs_date) AS a, max(obs_date) AS b FROM c GROUP BY ALL)
+        SELECT s.num_poste, d.obs_date, c.tm FROM s JOIN (SELECT DISTINCT obs_date FROM c) d ON d.obs_date BETWEEN a AND b
+        LEFT JOIN c ON c.num_poste = s.num_poste AND c.obs_date = d.obs_date""").df()
+    assert_same_rows(got[["num_poste", "obs_date", "tm"]], keys)
+    assert np.isfinite(got.tm_estimate).all() and (got.tm_filled == got.tm.fillna(got.tm_estimate)).all()
+    error, plain = con.execute("""
+        SELECT median(abs(tm_estimate - tm)), median(abs(tm - m)) FROM (
+          SELECT *, avg(tm) OVER (PARTITION BY num_poste, month(obs_date)) AS m FROM got) WHERE tm IS NOT NULL""").fetchone()
+    assert error <= 0.7 * plain
+
+
+def test_estimates_do_not_see_their_own_reading(spark):
+    """Made-up readings: one day's mean is changed, with and without a minimum and maximum beside it."""
+    def estimate(tm, tn):
+        rows = [(s, dt.date(2020, 1, 1 + d), "01", 3.0 * s + d, 3.0 * s + d - 4, 3.0 * s + d + 5) for s in range(3) for d in range(5)]
+        rows[7] = (*rows[7][:3], tm, tn, rows[7][5])
+        return {(r["num_poste"], r["obs_date"].day): r["tm_estimate"] for r in filled_gaps(spark.createDataFrame(
+            rows, "num_poste int, obs_date date, dept_code string, tm double, tn double, tx double")).collect()}
+    for tn in (0.0, None):
+        assert estimate(5.0, tn)[1, 3] == pytest.approx(estimate(50.0, tn)[1, 3], abs=1e-9)
