@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from climetrics.operators.extremes import station_indices, temperature_spells
-from climetrics.operators.neighbours import neighbour_pairs
+from climetrics.operators.neighbours import neighbour_pairs, neighbour_shifts
 from climetrics.operators.gaps import filled_gaps
 from climetrics.operators.local_zones import positions_in_zones
 from climetrics.plans import climate
@@ -53,6 +53,25 @@ def test_neighbours_across_the_date_line_and_near_a_pole(spark):
     assert sorted(map(tuple, pairs)) == [("a", "b"), ("a", "f"), ("b", "a"), ("b", "f"), ("d", "e"), ("e", "d"), ("f", "a"), ("f", "b")]
 
 
+def test_shifts_over_many_stations_and_an_endless_reading(spark):
+    """Made-up stations on a line 50 km apart, so that each has up to four neighbours; one reading is too long for a double."""
+    rows = [(str(s), dt.date(year, 12, 30 + d), float(s * s + d * year)) for s in range(60) for year in (2000, 2001) for d in range(2) if (s + d) % 7]
+    rows.append(("0", dt.date(2002, 1, 1), float("inf")))
+    rows += [(str(s), dt.date(2002, 1, 1), 1.0) for s in (1, 2, 30, 31)]
+    tm = {(int(s), day): t for s, day, t in rows}
+    expected = {}
+    for (s, day), t in tm.items():
+        around = {n: tm[n, day] for n in range(s - 2, s + 3) if n != s and (n, day) in tm}
+        if around:
+            departures, met = expected.setdefault((str(s), day.year), ([], set()))
+            departures.append(t - sum(around.values()) / len(around))
+            met.update(around)
+    positions = spark.createDataFrame([(str(s), 0.0, s * 0.449) for s in range(60)], "num_poste string, lat double, lon double")
+    found = neighbour_shifts(spark.createDataFrame(rows, "num_poste string, obs_date date, tm double"), positions).collect()
+    assert {(r["num_poste"], r["year"]): (r["n_days"], r["n_neighbours"], pytest.approx(r["mean_departure"])) for r in found} == {
+        key: (len(departures), len(met), sum(departures) / len(departures)) for key, (departures, met) in expected.items()}
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_local_projections_match_sql(spark, request, folder):
     path = request.getfixturevalue(folder)

@@ -7,6 +7,7 @@ import pytest
 
 from climetrics.operators import snapshot as SN
 from climetrics.operators.aggregate import climate_series
+from climetrics.operators.neighbours import neighbour_shifts
 from climetrics.operators.trend import loess_band, loess_trend
 from climetrics.plans.series import materialize_daily
 from climetrics.sources.stations import dated_observations
@@ -49,6 +50,14 @@ def test_one_parse_of_station_rows_per_series_job(obs):
     assert "Union" not in text
 
 
+def test_neighbours_never_meet_reading_by_reading(spark, obs):
+    """A row for each reading and neighbour would grow with the square of the stations."""
+    positions = spark.createDataFrame([("1", 45.0, 5.0)], "num_poste string, lat double, lon double")
+    text = plan(neighbour_shifts(obs.select("num_poste", "obs_date", "tm"), positions))
+    assert "neighbour#" not in text
+    assert text.index("collect_list") and text.count("FlatMapGroupsInArrow") == 2
+
+
 def test_python_runs_only_in_the_band(spark):
     import datetime as dt
     rows = [("department", "Z", dt.date(1950 + i, 1, 1), float(i), float(i), float(i)) for i in range(10)]
