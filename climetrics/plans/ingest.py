@@ -22,7 +22,7 @@ from climetrics.sources.catalog import (CORSICA_DEPARTMENTS, CORSICA_FILE_CODE,
                                         select_station_resources)
 from climetrics.sources.geography import flatten_geography
 from climetrics.sources.landing import read_station_csv, with_listed_urls
-from climetrics.sources.stations import clean_rows, dated_files, selected_rows
+from climetrics.sources.stations import clean_rows, dated_files, file_places, selected_rows
 from climetrics.sources.store import (read_observations, retired_partitions, stored_partitions, write_observations,
                                       write_small_table)
 from climetrics.tables import read_table
@@ -100,7 +100,7 @@ def load_files(spark: SparkSession, data_dir: str, raw: DataFrame, files: Checke
                                    "dept_code string, span string, url string")
     geo = flatten_geography(read_table(spark, data_dir, "departments"))
     rows = selected_rows(raw.where(F.col("source_file").isin(urls)), chosen, skip_undated=False)
-    return write_observations(clean_rows(rows, geo), target, retired)
+    return write_observations(clean_rows(rows, geo), target, retired, file_places(chosen, geo))
 
 
 def superseded_by(stored: Iterable[tuple[str, str]], replacing: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:

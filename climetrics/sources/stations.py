@@ -70,6 +70,14 @@ def clean_rows(rows: DataFrame, geography: DataFrame, *further: str) -> DataFram
     )
 
 
+def file_places(selected: DataFrame, geography: DataFrame) -> DataFrame:
+    """What all rows that :func:`clean_rows` makes of a file share, apart from its department code and span."""
+    corsica = F.col("dept_code") == CORSICA_FILE_CODE
+    return selected.where("url IS NOT NULL").join(geography, "dept_code", "left").select(
+        F.col("url").alias("source_file"), F.when(corsica, F.lit(CORSICA_NAME)).otherwise(F.col("dept_name")).alias("dept_name"),
+        "region_code", F.when(corsica, F.lit(CORSICA_NAME)).otherwise(F.col("region_name")).alias("region_name"))
+
+
 def observations(spark: SparkSession, data_dir: str, mode: str = "full",
                  year: int | None = None) -> DataFrame:
     """Cleaned observations of every selected station file of ``data_dir`` (not stored)."""

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from climetrics.operators.joins import bounded
 from climetrics.sources.versions import (Part, all_parts, latest_version, publish, read_parts, within_days, write_run)
 from climetrics.tables import OBSERVATION_COLUMNS, OBSERVATIONS, SERIES_COLUMNS
 
@@ -52,28 +53,50 @@ def _partition(part: Part) -> tuple[str, str]:
     return part.keys[:2]
 
 
-def _write_sorted(rows: DataFrame, path: str, run: str | None = None) -> list[Part]:
-    return write_run(rows.select(*STORED_OBSERVATIONS.names).sortWithinPartitions(*OBSERVATION_KEYS, "station", "obs_date"),
-                     path, OBSERVATION_KEYS, "obs_date", run)
+def _write_sorted(rows: DataFrame, path: str, run: str | None = None, places: DataFrame | None = None) -> list[Part]:
+    """Write rows sorted by partition, station and day.
 
-
-def write_observations(obs: DataFrame, path: str, retired: Iterable[tuple[str, str]] = ()) -> list[tuple[str, str]]:
+    A task holds its rows while it sorts them. With ``places`` (see ``sources.stations.file_places``), which
+    has every file of ``rows``, only the number of the file is sorted along, and its long texts are looked up afterwards.
+    """
+    order = [*OBSERVATION_KEYS, "station", "obs_date"]
+    known = [] if places is None else places.distinct().collect()  # no more than the listing
+    if not known or len({row["source_file"] for row in known}) < len(known):
+        return write_run(rows.select(*STORED_OBSERVATIONS.names).sortWithinPartitions(*order), path, OBSERVATION_KEYS, "obs_date", run)
+    numbered = rows.sparkSession.createDataFrame([(number, *row) for number, row in enumerate(known)],
+                                                 T.StructType([T.StructField("number", T.IntegerType()), *places.schema.fields]))
+    looked_up = [*places.columns, "year", "month"]
+    files = numbered.select("number", F.col("source_file").alias("known_file"))
+    by_number = numbered.agg(F.array_sort(F.collect_list(F.struct("*")))).scalar()
+    ordered = (rows.join(bounded(files), F.expr("source_file = known_file"))
+               .select("number", *[name for name in STORED_OBSERVATIONS.names if name not in looked_up]).sortWithinPartitions(*order))
+    full = ordered.withColumns({name: F.get(by_number, F.col("number"))[name] for name in places.columns}
+                               | {"year": F.year("obs_date"), "month": F.month("obs_date")})
+    return write_run(full.select(*STORED_OBSERVATIONS.names), path, OBSERVATION_KEYS, "obs_date", run)
+
+
+def write_observations(obs: DataFrame, path: str, retired: Iterable[tuple[str, str]] = (),
+                       places: DataFrame | None = None) -> list[tuple[str, str]]:
     """Store observations in place of the partitions (span, dept_code) that they have, and return these.
 
-    The partitions in ``retired`` are retired in the same step, written ones included.
+    The partitions in ``retired`` are retired in the same step, written ones included. With the ``places`` of their
+    files (see ``sources.stations.file_places``) tasks need less memory.
     """
-    written, retired = _write_sorted(obs.withColumn("dated", F.lit(True)), path), set(retired)
+    written, retired = _write_sorted(obs.withColumn("dated", F.lit(True)), path, places=places), set(retired)
     replaced = {_partition(part) for part in written}
     kept = [part for part in all_parts(obs.sparkSession, path) if _partition(part) not in replaced]
     publish(obs.sparkSession, path, [part._replace(retired=part.retired or _partition(part) in retired) for part in kept + written])
     return sorted(replaced)
 
 
-def append_observations(rows: DataFrame, path: str, run: str) -> None:
-    """Add observations with the flag ``dated`` to their partitions. A ``run`` that has been added before changes nothing."""
+def append_observations(rows: DataFrame, path: str, run: str, places: DataFrame | None = None) -> None:
+    """Add observations with the flag ``dated`` to their partitions. A ``run`` that has been added before changes nothing.
+
+    ``places`` are as in :func:`write_observations`.
+    """
     current = all_parts(rows.sparkSession, path)
     if not any(part.folder.startswith(f"run={run}/") for part in current):
-        publish(rows.sparkSession, path, current + _write_sorted(rows, path, run))
+        publish(rows.sparkSession, path, current + _write_sorted(rows, path, run, places))
 
 
 def stored_partitions(spark: SparkSession, path: str) -> list[tuple[str, str]]:

@@ -106,3 +106,22 @@ def test_republished_files_replace_what_can_be_read(spark, small_dir, scratch):
     assert report == {"01": ("loaded", 1), "02": ("no_date_column", 0)}
     assert [tm for _, _, tm in _days(spark, table)] == [2.0, 1.0, 1.0, 1.0]
     assert store.read_daily(spark, f"{table}-daily").where("level = 'national'").first()["temp_mean"] == 1.25
+
+
+def test_sorting_leaves_long_texts_out(spark, small_dir, scratch, monkeypatch):
+    """With the places of their files, rows are stored as before, but only the file's number is sorted along."""
+    from climetrics.sources import stations, store
+    from climetrics.sources.catalog import select_station_resources
+    from climetrics.sources.geography import flatten_geography
+    from climetrics.tables import read_table
+    from tests.test_plans import plan
+
+    plans, write = [], store.write_run
+    monkeypatch.setattr(store, "write_run", lambda rows, *more: (plans.append(plan(rows)), write(rows, *more))[1])
+    rows = stations.observations(spark, small_dir)
+    places = stations.file_places(select_station_resources(spark, small_dir), flatten_geography(read_table(spark, small_dir, "departments")))
+    store.write_observations(rows, f"{scratch}/narrow", places=places)
+    sort = next(block for block in plans[0].split("\n\n") if ") Sort" in block and "obs_date#" in block)
+    assert "number#" in sort and "source_file#" not in sort and "region_name#" not in sort
+    found = store.read_observations(spark, f"{scratch}/narrow")
+    assert found.exceptAll(rows).isEmpty() and rows.exceptAll(found).isEmpty()
