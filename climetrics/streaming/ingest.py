@@ -22,7 +22,7 @@ from climetrics.operators.joins import bounded
 from climetrics.session import new_work_dir
 from climetrics.sources.catalog import select_station_resources
 from climetrics.sources.geography import flatten_geography
-from climetrics.sources.stations import clean_rows
+from climetrics.sources.stations import clean_rows, file_places
 from climetrics.sources.store import append_observations, read_observations
 from climetrics.streaming.sources import station_row_stream
 from climetrics.tables import read_table, table_path
@@ -31,11 +31,12 @@ from climetrics.tables import read_table, table_path
 def batch_writer(table: str, selected: DataFrame, geography: DataFrame):
     """The foreachBatch function: clean one micro-batch and add it to the table under its batch id."""
     sel = bounded(selected.select(F.col("url").alias("source_file"), "dept_code", "span"))
+    places = file_places(selected, geography)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         has_date = F.col("aaaammjj").isNotNull() | F.col("date").isNotNull()
         rows = clean_rows(batch.join(sel, "source_file").withColumn("dated", has_date), geography, "dated")
-        append_observations(rows, table, f"batch-{batch_id}")
+        append_observations(rows, table, f"batch-{batch_id}", places)
 
     return write
 
