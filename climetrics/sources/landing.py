@@ -39,15 +39,19 @@ class LandedStationRows:
     skipped: list[str]
 
 
-def _opened(path: str) -> pa.NativeFile:
-    """A landed file as a stream of its text, unpacked if its name ends in .gz."""
+def placed(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that tasks reach ``path`` by, and its place there."""
     scheme, _, rest = path.partition(":")
     if scheme == "file" or path.startswith("/"):
-        system, place = fs.LocalFileSystem(), "/" + (rest or path).lstrip("/")
-    else:
-        authority, _, name = rest.lstrip("/").partition("/")
-        system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
-        place = f"{root.rstrip('/')}/{name}"
+        return fs.LocalFileSystem(), "/" + (rest or path).lstrip("/")
+    authority, _, name = rest.lstrip("/").partition("/")
+    system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return system, f"{root.rstrip('/')}/{name}"
+
+
+def _opened(path: str) -> pa.NativeFile:
+    """A landed file as a stream of its text, unpacked if its name ends in .gz."""
+    system, place = placed(path)
     return system.open_input_stream(place, compression="gzip" if path.endswith(".gz") else None, buffer_size=HEADER_BYTES)
 
 
