@@ -35,3 +35,14 @@ def test_later_span_replaces_whole_row(spark):
                                       "tn double, tx double, rr double, span string")
     got = {r["num_poste"]: (r["tm"], r["span"], r["n_rows"], r["is_corrected"]) for r in current_readings(obs).collect()}
     assert got == {"1": (None, "2025-2026", 3, True), "2": (None, "2025-2026", 2, False), "3": (2.0, "2025-2026", 2, False)}
+
+
+def test_latest_readings_meet_in_one_shuffle(spark, odd_dir):
+    from climetrics.plans.current import latest_readings
+    from climetrics.sources.stations import dated_observations
+    from tests.test_plans import plan
+
+    obs, columns = dated_observations(spark, odd_dir), ["tm", "tn", "tx", "rr", "station", "dept_code"]
+    found = latest_readings(obs, *columns)
+    assert plan(found).split("(1) ")[0].count(" Exchange") == plan(obs).split("(1) ")[0].count(" Exchange") + 1
+    assert_same_rows(found.toPandas(), current_readings(obs).select("num_poste", "obs_date", *columns).toPandas())
