@@ -1,10 +1,10 @@
 """Main text of web pages, with wrappers inferred for each layout of a host.
 
 A page is read as a stream of text blocks in elements. Where it has an article or
-main element, the blocks inside are its text, without adverts, reader comments and
-teasers of other articles. Other pages are grouped by host and layout, and aligned to
+main element, only the blocks inside can be its text, without adverts, reader comments and
+teasers of other articles. All pages are grouped by host and layout, and aligned to
 infer the wrapper of each group (see ``page_wrappers``). What belongs to the template
-goes; what fills its slots is the text.
+goes; what fills its slots is the text. In articles headings and labels stay, though each has them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
-from climetrics.llm.page_wrappers import TEXT, Node, aligned, folded, template_texts
+from climetrics.llm.page_wrappers import TEXT, Node, aligned, folded, has_slots, template_texts
 from climetrics.llm.text import read_corpus
 from climetrics.operators.joins import bounded
 from climetrics.session import materialize
@@ -41,6 +41,8 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 LEFT_OUT = {"nav", "footer", "aside", "form", "head", "button", "select", "dialog", "menu", "svg", "iframe", "object"}
 CONTENT = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# These tell what follows or stands beside them, so they belong to an article even if all articles have them.
+LABELS = HEADINGS | {"caption", "dt", "figcaption", "summary", "td", "th"}
 # A class, id or role made up of these words marks an element as something other than the article.
 LEFT_OUT_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                   "consent", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter",
@@ -234,15 +236,26 @@ def page_tree(found: list[tuple[_Element, str]]) -> Node:
     return fold(page)
 
 
-def main_text(page: str, template: Iterable[int] = ()) -> str:
-    """The blocks of the page's article, else all blocks outside the template (hashes), joined by empty lines.
+def _key(around: _Element, text: str) -> int:
+    """Hash of a block and its place, by which templates know it."""
+    return _hash(around.path, text)
+
+
+def slots(found: list[tuple[_Element, str]], template: Iterable[int]) -> list[tuple[_Element, str]]:
+    """The blocks of the page's article, else all blocks, outside the template (hashes).
 
-    A page that is nothing but template keeps all of its blocks.
+    Nothing goes where that would take all blocks, or half of an article: such pages are copies of each other.
     """
-    found = blocks(page)
-    known = set(template)
-    kept = article(found) or [part for part in found if _hash(part[0].path, part[1]) not in known]
-    return "\n\n".join(text for _, text in kept or found)
+    known, inside = set(template), article(found)
+    kept = [part for part in inside or found if not known or inside and part[0].name in LABELS or _key(*part) not in known]
+    if inside and 2 * sum(len(text) for _, text in kept) <= sum(len(text) for _, text in inside):
+        return inside
+    return kept or found
+
+
+def main_text(page: str, template: Iterable[int] = ()) -> str:
+    """The blocks of the page that fill slots of its ``template`` (see :func:`slots`), joined by empty lines."""
+    return "\n\n".join(text for _, text in slots(blocks(page), template))
 
 
 @F.arrow_udf(StringType())
@@ -257,13 +270,14 @@ def _rows(wrappers: dict[tuple[str, int], Node]) -> pa.RecordBatch:
 
 
 def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Wrappers (host, layout, wrapper) of the pages (host, html) without an article that a task has."""
+    """Wrappers (host, layout, wrapper) of the pages (host, html) that a task has. Blocks are known by their hashes."""
     wrappers: dict[tuple[str, int], Node] = {}
     for batch in batches:
         for host_name, page in zip(*(column.to_pylist() for column in batch.columns)):
             found = blocks(page)
-            if found and not article(found):
-                key, tree = (host_name, layout(found)), page_tree(found)
+            if found:
+                key = host_name, layout(found)
+                tree = page_tree([(around, str(_key(around, text))) for around, text in article(found) or found])
                 wrappers[key] = aligned(wrappers[key], tree) if key in wrappers else tree
         if len(wrappers) > HELD_WRAPPERS:
             yield _rows(wrappers)
@@ -282,15 +296,17 @@ def _align_wrappers(group: pa.Table) -> pa.Table:
 
 @F.arrow_udf(ArrayType(LongType()))
 def _template(wrappers: pa.Array) -> pa.Array:
-    return pa.array([[_hash(*own) for own in template_texts(Node.of(json.loads(wrapper.as_py())), AGREEING_PAGES)]
-                     for wrapper in wrappers], pa.list_(pa.int64()))
+    """Hashes of the blocks in each template; none where pages have no slot, as they are copies of one."""
+    nodes = (Node.of(json.loads(wrapper.as_py())) for wrapper in wrappers)
+    return pa.array([[int(key) for _, key in template_texts(node, AGREEING_PAGES, CONTENT)] if has_slots(node) else []
+                     for node in nodes], pa.list_(pa.int64()))
 
 
 @F.arrow_udf(LongType())
 def _layout(pages: pa.Array) -> pa.Array:
-    """Layout of each page without an article; null for others."""
+    """Layout of each page; null for those without text."""
     found = (blocks(page.as_py() or "") for page in pages)
-    return pa.array([layout(own) if own and not article(own) else None for own in found], pa.int64())
+    return pa.array([layout(own) if own else None for own in found], pa.int64())
 
 
 def host(url: Column) -> Column:

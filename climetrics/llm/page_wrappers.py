@@ -13,7 +13,7 @@ any grouping.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 TEXT = "#"
@@ -76,9 +76,20 @@ def folded(siblings: list[Node]) -> list[Node]:
     return kept
 
 
-def template_texts(wrapper: Node, least_pages: int) -> Iterator[tuple[int, str]]:
-    """Path and text of everything in the template that ``least_pages`` or more agree on."""
+def has_slots(wrapper: Node) -> bool:
+    """Whether any text differs between its pages."""
+    return wrapper.tag == TEXT and wrapper.text is None or any(map(has_slots, wrapper.inside))
+
+
+def template_texts(wrapper: Node, least_pages: int, content: Collection[str] = (), all_pages: int | None = None) -> Iterator[tuple[int, str]]:
+    """Path and text of everything in the template that ``least_pages`` or more agree on.
+
+    In elements named in ``content`` all pages have to: what some of them share there may be a copied passage.
+    """
+    all_pages = all_pages or wrapper.pages
+    if wrapper.tag.partition(".")[0] in content:
+        least_pages = max(least_pages, all_pages)
     if wrapper.tag == TEXT and wrapper.text is not None and wrapper.pages >= least_pages:
         yield wrapper.path, wrapper.text
     for inner in wrapper.inside:
-        yield from template_texts(inner, least_pages)
+        yield from template_texts(inner, least_pages, content, all_pages)

@@ -65,3 +65,19 @@ def test_numbered_names_and_part_wrappers(spark):
         assert row["text"] == f"{prose(row['page_id'], 9)}\n\n{prose(-row['page_id'], 9)}"
     same = spark.createDataFrame([(n, "http://h.example/", page(1)) for n in range(5)], "page_id long, url string, html string")
     assert all(prose(1, 9) in row["text"] for row in page_text.with_main_text(same).collect())
+
+
+def test_articles_are_aligned_too(spark):
+    """Each article ends with a notice that nothing but its presence on all pages gives away; some have a quote in common."""
+    def page(n):
+        quote = "<blockquote>As they say</blockquote>" * (n < 5)
+        return (f"<body><article><h1>{prose(n, 3)}</h1><h2>Summary</h2><p>{prose(-n, 30)}</p>{quote}"
+                "<div class=end>Read our paper every day</div></article></body>")
+    rows = [(n, f"http://h.example/{n}", page(n)) for n in range(1, 13)]
+    copies = [(n, "http://copies.example/", f"<article><h1>{prose(n, 2)}</h1><p>{prose(1, 30)}</p></article>") for n in range(20, 24)]
+    pages = spark.createDataFrame(rows + copies, "page_id long, url string, html string")
+    found = {row["page_id"]: row["text"].split("\n\n") for row in page_text.with_main_text(pages.repartition(5)).collect()}
+    for n, _, _ in rows:
+        assert found[n] == [prose(n, 3), "Summary", prose(-n, 30), *["As they say"] * (n < 5)]
+    for n, _, _ in copies:
+        assert found[n] == [prose(n, 2), prose(1, 30)]
