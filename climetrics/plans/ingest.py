@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from climetrics.functions.parsing import date_text, parse_date, parse_decimal, unreadable_text
 from climetrics.operators.joins import bounded, is_small
-from climetrics.session import new_work_dir
+from climetrics.session import materialize, new_work_dir
 from climetrics.sources.catalog import (CORSICA_DEPARTMENTS, CORSICA_FILE_CODE, flatten_catalog,
                                         select_station_resources)
 from climetrics.sources.geography import flatten_geography
@@ -292,36 +292,35 @@ def prune_superseded_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_row_quality(raw: DataFrame, selected: DataFrame) -> DataFrame:
     """Per selected landed file with rows: repeated lines, bad dates, unreadable measures and more.
 
-    Identical lines are counted by one grouping on the file and a SHA-256
-    digest of the whole line (its JSON form, NULL kept apart from empty
-    text), so the shuffle carries a short key instead of every text column;
-    partial aggregation folds copies map-side. The per-line figures are
-    computed before the shuffle and ride along as keys (identical lines share
-    them); each is then weighted by the number of copies.
+    Identical lines are counted by one grouping on the first 128 bits of the
+    SHA-256 digest of the whole line (its JSON form, NULL kept apart from empty
+    text). Files go by number and the figures of a line are packed into bits, so a line
+    takes a few dozen bytes in the shuffle; they ride along as keys, since identical
+    lines share them. Each is then weighted by the number of copies.
     """
     sel = selected.select(F.col("url").alias("source_file"), "dept_code", "span", "start_year", "end_year")
-    rows = raw.join(bounded(sel.select("source_file")), "source_file", "left_semi")
+    files = materialize(sel.select("source_file").distinct().withColumn("file", F.monotonically_increasing_id()))
     line = F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"ignoreNullFields": "false"})
-    obs_date = parse_date(date_text())
     measures = ["tm", "tn", "tx", "rr"]
-    per_row = rows.select(
-        "source_file",
-        F.sha2(line, 256).alias("digest"),
-        obs_date.alias("obs_date"),
-        F.greatest(*[unreadable_text(m) for m in measures]).alias("bad_text"),
-        *[parse_decimal(m).isNotNull().alias(f"has_{m}") for m in measures],
-    )
+    facts = {"bad_text": F.greatest(*[unreadable_text(m) for m in measures])} | {f"has_{m}": parse_decimal(m).isNotNull() for m in measures}
+    bits = {name: 1 << place for place, name in enumerate(facts)}
+    per_row = raw.join(bounded(files), "source_file").select(
+        "file", F.substring(F.unhex(F.sha2(line, 256)), 1, 16).alias("digest"), parse_date(date_text()).alias("obs_date"),
+        sum(F.when(fact, bits[name]).otherwise(0) for name, fact in facts.items()).alias("facts"))
     per_line = per_row.groupBy(*per_row.columns).agg(F.count(F.lit(1)).alias("copies"))
 
     def weighted(cond):
         return F.sum(F.when(cond, F.col("copies")).otherwise(F.lit(0))).cast("long")
 
-    per_file = per_line.join(sel, "source_file").groupBy("source_file", "dept_code", "span").agg(
+    def holds(name):
+        return F.col("facts").bitwiseAND(bits[name]) != 0
+
+    per_file = per_line.join(bounded(sel.join(files, "source_file")), "file").groupBy("source_file", "dept_code", "span").agg(
         F.sum("copies").cast("long").alias("rows"),
         (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("repeated_lines"),
         weighted(F.col("obs_date").isNull()).alias("bad_dates"),
-        weighted(F.col("bad_text")).alias("bad_measure_text"),
-        *[weighted(F.col(f"has_{m}")).alias(f"n_{m}") for m in measures],
+        weighted(holds("bad_text")).alias("bad_measure_text"),
+        *[weighted(holds(f"has_{m}")).alias(f"n_{m}") for m in measures],
         weighted(F.year("obs_date") < F.col("start_year")).alias("_before"),
         weighted(F.year("obs_date") > F.col("end_year")).alias("_after"),
         F.min("obs_date").alias("min_date"),

@@ -78,3 +78,11 @@ def test_resume_loads_only_pending(spark, sf_dir, scratch):
     expected = full.join(spark.createDataFrame(sorted(loaded), "span string, dept_code string"),
                          ["span", "dept_code"], "left_semi").select(*full.columns)
     assert_same_rows(read_observations(spark, target).toPandas(), expected.toPandas())
+
+
+def test_quality_report_moves_short_lines(spark, sf_dir):
+    """Lines are grouped by a short digest and the number of their file, not by the name of the file."""
+    from tests.test_plans import plan
+
+    exchanges = [block for block in plan(I.station_row_quality_report(spark, sf_dir)).split("\n\n") if ") Exchange" in block and "digest#" in block]
+    assert exchanges and not any("source_file#" in block for block in exchanges)
