@@ -5,9 +5,9 @@ measure skipping its own missing values, rain included); then, over a month or
 a year, average the daily temperatures and sum the daily rain. A day with many
 stations weighs the same as a day with one, and nothing is area-weighted.
 
-Every level is answered in one job: the observation rows are expanded once per
-requested level and grouped by (level, zone, day), so the scan is shared and
-the partial aggregation runs map-side before the shuffle.
+The nation, regions and departments share a scan: sums per area and day are made
+map-side before the shuffle, then expanded once per requested level. Stations have a
+scan of their own, as there is next to nothing to add up before their shuffle.
 """
 
 from __future__ import annotations
@@ -130,11 +130,32 @@ def rollup(days: DataFrame, grains: Sequence[str], keys: Sequence[str] = ("level
                  *extra))
 
 
+def station_series(obs: DataFrame, grains: Sequence[str] = GRAINS, station_col: str = "station") -> DataFrame:
+    """The rows of :func:`climate_series` at station level, with a single shuffle.
+
+    Nearly every row is a station-day of its own, so grouping by day first would
+    shuffle as many rows again for each grain. A name's whole year meets in one task
+    instead, which has all its days, months and the year.
+    """
+    year = F.year("obs_date").alias("year")
+    rows = (obs.where(F.col("obs_date").isNotNull())
+            .select(zone_column("station", station_col).alias("zone"), year, F.col("obs_date").alias("period"), *DAILY_MEANS)
+            .repartition("zone", "year"))
+    days = rows.groupBy("zone", "year", "period").agg(*[F.avg(m).alias(name) for m, name in DAILY_MEANS.items()])
+    series = rollup(days, grains, keys=("zone", "year"), rain_col="rain")
+    return series.select(F.lit("station").alias("level"), *[c for c in series.columns if c != "year"])
+
+
 def climate_series(obs: DataFrame, levels: Sequence[str] = LEVELS, grains: Sequence[str] = GRAINS,
                    station_col: str = "station") -> DataFrame:
     """Temperature and rainfall per level, zone, grain and period, in one job."""
-    days = zone_days(obs, levels, station_col=station_col)
-    return rollup(days, grains, rain_col="rain")
+    _check(levels, LEVELS, "level")
+    areas = [level for level in levels if level != "station"]
+    of_areas = rollup(zone_days(obs, areas), grains, rain_col="rain") if areas else None
+    if len(areas) == len(levels):
+        return of_areas
+    of_stations = station_series(obs, grains, station_col)
+    return of_areas.unionByName(of_stations) if areas else of_stations
 
 
 def filter_days(days: DataFrame, start, end, grain: str = "day", column: str = "period") -> DataFrame:
