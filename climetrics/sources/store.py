@@ -33,6 +33,8 @@ from climetrics.tables import OBSERVATION_COLUMNS, OBSERVATIONS, SERIES_COLUMNS
 
 OBSERVATION_KEYS = ["span", "dept_code", "dated"]
 STORED_OBSERVATIONS = T.StructType(OBSERVATIONS.fields + [T.StructField("dated", T.BooleanType())])
+# Long texts that readers don't filter by.
+UNRANGED = ["source_file"]
 FILE_BYTES = 128 << 20
 
 DAILY_SCHEMA = T.StructType([
@@ -62,7 +64,7 @@ def _write_sorted(rows: DataFrame, path: str, run: str | None = None, places: Da
     order = [*OBSERVATION_KEYS, "station", "obs_date"]
     known = [] if places is None else places.distinct().collect()  # no more than the listing
     if not known or len({row["source_file"] for row in known}) < len(known):
-        return write_run(rows.select(*STORED_OBSERVATIONS.names).sortWithinPartitions(*order), path, OBSERVATION_KEYS, "obs_date", run)
+        return write_run(rows.select(*STORED_OBSERVATIONS.names).sortWithinPartitions(*order), path, OBSERVATION_KEYS, "obs_date", run, UNRANGED)
     numbered = rows.sparkSession.createDataFrame([(number, *row) for number, row in enumerate(known)],
                                                  T.StructType([T.StructField("number", T.IntegerType()), *places.schema.fields]))
     looked_up = [*places.columns, "year", "month"]
@@ -72,7 +74,7 @@ def _write_sorted(rows: DataFrame, path: str, run: str | None = None, places: Da
                .select("number", *[name for name in STORED_OBSERVATIONS.names if name not in looked_up]).sortWithinPartitions(*order))
     full = ordered.withColumns({name: F.get(by_number, F.col("number"))[name] for name in places.columns}
                                | {"year": F.year("obs_date"), "month": F.month("obs_date")})
-    return write_run(full.select(*STORED_OBSERVATIONS.names), path, OBSERVATION_KEYS, "obs_date", run)
+    return write_run(full.select(*STORED_OBSERVATIONS.names), path, OBSERVATION_KEYS, "obs_date", run, UNRANGED)
 
 
 def write_observations(obs: DataFrame, path: str, retired: Iterable[tuple[str, str]] = (),

@@ -73,20 +73,23 @@ def publish(spark: SparkSession, path: str, parts: Iterable[Part]) -> None:
      .write.mode("error").parquet(f"{path}/{VERSIONS}/{max(numbers, default=0) + 1:08d}"))
 
 
-def write_run(rows: DataFrame, path: str, keys: Sequence[str], day: str, run: str | None = None) -> list[Part]:
+def write_run(rows: DataFrame, path: str, keys: Sequence[str], day: str, run: str | None = None,
+              unranged: Sequence[str] = ()) -> list[Part]:
     """Write ``rows`` partitioned by ``keys`` in a folder of their own, and return the parts. No reader sees them yet.
 
-    A ``run`` that is named, such as a micro-batch, replaces what an earlier attempt of it wrote.
+    A ``run`` that is named, such as a micro-batch, replaces what an earlier attempt of it wrote. Of the columns
+    ``unranged`` the files don't keep the smallest and largest value, which takes long to find for long texts.
     """
     folder = f"run={run or uuid.uuid4().hex}"
     (rows.write.mode("overwrite" if run else "error").option("partitionOverwriteMode", "static")
+     .options(**{f"parquet.column.statistics.enabled#{name}": "false" for name in unranged})
      .partitionBy(*keys).parquet(f"{path}/{folder}"))
-    below = F.regexp_extract("_metadata.file_path", f"/{folder}/(.*)/[^/]+$", 1)
     written = rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/{folder}")
-    files = (written.groupBy(below.alias("folder"), *[F.col(key).cast("string").alias(key) for key in keys], F.col("_metadata.file_path").alias("file"))
+    files = (written.groupBy(F.col("_metadata.file_path").alias("file"), *keys)
              .agg(F.count(F.lit(1)).alias("n_rows"), F.max("_metadata.file_size").alias("n_bytes"),
                   F.min(day).alias("first_day"), F.max(day).alias("last_day")))
-    parts = (files.groupBy("folder", *keys)
+    below = F.regexp_extract("file", f"/{folder}/(.*)/[^/]+$", 1)  # once a file, not once a row
+    parts = (files.groupBy(below.alias("folder"), *[F.col(key).cast("string").alias(key) for key in keys])
              .agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_files"), F.sum("n_bytes").alias("n_bytes"),
                   F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")))
     return [Part(f"{folder}/{row['folder']}", tuple(row[key] for key in keys), row["n_rows"],

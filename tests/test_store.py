@@ -125,3 +125,18 @@ def test_sorting_leaves_long_texts_out(spark, small_dir, scratch, monkeypatch):
     assert "number#" in sort and "source_file#" not in sort and "region_name#" not in sort
     found = store.read_observations(spark, f"{scratch}/narrow")
     assert found.exceptAll(rows).isEmpty() and rows.exceptAll(found).isEmpty()
+
+
+def test_files_tell_the_range_of_stations_and_days_only_where_it_helps(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    store.write_observations(_observations(spark, [("01", "2025-2026", "2025-01-01", 1.0), ("01", "2025-2026", "2025-01-02", 2.0)]), f"{scratch}/obs")
+    names = glob.glob(f"{scratch}/obs/run=*/**/*.parquet", recursive=True)
+    assert names
+    for name in names:
+        group = pq.ParquetFile(name).metadata.row_group(0)
+        ranged = {group.column(n).path_in_schema for n in range(group.num_columns)
+                  if group.column(n).statistics is not None and group.column(n).statistics.has_min_max}
+        assert {"station", "obs_date"} <= ranged and "source_file" not in ranged
